@@ -262,3 +262,130 @@ def game_stats_job(spark: SparkSession, base: str, settings: Settings = DEFAULTS
     for sink in ("chat", "alerts", "activity_counters"):
         getattr(run, sink)  # each sink is written once
     return run.game_target
+
+
+# SQL statements (DuckDB dialect, views named like the tables) of the jobs
+# whose outputs plain SQL can state; the test suite compares them.
+_MEMBER_ID = ("case when regexp_matches(trim(member, ' \t'), '^[+-]?[0-9]+$') "
+              "then try_cast(trim(member, ' \t') as bigint) end")
+_MERGED_BLOCKLIST = f"""
+flood as (
+  select player_id, make_timestamp((ts_ms - ts_ms % 3000 + 3000) * 1000) as window_end
+  from game_events group by player_id, ts_ms - ts_ms % 3000 having count(*) >= 9),
+allowed as (select distinct {_MEMBER_ID} as player_id from allowlist where {_MEMBER_ID} is not null),
+merged as (
+  select player_id, min(blocked_at) as blocked_at from (
+    select player_id, cast(blocked_at as timestamp) as blocked_at from blocklist
+    union all
+    select player_id, window_end from flood where player_id not in (select player_id from allowed))
+  group by player_id),
+clean as (
+  select e.* from game_events e left join merged m using (player_id)
+  where m.blocked_at is null or make_timestamp(e.ts_ms * 1000) < m.blocked_at)"""
+
+FLOOD_BLOCK_JOB_SQL = f"with {_MERGED_BLOCKLIST} select player_id, blocked_at from merged"
+
+CLEAN_EVENTS_JOB_SQL = f"with {_MERGED_BLOCKLIST} select * from clean"
+
+ONLINE_PLAYERS_AFTER_BLOCKING_SQL = f"""
+with {_MERGED_BLOCKLIST}
+select make_timestamp((ts_ms - ts_ms % 3000) * 1000) as window_start,
+       make_timestamp((ts_ms - ts_ms % 3000 + 3000) * 1000) as window_end, game_id,
+       count(distinct (session_id, player_id)) as online_number
+from clean group by all"""
+
+IDLE_ALERT_JOB_SQL = f"""
+with {_MERGED_BLOCKLIST},
+idle as (
+  select ts_ms - ts_ms % 3000 as start_ms, game_id, session_id, player_id, count(*) as n_idle,
+         arg_max(role_id, (ts_ms, msg_index, -role_id)) as last_role_id, max(ts_ms) as last_ts_ms
+  from clean where action_type = 0 group by all having count(*) >= 4)
+select sha256(concat_ws('/', cast(start_ms as varchar), cast(game_id as varchar), cast(session_id as varchar),
+                        cast(player_id as varchar))) as alert_id,
+       make_timestamp(start_ms * 1000) as window_start, make_timestamp((start_ms + 3000) * 1000) as window_end,
+       game_id, session_id, player_id, n_idle, last_role_id, last_ts_ms, 'Idle warning' as subject,
+       'Player ' || player_id || ': at ' || strftime(make_timestamp(last_ts_ms * 1000), '%Y-%m-%d %H:%M:%S')
+         || ' in game ' || game_id || ' your role ' || last_role_id || ' was idle.' as body
+from idle"""
+
+GAME_METRICS_JOB_SQL = f"""
+with {_MERGED_BLOCKLIST},
+fresh as (
+  select cast(game_id as bigint) as entry_id, 1 as target_type, count(distinct (session_id, player_id)) as n,
+         ts_ms - ts_ms % 3000 + 3000 as now_time
+  from clean group by game_id, ts_ms - ts_ms % 3000
+  union all
+  select role_id, 2, count(distinct (game_id, session_id)), ts_ms - ts_ms % 3000 + 3000
+  from clean group by role_id, ts_ms - ts_ms % 3000),
+tagged as (
+  select entry_id, target_type, online_number as n, now_time, params, false as is_new from game_target
+  union all
+  select entry_id, target_type, n, now_time, '' as params, true from fresh)
+select entry_id, target_type, sum(n) as online_number, now_time,
+       case when bool_or(is_new) then '' else max(params) filter (where not is_new) end as params
+from tagged group by entry_id, target_type, now_time"""
+
+_NEW_TOTALS = """
+fresh as (select game_id, session_id, player_id, count(*) as total_events, max(ts_ms) as last_seen_ms
+          from game_events group by all)"""
+
+ACTIVITY_COUNTER_JOB_SQL = f"""
+with {_NEW_TOTALS}
+select game_id, session_id, player_id, total_events, last_seen_ms, cast(null as timestamp) as expires_at from fresh
+union all
+select game_id, session_id, player_id, total_events, last_seen_ms, cast(expires_at as timestamp)
+from activity_counters a
+where not exists (select 1 from fresh f where f.game_id = a.game_id and f.session_id = a.session_id
+                  and f.player_id = a.player_id)"""
+
+MERGE_COUNTERS_ADD_SQL = f"""
+with {_NEW_TOTALS}
+select coalesce(a.game_id, f.game_id) as game_id, coalesce(a.session_id, f.session_id) as session_id,
+       coalesce(a.player_id, f.player_id) as player_id,
+       coalesce(a.total_events, 0) + coalesce(f.total_events, 0) as total_events,
+       greatest(a.last_seen_ms, f.last_seen_ms) as last_seen_ms, cast(a.expires_at as timestamp) as expires_at
+from activity_counters a full outer join fresh f
+  on a.game_id = f.game_id and a.session_id = f.session_id and a.player_id = f.player_id"""
+
+MERGE_COUNTERS_IF_ABSENT_SQL = f"""
+with {_NEW_TOTALS}
+select game_id, session_id, player_id, total_events, last_seen_ms, cast(expires_at as timestamp) as expires_at
+from activity_counters
+union all
+select game_id, session_id, player_id, total_events, last_seen_ms, cast(null as timestamp) from fresh f
+where not exists (select 1 from activity_counters a where f.game_id = a.game_id and f.session_id = a.session_id
+                  and f.player_id = a.player_id)"""
+
+PRUNE_STATE_SQL = """
+select game_id, session_id, player_id, total_events, last_seen_ms, cast(expires_at as timestamp) as expires_at
+from activity_counters where expires_at is null or expires_at > timestamptz '2024-05-13 00:00:00+00'"""
+
+METRICS_COMPACTION_SQL = """
+select entry_id, target_type, sum(online_number) as online_number, now_time
+from game_target group by all"""
+
+BLOCKING_IMPACT_SQL = f"""
+with {_MERGED_BLOCKLIST}
+select m.player_id, m.blocked_at, count(e.player_id) as n_events,
+       count(e.player_id) filter (where make_timestamp(e.ts_ms * 1000) >= m.blocked_at) as n_dropped_as_of,
+       count(e.player_id) as n_dropped_snapshot
+from merged m left join game_events e using (player_id) group by m.player_id, m.blocked_at"""
+
+LOG_ARCHIVE_JOB_SQL = """
+select strftime(make_timestamp(ts * 1000), '%Y%m%d') as day, catalog,
+       strftime(make_timestamp(ts * 1000), '%Y-%m-%d %H:%M:%S') || ',' || lpad(cast(ts % 1000 as varchar), 3, '0')
+         || ' ' || rid || ' [' || rpath || ':' || coalesce(cast(rline as varchar), '') || '] '
+         || coalesce(level, '') || ' ' || content as line
+from service_logs where catalog is not null and ts is not null and not starts_with(catalog, 'framework')"""
+
+# Words escaped for RE2 (ASCII punctuation only), longest first.
+CHAT_MODERATION_JOB_SQL = f"""
+with {_MERGED_BLOCKLIST},
+words as (select distinct word from vocabulary where word is not null and word <> ''),
+pattern as (
+  select string_agg(regexp_replace(word, '([!-/:-@\\[-`{{-~])', '\\\\\\1', 'g'), '|'
+                    order by length(word) desc, word) as p from words)
+select c.* exclude (mes_content),
+       case when p is null then mes_content else regexp_replace(mes_content, p, '***', 'g') end as mes_content,
+       coalesce(p is not null and regexp_matches(mes_content, p), false) as was_masked
+from clean c, pattern where action_type = 4"""
