@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from playerlens.sources.files import exists
+
 
 def save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     writer = df.write.mode("errorifexists")
@@ -21,8 +23,14 @@ def save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Dat
 
 
 def save_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Idempotent per batch id: a replayed batch replaces its own folder."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    """Publish one micro-batch once. A batch replayed after a restart carries
+    the same input; if its folder was already completed it is left as it
+    is (a rewrite would give its files new names, and a stage streaming from
+    this folder would read them twice), otherwise it is written afresh."""
+    target = f"{root}/batch_id={batch_id}"
+    if exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return
+    df.write.mode("overwrite").parquet(target)
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
