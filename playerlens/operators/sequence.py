@@ -34,15 +34,13 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carr
     bucket = F.col(time_col) - F.pmod(F.col(time_col), F.lit(bucket_ms))
     staged = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*ordered)
-    staged = staged.withColumn("_lag", F.lag(F.struct(*fields)).over(inner))
-    # Last row of every (key, bucket), by the same order.
-    tail_struct = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(ordered)],
-                           *[F.col(c) for c in fields])
-    tails = staged.groupBy(*keys, "_bucket").agg(F.max(tail_struct).alias("_tail"))
+    # One sort per (key, bucket) gives each row's predecessor and marks the
+    # bucket's last row (no successor); the shuffle is shared by both uses.
+    staged = (staged.withColumn("_lag", F.lag(F.struct(*fields)).over(inner))
+              .withColumn("_last", F.lead(F.lit(True)).over(inner).isNull()))
+    tails = staged.where(F.col("_last")).select(*keys, "_bucket", F.struct(*fields).alias("_tail"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
-    tails = tails.select(*keys, "_bucket",
-                         F.lag(F.struct(*[F.col(f"_tail.{c}").alias(c) for c in fields])).over(across)
-                         .alias("_tail_prev"))
+    tails = tails.select(*keys, "_bucket", F.lag("_tail").over(across).alias("_tail_prev"))
     joined = staged.join(tails, [*keys, "_bucket"], "left")
     return (joined.withColumn(prev, F.coalesce(F.col("_lag"), F.col("_tail_prev")))
-            .drop("_bucket", "_lag", "_tail_prev"))
+            .drop("_bucket", "_lag", "_last", "_tail_prev"))
