@@ -1,6 +1,6 @@
 """Default parameters of the telemetry jobs.
 
-The defaults are those of the original streaming job: 3-second tumbling
+The defaults are those of the live moderation job: 3-second tumbling
 windows, a flood threshold of 9 events per window, an idle threshold of 4
 idle events per window and the mask ``***``. Every job takes them as
 parameters, so a deployment can retune them without code changes.

@@ -1,7 +1,7 @@
 """Running activity counters per (game, session, player).
 
-The original job kept running totals in a key-value store keyed by game,
-session and player. Here the counters are a table; a run's new totals are
+Running totals are keyed by game, session and player and stored as a
+table; a run's new totals are
 merged into it by a full outer join on the key, with one of three merge
 modes: overwrite, add, or insert-if-absent.
 """

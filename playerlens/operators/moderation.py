@@ -1,8 +1,8 @@
 """Moderation: flood detection, blocking, allowlist exemption, chat masking
 and idle alerts.
 
-The original job detected flooders and filtered blocked players in the same
-stream. Here the steps are separate DataFrame functions joined by tables:
+Flooders are detected in, and blocked from, the same event stream. The steps
+are separate DataFrame functions joined by tables:
 detection produces offenders, offenders are merged into the persistent
 blocklist, and cleaning drops a blocked player's events from the start of
 its block (``as_of``) or entirely (``snapshot``).

@@ -5,7 +5,7 @@ under the cluster's shared checkpoint folder, and returns its main output
 read back from storage. Stages hand over through written tables, so a lost
 executor only recomputes the stage it was in.
 
-Stage order (as in the streaming job it replaces):
+Stage order (the same as in the streaming pipeline):
 
     events -> flood detection -> minus allowlist -> merged blocklist
     events -> minus blocked (from each block's start) -> clean events

@@ -79,7 +79,7 @@ from game_events group by all"""
 
 
 def online_players_by_arrival(spark: SparkSession, base: str) -> DataFrame:
-    """Online players over arrival-time windows, as the original job counted them."""
+    """Online players over arrival-time windows, for clients whose clocks cannot be trusted."""
     return metrics.online_players(_events(spark, base), time_col="ingest_ts")
 
 
