@@ -1,9 +1,8 @@
 """Running activity counters per (game, session, player).
 
-Running totals are keyed by game, session and player and stored as a
-table; a run's new totals are
-merged into it by a full outer join on the key, with one of three merge
-modes: overwrite, add, or insert-if-absent.
+Running totals are keyed by game, session and player and stored as a table.
+A run's new totals are merged into it by a full outer join on the key, with
+one of three merge modes: overwrite, add, or insert-if-absent.
 """
 
 from __future__ import annotations
