@@ -12,8 +12,9 @@ from playerlens.operators.sequence import with_previous
 SITTING_KEY = ["game_id", "player_id", "session_id"]
 
 
-def _gaps(events: DataFrame, keys, order, carry, max_gap_ms: int | None, bucket_ms: int) -> DataFrame:
-    seq = with_previous(events, keys, order, carry, bucket_ms)
+def _gaps(events: DataFrame, keys, order, carry, max_gap_ms: int | None, bucket_ms: int,
+          hot_rows: int | None = DEFAULTS.hot_cell_rows) -> DataFrame:
+    seq = with_previous(events, keys, order, carry, bucket_ms, hot_rows=hot_rows)
     gap = F.col("ts_ms") - F.col("prev.ts_ms")
     if max_gap_ms is not None:
         gap = F.when(gap <= max_gap_ms, gap)
@@ -21,12 +22,13 @@ def _gaps(events: DataFrame, keys, order, carry, max_gap_ms: int | None, bucket_
 
 
 def role_playtime(events: DataFrame, max_gap_ms: int = DEFAULTS.max_gap_ms,
-                  bucket_ms: int = DEFAULTS.order_bucket_ms) -> DataFrame:
+                  bucket_ms: int = DEFAULTS.order_bucket_ms, hot_rows: int | None = DEFAULTS.hot_cell_rows) -> DataFrame:
     """Time per (game, player, role): each gap of at most ``max_gap_ms``
     between consecutive events of a (game, player, session), ordered by
     (ts_ms, msg_index), is credited to the earlier event's role."""
     cols = events.select(*SITTING_KEY, "role_id", "ts_ms", "msg_index")
-    seq = _gaps(cols, SITTING_KEY, ["ts_ms", "msg_index", "role_id"], ["ts_ms", "role_id"], max_gap_ms, bucket_ms)
+    seq = _gaps(cols, SITTING_KEY, ["ts_ms", "msg_index", "role_id"], ["ts_ms", "role_id"], max_gap_ms, bucket_ms,
+                hot_rows)
     credited = seq.where(F.col("gap_ms").isNotNull()).select(
         "game_id", "player_id", F.col("prev.role_id").alias("role_id"), F.col("gap_ms").alias("ms"))
     present = cols.select("game_id", "player_id", "role_id", F.lit(0).cast("bigint").alias("ms"))
@@ -59,12 +61,13 @@ def boss_attack_intervals(events: DataFrame, bucket_ms: int = DEFAULTS.order_buc
         F.max("gap_ms").alias("max_gap_ms"), F.avg("gap_ms").alias("avg_gap_ms"))
 
 
-def role_switches(events: DataFrame, bucket_ms: int = DEFAULTS.order_bucket_ms) -> DataFrame:
+def role_switches(events: DataFrame, bucket_ms: int = DEFAULTS.order_bucket_ms,
+                  hot_rows: int | None = DEFAULTS.hot_cell_rows) -> DataFrame:
     """Players who changed role within a game session: distinct roles and
     the number of consecutive event pairs whose role differs."""
     keys = ["game_id", "session_id", "player_id"]
     cols = events.select(*keys, "role_id", "ts_ms", "msg_index")
-    seq = with_previous(cols, keys, ["ts_ms", "msg_index", "role_id"], ["role_id"], bucket_ms)
+    seq = with_previous(cols, keys, ["ts_ms", "msg_index", "role_id"], ["role_id"], bucket_ms, hot_rows=hot_rows)
     switched = F.when(F.col("prev.role_id") != F.col("role_id"), 1).otherwise(0)
     return (seq.groupBy(*keys)
             .agg(F.count_distinct("role_id").alias("n_roles"), F.sum(switched).cast("bigint").alias("n_switches"))

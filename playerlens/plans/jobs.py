@@ -26,7 +26,7 @@ from playerlens.schema import WIRE_FIELDS
 from playerlens.session import prepare
 from playerlens.sources import sinks, tables
 from playerlens.sources.lists import load_allowlist, load_blocklist, vocabulary_pattern
-from playerlens.sources.raw import ingest
+from playerlens.sources.raw import accepted_events, distinct_records, parse_values, rejected_records
 
 
 class Run:
@@ -63,8 +63,14 @@ class Run:
 
     @cached_property
     def clean_events(self) -> DataFrame:
-        return self.save(moderation.drop_blocked(self.events, self.blocklist, "as_of", self.s.broadcast_row_limit),
-                         "clean_events")
+        """Events minus blocked players from each block's start. Not written
+        unless asked for: later stages recompute it with a broadcast anti
+        join, which is cheaper than storing a second copy of the events."""
+        return moderation.drop_blocked(self.events, self.blocklist, "as_of", self.s.broadcast_row_limit)
+
+    @cached_property
+    def stored_clean_events(self) -> DataFrame:
+        return self.save(self.clean_events, "clean_events")
 
     @cached_property
     def chat(self) -> DataFrame:
@@ -104,7 +110,7 @@ def flood_block_job(spark: SparkSession, base: str) -> DataFrame:
 def clean_events_job(spark: SparkSession, base: str) -> DataFrame:
     """Drop blocked players' events from each block's start, using the
     blocklist merged with this run's detections."""
-    return Run(spark, base, "clean_events").clean_events
+    return Run(spark, base, "clean_events").stored_clean_events
 
 
 def online_players_after_blocking(spark: SparkSession, base: str) -> DataFrame:
@@ -173,14 +179,20 @@ def dedup_events(spark: SparkSession, base: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     run = Run(spark, base, "ingest")
-    accepted, rejected = ingest(tables.raw_messages(spark, base))
-    return run.save(accepted, "events"), run.save(rejected, "rejects")
+    # Parsed once, kept for the two writes; arrival time becomes ingest time.
+    parsed = parse_values(distinct_records(tables.raw_messages(spark, base))) \
+        .withColumn("ingest_ts", F.col("arrival_ts")).persist()
+    try:
+        return (run.save(accepted_events(parsed, extra=["ingest_ts"]), "events"),
+                run.save(rejected_records(parsed), "rejects"))
+    finally:
+        parsed.unpersist()
 
 
 def ingest_raw_messages_batch(spark: SparkSession, base: str) -> DataFrame:
     """Parse raw Kafka records into typed events (batch backfill); rejects
     are written beside them."""
-    return _ingest(spark, base)[0]
+    return _ingest(spark, base)[0].drop("ingest_ts")
 
 
 def split_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -259,7 +271,7 @@ def game_stats_job(spark: SparkSession, base: str, settings: Settings = DEFAULTS
     accepted, _rejected = _ingest(spark, base)
     events = accepted.drop("kafka_partition", "kafka_offset", "event_time")
     run = Run(spark, base, "game_stats", settings, events=events, counters_from_clean=True)
-    for sink in ("chat", "alerts", "activity_counters"):
+    for sink in ("stored_clean_events", "chat", "alerts", "activity_counters"):
         getattr(run, sink)  # each sink is written once
     return run.game_target
 
