@@ -160,3 +160,45 @@ def test_detect_then_clean_equals_batch(spark, folder):
     # Blocking takes 501's rows from its first full window's end on, and 503's
     # second chat line (after its stored block) but not its first.
     assert got.where("player_id = 503").count() == 1
+
+
+def _forget_last_commit(checkpoint):
+    # Simulates a crash after the sink wrote a batch but before the stream
+    # recorded it: the restarted query runs that batch again.
+    import os
+
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+@pytest.mark.parametrize("sink", ["append", "batches"])
+def test_replayed_batch_writes_nothing_twice(spark, folder, sink):
+    events = _events(spark)
+    vocab = spark.createDataFrame([("noob",)], "word string")
+    events.write.parquet(f"{folder}/in")
+
+    def start():
+        stream = folder_stream(spark, f"{folder}/in", GAME_EVENTS_SCHEMA)
+        if sink == "append":
+            return sinks.start_append(queries.flood_windows(stream, "1 second"), f"{folder}/out", f"{folder}/ck")
+        return stages.start_chat_masking(stream, lambda: vocab, f"{folder}/out", f"{folder}/ck")
+
+    def read():
+        if sink == "append":
+            return rows_of(spark.read.parquet(f"{folder}/out"))
+        return rows_of(read_batches(spark, f"{folder}/out", moderation.mask_chat(events, None).schema))
+
+    q = start()
+    q.processAllAvailable()
+    q.stop()
+    before = read()
+    _forget_last_commit(f"{folder}/ck")
+    q = start()
+    q.processAllAvailable()
+    q.stop()
+    assert read() == before
