@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from playerlens.config import (ATTACK_MONSTER, ATTACK_PLAYER, BOSS_MONSTER_TYPES, BUY_ITEM, CHAT, DEFAULTS,
                                IDLE)
 from playerlens.functions.time import day_of_ms, hour_of_ms
-from playerlens.operators.sequence import with_previous
+from playerlens.operators.sequence import with_previous, with_running_max
 
 SITTING_KEY = ["game_id", "player_id", "session_id"]
 
@@ -175,3 +175,26 @@ def role_share_daily(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_day_sessions"))
     return (per_role.join(per_day, "day")
             .select("day", "role_id", "n_sessions", (F.col("n_sessions") / F.col("_day_sessions")).alias("share")))
+
+
+def sitting_summary(events: DataFrame, max_gap_ms: int = DEFAULTS.max_gap_ms,
+                    bucket_ms: int = DEFAULTS.order_bucket_ms) -> DataFrame:
+    """One row per sitting: a run of a (game, player, session)'s events with
+    no pause longer than ``max_gap_ms``. A sitting starts at an event with
+    no predecessor or with a longer pause before it; each event belongs to
+    the latest start at or before it."""
+    cols = events.select(*SITTING_KEY, "ts_ms")
+    seq = _gaps(cols, SITTING_KEY, ["ts_ms"], ["ts_ms"], None, bucket_ms)
+    starts = seq.withColumn("_start", F.when(F.col("gap_ms").isNull() | (F.col("gap_ms") > max_gap_ms),
+                                             F.col("ts_ms")))
+    tagged = with_running_max(starts.drop("prev", "gap_ms"), SITTING_KEY, ["ts_ms"], "_start", "sitting_start_ms",
+                              bucket_ms)
+    return (tagged.groupBy(*SITTING_KEY, "sitting_start_ms")
+            .agg(F.max("ts_ms").alias("sitting_end_ms"), F.count(F.lit(1)).alias("n_events"))
+            .withColumn("length_ms", F.col("sitting_end_ms") - F.col("sitting_start_ms")))
+
+
+def chat_masking_by_player(masked_chat: DataFrame) -> DataFrame:
+    """Per player and UTC day: chat lines sent and lines that needed masking."""
+    return (masked_chat.groupBy("player_id", day_of_ms(F.col("ts_ms")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_chat"), F.count_if(F.col("was_masked")).alias("n_masked")))

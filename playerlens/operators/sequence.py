@@ -63,3 +63,24 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carr
     joined = staged.join(tails, [*keys, "_bucket"], "left")
     return (joined.withColumn(prev, F.coalesce(F.col("_lag"), F.col("_tail_prev")))
             .drop("_bucket", "_lag", "_last", "_tail_prev"))
+
+
+def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
+                     bucket_ms: int = DEFAULTS.order_bucket_ms, time_col: str = "ts_ms",
+                     fine_ms: int = 1_000, hot_rows: int | None = DEFAULTS.hot_cell_rows) -> DataFrame:
+    """Add ``out``: the running maximum of ``value`` (nulls ignored) over the
+    rows up to and including each row, by ``order`` within ``keys``. Computed
+    inside (key, bucket) partitions and carried across buckets through one
+    summary row per (key, bucket), like ``with_previous``."""
+    if not order or order[0] != time_col:
+        raise ValueError("order must start with the time column")
+    staged = _buckets(df, keys, time_col, bucket_ms, fine_ms, hot_rows)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                             Window.currentRow)
+    staged = staged.withColumn("_local", F.max(value).over(inner))
+    tails = staged.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
+    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    tails = tails.select(*keys, "_bucket", F.max("_bucket_max").over(across).alias("_carry"))
+    return (staged.join(tails, [*keys, "_bucket"], "left")
+            .withColumn(out, F.greatest(F.col("_local"), F.col("_carry")))
+            .drop("_bucket", "_local", "_carry"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from playerlens.operators import approx, audit, behavior, counters, logs, metrics, moderation, records
 from playerlens.session import use_utc
 from playerlens.sources import tables
-from playerlens.sources.lists import load_allowlist, load_vocabulary
+from playerlens.sources.lists import load_allowlist, load_vocabulary, vocabulary_pattern
 from playerlens.sources.raw import distinct_records, parse_values
 
 # Shared SQL fragments: a 3-second window start and an hour/day of ts_ms.
@@ -556,6 +556,46 @@ def running_activity_silence(spark: SparkSession, base: str) -> DataFrame:
     return counters.silence_by_batch(events, last)
 
 
+SITTING_SUMMARY_SQL = """
+with g as (
+  select game_id, player_id, session_id, ts_ms,
+         ts_ms - lag(ts_ms) over (partition by game_id, player_id, session_id order by ts_ms) as gap
+  from game_events),
+s as (
+  select *, max(case when gap is null or gap > 300000 then ts_ms end)
+              over (partition by game_id, player_id, session_id order by ts_ms
+                    rows between unbounded preceding and current row) as sitting_start_ms
+  from g)
+select game_id, player_id, session_id, sitting_start_ms, max(ts_ms) as sitting_end_ms, count(*) as n_events,
+       max(ts_ms) - sitting_start_ms as length_ms
+from s group by game_id, player_id, session_id, sitting_start_ms"""
+
+
+def sitting_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One row per sitting (activity split at pauses over 5 minutes) of each
+    game, player and session: start, end, events and length. Summed per game
+    and player, the lengths give player_playtime."""
+    return behavior.sitting_summary(_events(spark, base))
+
+
+CHAT_MASKING_BY_PLAYER_SQL = """
+with words as (select distinct word from vocabulary where word is not null and word <> ''),
+pattern as (
+  select string_agg(regexp_replace(word, '([!-/:-@\\[-`{-~])', '\\\\\\1', 'g'), '|'
+                    order by length(word) desc, word) as p from words)
+select player_id, cast(make_timestamp(ts_ms * 1000) as date) as day, count(*) as n_chat,
+       count(*) filter (where p is not null and coalesce(regexp_matches(mes_content, p), false)) as n_masked
+from game_events, pattern where action_type = 4 group by all"""
+
+
+def chat_masking_by_player(spark: SparkSession, base: str) -> DataFrame:
+    """Per player and day, chat lines sent and lines with a listed word,
+    before any blocking: finds repeat offenders for moderators."""
+    events = _events(spark, base)
+    pattern = vocabulary_pattern(tables.vocabulary(spark, base))
+    return behavior.chat_masking_by_player(moderation.mask_chat(moderation.chat_events(events), pattern))
+
+
 RUNNING_ACTIVITY_SILENCE_SQL = """
 with g as (select max(epoch_us(ingest_ts) // 1000000) as last from game_events)
 select game_id, session_id, player_id, count(*) as total_events, max(ts_ms) as last_seen_ms,

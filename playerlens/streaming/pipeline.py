@@ -6,10 +6,10 @@
     clean events --> masked chat | idle alerts | metric updates | counter updates
 
 Each stage has its own checkpoint, writes exactly-once sinks, and reads the
-previous stage's output folder as a stream. ``run_to_completion`` drives a
-finite input through the stages in order (``availableNow``), which makes
-every block known before cleaning, so the result equals the batch job; a
-live deployment starts every stage with a processing-time trigger.
+previous stage's output folder as a stream. ``start_live`` runs every stage
+at once on 1-second micro-batches; ``run_to_completion`` drives a finite
+input through the stages in order (``availableNow``), which makes every
+block known before cleaning, so its result equals the batch job.
 """
 
 from __future__ import annotations
@@ -18,12 +18,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from playerlens.config import DEFAULTS, Settings
 from playerlens.operators import counters, metrics, moderation
 from playerlens.schema import GAME_EVENTS_SCHEMA, METRIC_SCHEMA
 from playerlens.sources import sinks as batch_sinks
 from playerlens.sources import tables
+from playerlens.sources.files import make_dirs
 from playerlens.streaming import queries, sinks, stages
 from playerlens.streaming.sources import folder_stream
 
@@ -33,6 +35,15 @@ EVENT_SINK_SCHEMA = T.StructType(
     + list(GAME_EVENTS_SCHEMA.fields[:-1])
     + [T.StructField("event_time", T.TimestampType()), T.StructField("ingest_ts", T.TimestampType())])
 
+_WINDOW = [T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType())]
+PLAYERS_SCHEMA = T.StructType(_WINDOW + [T.StructField("game_id", T.IntegerType()),
+                                         T.StructField("online_number", T.LongType())])
+ROLES_SCHEMA = T.StructType(_WINDOW + [T.StructField("role_id", T.LongType()),
+                                       T.StructField("online_number", T.LongType())])
+ACTIVITY_SCHEMA = T.StructType([T.StructField("game_id", T.IntegerType()), T.StructField("session_id", T.LongType()),
+                                T.StructField("player_id", T.LongType()), T.StructField("total_events", T.LongType()),
+                                T.StructField("last_seen_ms", T.LongType())])
+
 
 def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
@@ -46,59 +57,81 @@ class Layout:
         return f"{self.root}/{name}"
 
 
-def run_to_completion(spark: SparkSession, raw: DataFrame, base: str, root: str, settings: Settings = DEFAULTS,
-                      delay: str = queries.LATE_DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drive a finite raw stream through every stage; returns the final
-    metric table (stored metrics plus this run's windows, added once)."""
-    out = Layout(root)
-    once = {"availableNow": True}
+def _events(spark: SparkSession, out: Layout, max_files: int | None) -> DataFrame:
+    events = folder_stream(spark, out.events, _with_batch(EVENT_SINK_SCHEMA), max_files)
+    return events.select(*[f.name for f in GAME_EVENTS_SCHEMA.fields])
 
-    q = stages.start_ingest(raw, out.events, out.rejects, out.ck_ingest, trigger=once)
-    q.awaitTermination()
 
-    events = folder_stream(spark, out.events, _with_batch(EVENT_SINK_SCHEMA), max_files_per_trigger)
-    events = events.select(*[f.name for f in GAME_EVENTS_SCHEMA.fields])
+def _clean(spark: SparkSession, out: Layout, max_files: int | None) -> DataFrame:
+    return folder_stream(spark, out.clean, _with_batch(GAME_EVENTS_SCHEMA), max_files).drop("batch_id")
 
-    store = stages.BlocklistStore(spark, out.blocklist, lambda: tables.blocklist(spark, base))
-    q = stages.start_detection(events, lambda: tables.allowlist(spark, base), store, out.ck_detect, delay,
-                               settings, trigger=once)
-    q.awaitTermination()
 
-    q = stages.start_clean(events, store.read, out.clean, out.ck_clean, trigger=once)
-    q.awaitTermination()
+def _store(spark: SparkSession, base: str, out: Layout) -> stages.BlocklistStore:
+    return stages.BlocklistStore(spark, out.blocklist, lambda: tables.blocklist(spark, base))
 
-    clean = folder_stream(spark, out.clean, _with_batch(GAME_EVENTS_SCHEMA), max_files_per_trigger)
-    clean = clean.drop("batch_id")
-    running = [
+
+def _start_measures(spark: SparkSession, clean: DataFrame, base: str, out: Layout, settings: Settings, delay: str,
+                    trigger: dict) -> list[StreamingQuery]:
+    alerts = moderation.render_alerts(queries.idle_windows(clean, delay, settings.idle_threshold, settings.window),
+                                      settings.alert_subject, settings.alert_template)
+    return [
         stages.start_chat_masking(clean, lambda: tables.vocabulary(spark, base), out.gateway, out.ck_chat,
-                                  settings.mask, trigger=once),
-        sinks.start_append(moderation.render_alerts(queries.idle_windows(clean, delay, settings.idle_threshold,
-                                                                         settings.window),
-                                                    settings.alert_subject, settings.alert_template),
-                           out.outbox, out.ck_outbox, trigger=once),
+                                  settings.mask, trigger=trigger),
+        sinks.start_append(alerts, out.outbox, out.ck_outbox, trigger=trigger),
         sinks.start_update_sink(queries.online_player_updates(clean, delay, settings.window), out.players,
-                                out.ck_players, trigger=once),
+                                out.ck_players, trigger=trigger),
         sinks.start_update_sink(queries.role_popularity_updates(clean, delay, settings.window), out.roles,
-                                out.ck_roles, trigger=once),
-        sinks.start_update_sink(queries.activity_updates(clean), out.activity, out.ck_activity, trigger=once),
+                                out.ck_roles, trigger=trigger),
+        sinks.start_update_sink(queries.activity_updates(clean), out.activity, out.ck_activity, trigger=trigger),
     ]
-    for q in running:
-        q.awaitTermination()
 
-    window_schema = T.StructType([T.StructField("window_start", T.TimestampType()),
-                                  T.StructField("window_end", T.TimestampType())])
-    players = sinks.read_update_sink(spark, out.players, ["window_start", "game_id"], T.StructType(
-        window_schema.fields + [T.StructField("game_id", T.IntegerType()),
-                                T.StructField("online_number", T.LongType())]))
-    roles = sinks.read_update_sink(spark, out.roles, ["window_start", "role_id"], T.StructType(
-        window_schema.fields + [T.StructField("role_id", T.LongType()),
-                                T.StructField("online_number", T.LongType())]))
-    activity = sinks.read_update_sink(spark, out.activity, counters.KEY, T.StructType(
-        [T.StructField("game_id", T.IntegerType()), T.StructField("session_id", T.LongType()),
-         T.StructField("player_id", T.LongType()), T.StructField("total_events", T.LongType()),
-         T.StructField("last_seen_ms", T.LongType())]))
-    batch_sinks.save(counters.merge_counters(tables.activity_counters(spark, base), activity, "overwrite"),
-                     out.activity_counters)
-    new_rows = metrics.to_metric_rows(players, roles)
-    return batch_sinks.save(metrics.add_metrics(tables.game_target(spark, base), new_rows).select(
-        *[f.name for f in METRIC_SCHEMA.fields]), out.game_target)
+
+def start_live(spark: SparkSession, raw: DataFrame, base: str, root: str, settings: Settings = DEFAULTS,
+               delay: str = queries.LATE_DELAY, every: str = "1 second") -> list[StreamingQuery]:
+    """Start every stage on ``every``-long micro-batches; a block takes effect
+    from the clean stage's first micro-batch after it is published."""
+    out = Layout(root)
+    for folder in (out.events, out.clean):
+        make_dirs(spark, folder)
+    trigger = {"processingTime": every}
+    started = [stages.start_ingest(raw, out.events, out.rejects, out.ck_ingest, trigger=trigger)]
+    store = _store(spark, base, out)
+    started.append(stages.start_detection(_events(spark, out, None), lambda: tables.allowlist(spark, base), store,
+                                          out.ck_detect, delay, settings, trigger=trigger))
+    started.append(stages.start_clean(_events(spark, out, None), store.read, out.clean, out.ck_clean,
+                                      trigger=trigger))
+    started += _start_measures(spark, _clean(spark, out, None), base, out, settings, delay, trigger)
+    return started
+
+
+def current_metrics(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """The metric table as of now: stored rows plus this pipeline's windows,
+    each window's latest count added once."""
+    out = Layout(root)
+    players = sinks.read_update_sink(spark, out.players, ["window_start", "game_id"], PLAYERS_SCHEMA)
+    roles = sinks.read_update_sink(spark, out.roles, ["window_start", "role_id"], ROLES_SCHEMA)
+    return metrics.add_metrics(tables.game_target(spark, base), metrics.to_metric_rows(players, roles)).select(
+        *[f.name for f in METRIC_SCHEMA.fields])
+
+
+def current_counters(spark: SparkSession, base: str, root: str) -> DataFrame:
+    activity = sinks.read_update_sink(spark, Layout(root).activity, counters.KEY, ACTIVITY_SCHEMA)
+    return counters.merge_counters(tables.activity_counters(spark, base), activity, "overwrite")
+
+
+def run_to_completion(spark: SparkSession, raw: DataFrame, base: str, root: str, settings: Settings = DEFAULTS,
+                      delay: str = queries.LATE_DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drive a finite raw stream through every stage in order; returns the
+    final metric table (written beside the counters)."""
+    out = Layout(root)
+    once = {"availableNow": True}
+    stages.start_ingest(raw, out.events, out.rejects, out.ck_ingest, trigger=once).awaitTermination()
+    store = _store(spark, base, out)
+    stages.start_detection(_events(spark, out, max_files_per_trigger), lambda: tables.allowlist(spark, base), store,
+                           out.ck_detect, delay, settings, trigger=once).awaitTermination()
+    stages.start_clean(_events(spark, out, max_files_per_trigger), store.read, out.clean, out.ck_clean,
+                       trigger=once).awaitTermination()
+    for q in _start_measures(spark, _clean(spark, out, max_files_per_trigger), base, out, settings, delay, once):
+        q.awaitTermination()
+    batch_sinks.save(current_counters(spark, base, root), out.activity_counters)
+    return batch_sinks.save(current_metrics(spark, base, root), out.game_target)

@@ -29,6 +29,15 @@ def test_role_playtime_sums_to_player_playtime(events):
     assert sorted(per_role.collect()) == sorted(per_player.select("game_id", "player_id", "t").collect())
 
 
+def test_sittings_sum_to_player_playtime(events):
+    sittings = behavior.sitting_summary(events).groupBy("game_id", "player_id").agg(
+        F.sum("length_ms").cast("bigint").alias("t"))
+    playtime = behavior.player_playtime(events).withColumnRenamed("playtime_ms", "t")
+    assert sorted(sittings.collect()) == sorted(playtime.select("game_id", "player_id", "t").collect())
+    narrow = behavior.sitting_summary(events, bucket_ms=1_000).collect()
+    assert sorted(narrow) == sorted(behavior.sitting_summary(events).collect())
+
+
 def test_bucket_width_does_not_change_gaps(events):
     narrow = behavior.role_playtime(events, bucket_ms=1_000).collect()
     wide = behavior.role_playtime(events, bucket_ms=10 ** 12).collect()

@@ -55,6 +55,8 @@ CASES = {
     "error_request_traces": (reports.error_request_traces, reports.ERROR_REQUEST_TRACES_SQL),
     "approx_top_talkers": (reports.approx_top_talkers, reports.APPROX_TOP_TALKERS_SQL),
     "running_activity_silence": (reports.running_activity_silence, reports.RUNNING_ACTIVITY_SILENCE_SQL),
+    "sitting_summary": (reports.sitting_summary, reports.SITTING_SUMMARY_SQL),
+    "chat_masking_by_player": (reports.chat_masking_by_player, reports.CHAT_MASKING_BY_PLAYER_SQL),
 }
 
 

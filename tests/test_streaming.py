@@ -202,3 +202,49 @@ def test_replayed_batch_writes_nothing_twice(spark, folder, sink):
     q.processAllAvailable()
     q.stop()
     assert read() == before
+
+
+def test_live_pipeline_runs_every_stage(spark, folder):
+    """All stages on 1-second micro-batches at once, fed made-up raw records."""
+    import os
+    import time
+
+    from playerlens.schema import RAW_SCHEMA
+    from playerlens.streaming import pipeline
+
+    events = _events(spark)
+    raw = events.select(F.lit(0).alias("kafka_partition"), F.col("msg_index").alias("kafka_offset"),
+                        F.col("msg_key").alias("kafka_key"),
+                        F.to_json(F.struct(F.col("msg_key").alias("key"), F.col("msg_index").alias("index"),
+                                           F.col("game_id").alias("gameId"), F.col("player_id").alias("playerId"),
+                                           F.col("role_id").alias("roleId"), F.col("session_id").alias("sessionId"),
+                                           F.col("ts_ms").alias("timeStamp"), F.col("action_type").alias("actionType"),
+                                           F.col("mes_content").alias("mesContent"))).alias("value"),
+                        F.col("ingest_ts").alias("arrival_ts"))
+    base = f"{folder}/tables"
+    for name, df in {
+        "allowlist": spark.createDataFrame([], "member string, added_at timestamp"),
+        "blocklist": spark.createDataFrame([], "player_id bigint, blocked_at timestamp"),
+        "vocabulary": spark.createDataFrame([("noob",)], "word string"),
+        "game_target": spark.createDataFrame([], "entry_id bigint, target_type int, online_number bigint, "
+                                                 "now_time bigint, params string"),
+        "activity_counters": spark.createDataFrame([], "game_id int, session_id bigint, player_id bigint, "
+                                                       "total_events bigint, last_seen_ms bigint, expires_at timestamp"),
+    }.items():
+        df.write.parquet(f"{base}/{name}.parquet")
+    raw.write.parquet(f"{folder}/landing")
+    running = pipeline.start_live(spark, folder_stream(spark, f"{folder}/landing", RAW_SCHEMA), base,
+                                  f"{folder}/out", delay="4 days")
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline:
+            if os.path.isdir(f"{folder}/out/activity") and \
+                    pipeline.current_counters(spark, base, f"{folder}/out").count() == \
+                    events.select("game_id", "session_id", "player_id").distinct().count():
+                break
+            time.sleep(2)
+    finally:
+        for q in running:
+            q.stop()
+    assert all(q.exception() is None for q in running)
+    assert pipeline.current_metrics(spark, base, f"{folder}/out").where("target_type = 1").count() > 0
