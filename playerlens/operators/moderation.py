@@ -81,8 +81,13 @@ def mask_chat(chat: DataFrame, pattern: str | None, mask: str = DEFAULTS.mask) -
     return chat.select(*cols, contains_any(F.col("mes_content"), pattern).alias("was_masked"))
 
 
+def filter_action(events: DataFrame, *actions: int) -> DataFrame:
+    """Keep the events of the given action types (pushed down to the scan)."""
+    return events.where(F.col("action_type").isin(*actions))
+
+
 def chat_events(events: DataFrame) -> DataFrame:
-    return events.where(F.col("action_type") == CHAT)
+    return filter_action(events, CHAT)
 
 
 def _latest(order_ts: Column, order_idx: Column, role: Column) -> Column:
@@ -94,7 +99,7 @@ def detect_idle(events: DataFrame, threshold: int = DEFAULTS.idle_threshold,
                 length: str = DEFAULTS.window, time_col: str = "event_time") -> DataFrame:
     """(window, game, session, player) with at least ``threshold`` idle
     events, with the role and time of the latest of them."""
-    idle = with_event_time(events.where(F.col("action_type") == IDLE))
+    idle = with_event_time(filter_action(events, IDLE))
     return (idle.groupBy(F.window(time_col, length).alias("window"), "game_id", "session_id", "player_id")
             .agg(F.count(F.lit(1)).alias("n_idle"),
                  _latest(F.col("ts_ms"), F.col("msg_index"), F.col("role_id")).alias("_last"))

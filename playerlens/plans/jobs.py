@@ -23,7 +23,7 @@ from playerlens.config import DEFAULTS, Settings
 from playerlens.functions.time import day_of_ms
 from playerlens.operators import audit, counters, logs, metrics, moderation
 from playerlens.schema import WIRE_FIELDS
-from playerlens.session import prepare
+from playerlens.session import prepare, shared_root
 from playerlens.sources import sinks, tables
 from playerlens.sources.lists import load_allowlist, load_blocklist, vocabulary_pattern
 from playerlens.sources.raw import accepted_events, distinct_records, parse_values, rejected_records
@@ -124,9 +124,14 @@ def chat_moderation_job(spark: SparkSession, base: str) -> DataFrame:
     return Run(spark, base, "chat_moderation").chat
 
 
-def idle_alert_job(spark: SparkSession, base: str) -> DataFrame:
-    """One templated warning per idle detection, appended to an outbox."""
-    return Run(spark, base, "idle_alert").alerts
+def idle_alert_job(spark: SparkSession, base: str, outbox: str | None = None) -> DataFrame:
+    """One templated warning per idle detection. Alerts are appended to the
+    outbox (by default ``<shared folder>/playerlens/outbox``) only if their
+    ``alert_id`` is not there yet, so reruns never send a warning twice.
+    Returns this run's alerts."""
+    run = Run(spark, base, "idle_alert")
+    sinks.append_new(run.alerts, outbox or f"{shared_root(spark)}/playerlens/outbox", "alert_id")
+    return run.alerts
 
 
 def game_metrics_job(spark: SparkSession, base: str) -> DataFrame:

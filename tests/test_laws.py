@@ -264,3 +264,26 @@ def test_drop_blocked_snapshot_ignores_time(spark):
     kept = moderation.drop_blocked(events, tables.blocklist(spark, base), "snapshot")
     assert kept.where(F.col("player_id").isin(list(listed))).count() == 0
     assert kept.count() == events.where(~F.col("player_id").isin(list(listed))).count()
+
+
+def test_lists_above_the_broadcast_limit_join_the_same(spark):
+    base = sf_dir("odd")
+    events = tables.game_events(spark, base)
+    blocked = tables.blocklist(spark, base)
+    for mode in ("as_of", "snapshot"):
+        assert rows_of(moderation.drop_blocked(events, blocked, mode, row_limit=0)) == \
+            rows_of(moderation.drop_blocked(events, blocked, mode))
+    from playerlens.sources.lists import load_allowlist
+    allowed = load_allowlist(tables.allowlist(spark, base))
+    assert rows_of(moderation.keep_listed(events, allowed, row_limit=0)) == \
+        rows_of(moderation.keep_listed(events, allowed))
+
+
+def test_alert_outbox_is_written_once_across_reruns(spark, tmp_path):
+    base = sf_dir("sf0.01")
+    outbox = str(tmp_path / "outbox")
+    first = jobs.idle_alert_job(spark, base, outbox)
+    again = jobs.idle_alert_job(spark, base, outbox)
+    stored = spark.read.parquet(outbox)
+    assert stored.count() == first.count() == again.count()
+    assert stored.select("alert_id").distinct().count() == stored.count()
