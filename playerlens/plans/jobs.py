@@ -49,8 +49,7 @@ class Run:
 
     @cached_property
     def offenders(self) -> DataFrame:
-        return self.save(moderation.detect_flooding(self.events, self.s.flood_threshold, self.s.window),
-                         "offenders")
+        return moderation.detect_flooding(self.events, self.s.flood_threshold, self.s.window)
 
     @cached_property
     def blocklist(self) -> DataFrame:
@@ -85,7 +84,7 @@ class Run:
 
     @cached_property
     def online_after_blocking(self) -> DataFrame:
-        return self.save(metrics.online_players(self.clean_events, self.s.window), "online_players")
+        return metrics.online_players(self.clean_events, self.s.window)
 
     @cached_property
     def game_target(self) -> DataFrame:
