@@ -203,3 +203,22 @@ def test_masking_matches_python_scan(spark, dataset):
     expected = Counter((r.msg_index, r.ingest_ts, *_mask(r.mes_content, words)) for r in chat.collect())
     got = Counter((r.msg_index, r.ingest_ts, r.mes_content, r.was_masked) for r in masked.collect())
     assert got == expected
+
+
+def test_masking_matches_python_scan_on_random_text(spark):
+    import random
+
+    from playerlens.operators.moderation import mask_chat
+    from playerlens.schema import GAME_EVENTS_SCHEMA
+
+    # Made-up words that overlap, nest and contain regex characters.
+    words = ["ab", "abc", "bca", "c.", "a+b", "(x)", "菜鸟", "菜", "鸟菜", " a", "[z]"]
+    pieces = words + ["a", "b", "c", "x", "z", " ", ".", "+", "(", ")", "[", "]", "菜", "A", "é", "🙂"]
+    rng = random.Random(7)
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(300)]
+    rows = [(f"k{i}", i, 1, 1, 1, 1, 1, 0, 4, 0, 0, 0, 0, t, None) for i, t in enumerate(texts)]
+    chat = spark.createDataFrame(rows, GAME_EVENTS_SCHEMA)
+    vocab = spark.createDataFrame([(w,) for w in words], "word string")
+    got = {r.msg_index: (r.mes_content, r.was_masked) for r in mask_chat(chat, vocabulary_pattern(vocab)).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == _mask(t, words), t

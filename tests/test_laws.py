@@ -287,3 +287,22 @@ def test_alert_outbox_is_written_once_across_reruns(spark, tmp_path):
     stored = spark.read.parquet(outbox)
     assert stored.count() == first.count() == again.count()
     assert stored.select("alert_id").distinct().count() == stored.count()
+
+
+def test_publish_round_trip_with_awkward_text(spark):
+    import datetime as dt
+
+    from playerlens.schema import GAME_EVENTS_SCHEMA
+
+    # Made-up chat lines with quotes, escapes, control characters and emoji.
+    texts = ['say "hi"', "back\\slash", "tab\tand\nnewline", "emoji 🙂 菜鸟", "", None, "  padded  ", "\u0001"]
+    rows = [(f"k{i}-", i, i % 5, 10 ** 12 + i, 0, 0, None if i % 2 else 3, 1715000000000 + i, 4, None, 0, None,
+             None, t, dt.datetime(2024, 5, 6)) for i, t in enumerate(texts)]
+    events = spark.createDataFrame(rows, GAME_EVENTS_SCHEMA)
+    raw = jobs.encode_events(events).select(
+        F.lit(0).alias("kafka_partition"), F.monotonically_increasing_id().alias("kafka_offset"), "kafka_key",
+        "value", F.current_timestamp().alias("arrival_ts"))
+    parsed = parse_values(raw)
+    cols = [c for c in events.columns if c != "ingest_ts"]
+    assert parsed.where(F.col("reason").isNotNull()).count() == 0
+    assert rows_of(parsed, cols) == rows_of(events, cols)
