@@ -36,30 +36,47 @@ Reader = Callable[[], DataFrame]
 
 
 class BlocklistStore:
-    """The persistent blocklist as numbered versions: ``version=N`` is the
-    list after detection batch N. A replayed batch rewrites its own version
-    from the version before it, so merging is idempotent; readers take the
-    newest complete version, or the seed table when none exists."""
-
-    def __init__(self, spark: SparkSession, root: str, seed: Reader):
+    """The persistent blocklist as a seed table, per-batch deltas and
+    periodic snapshots.
+
+    Each detection batch appends only its new blocks (``delta/batch_id=N``),
+    so a batch costs as much as the blocks it finds, not the whole list.
+    Every ``snapshot_every`` batches the list is folded into
+    ``snapshot/version=N``; a reader takes the newest complete snapshot plus
+    the deltas after it and keeps each player's earliest block start. A
+    replayed batch finds its delta already written and adds nothing, so
+    merging is idempotent and never removes or delays a block."""
+
+    def __init__(self, spark: SparkSession, root: str, seed: Reader, snapshot_every: int = 100):
         self.spark, self.root, self.seed = spark, root.rstrip("/"), seed
+        self.snapshot_every = snapshot_every
 
-    def _versions(self) -> list[int]:
+    def _complete(self, folder: str, prefix: str) -> list[int]:
         found = []
-        for name in child_dirs(self.spark, self.root):
-            if name.startswith("version=") and exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+        for name in child_dirs(self.spark, f"{self.root}/{folder}"):
+            if name.startswith(prefix) and exists(self.spark, f"{self.root}/{folder}/{name}/_SUCCESS"):
                 found.append(int(name.split("=", 1)[1]))
         return sorted(found)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        versions = [v for v in self._versions() if before is None or v < before]
-        if not versions:
-            return load_blocklist(self.seed())
-        return self.spark.read.parquet(f"{self.root}/version={versions[-1]}")
+    def read(self) -> DataFrame:
+        snapshots = self._complete("snapshot", "version=")
+        if snapshots:
+            last = snapshots[-1]
+            current = self.spark.read.parquet(f"{self.root}/snapshot/version={last}")
+        else:
+            last = -1
+            current = load_blocklist(self.seed())
+        deltas = [f"{self.root}/delta/batch_id={b}" for b in self._complete("delta", "batch_id=") if b > last]
+        if not deltas:
+            return current
+        return load_blocklist(current.unionByName(self.spark.read.parquet(*deltas).select("player_id", "blocked_at")))
 
     def merge(self, blocks: DataFrame, batch_id: int) -> None:
-        merged = moderation.merge_blocklist(self.read(before=batch_id), blocks)
-        merged.write.mode("overwrite").parquet(f"{self.root}/version={batch_id}")
+        save_batch(blocks.select("player_id", "blocked_at"), f"{self.root}/delta", batch_id)
+        if batch_id % self.snapshot_every == 0:
+            target = f"{self.root}/snapshot/version={batch_id}"
+            if not exists(self.spark, f"{target}/_SUCCESS"):
+                self.read().write.mode("overwrite").parquet(target)
 
 
 def start_ingest(raw: DataFrame, events_root: str, rejects_root: str, checkpoint: str,

@@ -248,3 +248,22 @@ def test_live_pipeline_runs_every_stage(spark, folder):
             q.stop()
     assert all(q.exception() is None for q in running)
     assert pipeline.current_metrics(spark, base, f"{folder}/out").where("target_type = 1").count() > 0
+
+
+def test_blocklist_store_deltas_and_snapshots(spark, folder):
+    seed = spark.createDataFrame([(1, dt.datetime(2024, 5, 6, 0, 0, 9))], "player_id bigint, blocked_at timestamp")
+    store = stages.BlocklistStore(spark, f"{folder}/bl", lambda: seed, snapshot_every=2)
+    batches = [
+        [(2, dt.datetime(2024, 5, 6, 0, 0, 3))],
+        [(1, dt.datetime(2024, 5, 6, 0, 0, 6)), (3, dt.datetime(2024, 5, 6, 0, 0, 9))],
+        [],
+        [(2, dt.datetime(2024, 5, 6, 0, 0, 1)), (4, dt.datetime(2024, 5, 6, 0, 0, 2))],
+        [(3, dt.datetime(2024, 5, 6, 0, 1, 0))],
+    ]
+    for batch_id, rows in enumerate(batches):
+        store.merge(spark.createDataFrame(rows, "player_id bigint, blocked_at timestamp"), batch_id)
+    # A replayed batch adds nothing.
+    store.merge(spark.createDataFrame([(9, dt.datetime(2024, 5, 6))], "player_id bigint, blocked_at timestamp"), 3)
+    got = sorted((r.player_id, r.blocked_at) for r in store.read().collect())
+    assert got == [(1, dt.datetime(2024, 5, 6, 0, 0, 6)), (2, dt.datetime(2024, 5, 6, 0, 0, 1)),
+                   (3, dt.datetime(2024, 5, 6, 0, 0, 9)), (4, dt.datetime(2024, 5, 6, 0, 0, 2))]
