@@ -39,11 +39,6 @@ def member_player_id(member: Column) -> Column:
     return integer_text(trim_blanks_tabs(member), "bigint")
 
 
-def is_null_like(c: Column) -> Column:
-    """Null, or text that trimmed is empty, `null` or `undefined` in any case."""
-    return c.isNull() | F.lower(trim_white(c)).isin(NULL_WORDS)
-
-
 def _escape_literal(word: str) -> str:
     # Backslash-escape every ASCII non-alphanumeric character; other
     # characters (letters of any script, emoji) are literal in Java regex.

@@ -51,7 +51,3 @@ def read_update_sink(spark: SparkSession, root: str, keys: list[str], schema) ->
     from pyspark.sql import types as T
     with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     return latest_per_key(read_batches(spark, root, with_batch), keys)
-
-
-def read_batch_sink(spark: SparkSession, root: str, schema) -> DataFrame:
-    return read_batches(spark, root, schema)

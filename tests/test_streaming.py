@@ -267,3 +267,15 @@ def test_blocklist_store_deltas_and_snapshots(spark, folder):
     got = sorted((r.player_id, r.blocked_at) for r in store.read().collect())
     assert got == [(1, dt.datetime(2024, 5, 6, 0, 0, 6)), (2, dt.datetime(2024, 5, 6, 0, 0, 1)),
                    (3, dt.datetime(2024, 5, 6, 0, 0, 9)), (4, dt.datetime(2024, 5, 6, 0, 0, 2))]
+
+
+def test_stored_tables_stream_directly(spark):
+    from playerlens.streaming.sources import event_table_stream, raw_table_stream
+    from tests.conftest import sf_dir
+
+    base = sf_dir("sf0.001")
+    for name, stream in (("game_events", event_table_stream(spark, base)), ("raw_messages", raw_table_stream(spark, base))):
+        q = stream.writeStream.format("memory").queryName(f"direct_{name}").start()
+        q.processAllAvailable()
+        q.stop()
+        assert spark.table(f"direct_{name}").count() == spark.read.parquet(f"{base}/{name}.parquet").count()
