@@ -89,6 +89,7 @@ from game_events group by all"""
 
 
 def unique_players(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct players per game and 3-second window, whatever their session."""
     return metrics.unique_players(_events(spark, base))
 
 
@@ -112,6 +113,7 @@ select window_start, window_end, game_id, role_id, count(*) as online_number fro
 
 
 def first_role_popularity(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions per game, window and the role each session used first in that window."""
     return metrics.first_role_popularity(_events(spark, base))
 
 
@@ -122,6 +124,7 @@ from game_events group by all"""
 
 
 def session_rosters(spark: SparkSession, base: str) -> DataFrame:
+    """Ascending distinct players of each game session in each 3-second window."""
     return metrics.session_rosters(_events(spark, base))
 
 
@@ -131,6 +134,7 @@ select game_id, session_id, roster, count(*) as n_windows from r group by all"""
 
 
 def roster_recurrence(spark: SparkSession, base: str) -> DataFrame:
+    """In how many windows each game session had exactly each roster."""
     return metrics.roster_recurrence(metrics.session_rosters(_events(spark, base)))
 
 
@@ -141,6 +145,7 @@ from game_events where action_type = 0 group by all having count(*) >= 4"""
 
 
 def idle_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Idle events repeated in one millisecond by the same game, session, player and role."""
     return metrics.idle_bursts(_events(spark, base))
 
 
@@ -155,6 +160,7 @@ from active a left join newcomers n using (window_start, game_id)"""
 
 
 def cumulative_players(spark: SparkSession, base: str) -> DataFrame:
+    """Newcomers per game and hour, and the running total of players seen."""
     return metrics.cumulative_players(_events(spark, base))
 
 
@@ -180,6 +186,7 @@ from w group by all"""
 
 
 def peak_online_players(spark: SparkSession, base: str) -> DataFrame:
+    """Each game's daily peak of online players and the first window reaching it."""
     return metrics.peak_online_players(_events(spark, base))
 
 
@@ -193,6 +200,7 @@ from o group by all"""
 
 
 def role_playtime(spark: SparkSession, base: str) -> DataFrame:
+    """Time per game, player and role from gaps of up to 5 minutes between events."""
     return behavior.role_playtime(_events(spark, base))
 
 
@@ -205,6 +213,7 @@ select game_id, player_id, sum(case when gap <= 300000 then gap else 0 end) as p
 
 
 def player_playtime(spark: SparkSession, base: str) -> DataFrame:
+    """Time per game and player: sittings split at pauses over 5 minutes."""
     return behavior.player_playtime(_events(spark, base))
 
 
@@ -215,6 +224,7 @@ from game_events group by all"""
 
 
 def game_active_time(spark: SparkSession, base: str) -> DataFrame:
+    """Events, players and active minutes per game and UTC hour."""
     return behavior.game_active_time(_events(spark, base))
 
 
@@ -229,6 +239,7 @@ from a group by all"""
 
 
 def boss_attack_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Attacks on the two boss monster types and the gaps between them."""
     return behavior.boss_attack_intervals(_events(spark, base))
 
 
@@ -243,6 +254,7 @@ from o group by all having count(distinct role_id) >= 2"""
 
 
 def role_switches(spark: SparkSession, base: str) -> DataFrame:
+    """Players who changed role within a game session, and how often."""
     return behavior.role_switches(_events(spark, base))
 
 
@@ -254,6 +266,7 @@ from game_events group by all"""
 
 
 def player_action_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Monster attacks, player attacks and purchases per game and player."""
     return behavior.player_action_profile(_events(spark, base))
 
 
@@ -263,6 +276,7 @@ from game_events where action_type = 1 and attacked_role_id is not null group by
 
 
 def pvp_attack_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """How often each player attacked each other player, per game."""
     return behavior.pvp_attack_pairs(_events(spark, base))
 
 
@@ -272,6 +286,7 @@ from game_events where map_id is not null group by all"""
 
 
 def map_activity_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Events and distinct players per map and UTC hour."""
     return behavior.map_activity_hourly(_events(spark, base))
 
 
@@ -282,6 +297,7 @@ from game_events group by all"""
 
 
 def idle_rate_by_game(spark: SparkSession, base: str) -> DataFrame:
+    """Share of idle events per game and UTC day."""
     return behavior.idle_rate_by_game(_events(spark, base))
 
 
@@ -293,6 +309,7 @@ from game_events group by all"""
 
 
 def player_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per player and UTC day: events, games, sessions, chat, purchases, first and last event."""
     return behavior.player_daily_summary(_events(spark, base))
 
 
@@ -303,6 +320,7 @@ from game_events group by all"""
 
 
 def session_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per game session: players, roles, events, start, end and length."""
     return behavior.session_summary(_events(spark, base))
 
 
@@ -323,6 +341,7 @@ from game_events where action_type = 3 and item_id is not null group by all"""
 
 
 def item_purchase_popularity(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases and distinct buyers per game and item."""
     return behavior.item_purchase_popularity(_events(spark, base))
 
 
@@ -333,6 +352,7 @@ from game_events where action_type = 2 and monster_type is not null group by all
 
 
 def monster_attack_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Attacks, players and distinct monsters per game and monster type."""
     return behavior.monster_attack_stats(_events(spark, base))
 
 
@@ -344,6 +364,7 @@ from d group by all"""
 
 
 def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
+    """How late events arrive per game and event hour, to choose a watermark delay."""
     return behavior.late_arrival_profile(_events(spark, base))
 
 
@@ -355,6 +376,7 @@ from u join d using (day) group by all"""
 
 
 def role_share_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions using each role per UTC day, and their share of that day's sessions."""
     return behavior.role_share_daily(_events(spark, base))
 
 
@@ -384,6 +406,7 @@ from vocabulary where word is not null and word <> ''"""
 
 
 def list_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Size and id range of the allowlist and blocklist; size of the vocabulary."""
     use_utc(spark)
     return audit.list_summary(tables.allowlist(spark, base), tables.blocklist(spark, base),
                               tables.vocabulary(spark, base))
@@ -402,6 +425,7 @@ LOAD_VOCABULARY_SQL = "select distinct word from vocabulary where word is not nu
 
 
 def load_vocabulary_table(spark: SparkSession, base: str) -> DataFrame:
+    """The masking vocabulary as distinct literal words."""
     use_utc(spark)
     return load_vocabulary(tables.vocabulary(spark, base))
 
@@ -414,6 +438,7 @@ from allowlist group by member"""
 
 
 def allowlist_hygiene(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw allowlist member: copies, the player it names, validity, blocked anyway."""
     use_utc(spark)
     return audit.allowlist_hygiene(tables.allowlist(spark, base), tables.blocklist(spark, base))
 
@@ -425,6 +450,7 @@ from activity_counters group by all"""
 
 
 def counter_report(spark: SparkSession, base: str) -> DataFrame:
+    """Stored counters per game: how many, over how many sessions and players, and their totals."""
     use_utc(spark)
     return audit.counter_report(tables.activity_counters(spark, base))
 
@@ -457,6 +483,7 @@ from w left join c on position(w.word in c.mes_content) > 0 group by w.word"""
 
 
 def chat_word_hits(spark: SparkSession, base: str) -> DataFrame:
+    """Chat lines and players per vocabulary word, to tune the masking list."""
     use_utc(spark)
     return audit.chat_word_hits(tables.game_events(spark, base), tables.vocabulary(spark, base))
 
@@ -469,6 +496,7 @@ from f group by all"""
 
 
 def metric_rollup_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly peak and mean of the folded per-window metrics, per game or role."""
     use_utc(spark)
     return metrics.metric_rollup_hourly(tables.game_target(spark, base))
 
@@ -480,6 +508,7 @@ from service_logs group by all"""
 
 
 def log_level_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Log lines and requests per UTC day, category and normalised level."""
     use_utc(spark)
     return logs.log_level_summary(tables.service_logs(spark, base))
 
@@ -490,6 +519,7 @@ select * from service_logs where rid in (
 
 
 def error_request_traces(spark: SparkSession, base: str) -> DataFrame:
+    """Every log line of the requests that logged an error."""
     use_utc(spark)
     return logs.error_request_traces(tables.service_logs(spark, base))
 
@@ -501,11 +531,13 @@ def normalize_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def record_field_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per loose-record field: values usable, null-like or unconvertible."""
     use_utc(spark)
     return records.record_field_quality(tables.loose_records(spark, base))
 
 
 def unpack_record_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Documents of field names and value rows as one typed row per record."""
     use_utc(spark)
     return records.unpack_record_sets(tables.record_sets(spark, base))
 
@@ -518,14 +550,17 @@ def reject_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_online_players(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated online players per game and 3-second window (HyperLogLog++)."""
     return approx.approx_online_players(_events(spark, base))
 
 
 def approx_daily_active_players(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct players per game and UTC day (HyperLogLog++)."""
     return approx.approx_daily_active_players(_events(spark, base))
 
 
 def session_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of session length per game."""
     return approx.session_length_quantiles(_events(spark, base))
 
 
@@ -536,6 +571,7 @@ select p.day, player_id, n as est_events from p join d using (day) where n >= 0.
 
 
 def approx_top_talkers(spark: SparkSession, base: str) -> DataFrame:
+    """Players producing at least 1% of a UTC day's events."""
     return approx.approx_top_talkers(_events(spark, base))
 
 
