@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from playerlens.sources.files import child_dirs, exists
 from playerlens.sources.sinks import latest_per_key, read_batches, save_batch
 
 
@@ -47,7 +48,41 @@ def start_update_sink(df: DataFrame, root: str, checkpoint: str, trigger: dict |
                          "update", trigger, name)
 
 
+def _snapshots(spark: SparkSession, root: str) -> list[int]:
+    folder = f"{root}_snapshots"
+    return sorted(int(n.split("=", 1)[1]) for n in child_dirs(spark, folder)
+                  if n.startswith("version=") and exists(spark, f"{folder}/{n}/_SUCCESS"))
+
+
 def read_update_sink(spark: SparkSession, root: str, keys: list[str], schema) -> DataFrame:
-    from pyspark.sql import types as T
-    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    return latest_per_key(read_batches(spark, root, with_batch), keys)
+    """Latest value per key: the newest compacted snapshot (if any) plus the
+    micro-batches written after it."""
+    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    batches = read_batches(spark, root, with_batch)
+    done = _snapshots(spark, root)
+    if done:
+        snapshot = spark.read.parquet(f"{root}_snapshots/version={done[-1]}").select(*with_batch.fieldNames())
+        batches = snapshot.unionByName(batches.where(F.col("batch_id") > done[-1]))
+    return latest_per_key(batches, keys)
+
+
+def compact_update_sink(spark: SparkSession, root: str, keys: list[str], schema) -> int | None:
+    """Fold every completed micro-batch of an update sink into one snapshot
+    (``<root>_snapshots/version=N``, N the last batch folded), so readers
+    stop scanning the whole history. Batch folders are kept; returns N."""
+    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    complete = [int(n.split("=", 1)[1]) for n in child_dirs(spark, root)
+                if n.startswith("batch_id=") and exists(spark, f"{root}/{n}/_SUCCESS")]
+    if not complete:
+        return None
+    upto = max(complete)
+    target = f"{root}_snapshots/version={upto}"
+    if not exists(spark, f"{target}/_SUCCESS"):
+        current = read_batches(spark, root, with_batch).where(F.col("batch_id") <= upto)
+        done = _snapshots(spark, root)
+        if done:
+            snap = spark.read.parquet(f"{root}_snapshots/version={done[-1]}").select(*with_batch.fieldNames())
+            current = snap.unionByName(current.where(F.col("batch_id") > done[-1]))
+        folded = latest_per_key(current, keys).withColumn("batch_id", F.lit(upto).cast("long"))
+        folded.write.mode("overwrite").parquet(target)
+    return upto

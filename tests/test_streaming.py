@@ -279,3 +279,21 @@ def test_stored_tables_stream_directly(spark):
         q.processAllAvailable()
         q.stop()
         assert spark.table(f"direct_{name}").count() == spark.read.parquet(f"{base}/{name}.parquet").count()
+
+
+def test_update_sink_compaction_keeps_latest_values(spark, folder):
+    from playerlens.sources.sinks import save_batch
+
+    schema = "k bigint, v bigint"
+    root = f"{folder}/updates"
+    writes = [[(1, 10), (2, 20)], [(1, 11)], [(3, 30), (2, 21)], [(1, 12)]]
+    for batch_id, rows in enumerate(writes[:2]):
+        save_batch(spark.createDataFrame(rows, schema), root, batch_id)
+    assert sinks.compact_update_sink(spark, root, ["k"], spark.createDataFrame([], schema).schema) == 1
+    for batch_id, rows in enumerate(writes[2:], start=2):
+        save_batch(spark.createDataFrame(rows, schema), root, batch_id)
+    assert sinks.compact_update_sink(spark, root, ["k"], spark.createDataFrame([], schema).schema) == 3
+    save_batch(spark.createDataFrame([(3, 31)], schema), root, 4)
+    got = sorted(tuple(r) for r in sinks.read_update_sink(spark, root, ["k"],
+                                                            spark.createDataFrame([], schema).schema).collect())
+    assert got == [(1, 12), (2, 21), (3, 31)]
