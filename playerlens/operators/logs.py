@@ -35,4 +35,4 @@ def error_request_traces(logs: DataFrame) -> DataFrame:
     case, ignoring surrounding white space)."""
     is_error = F.upper(F.regexp_replace(F.col("level"), r"^\s+|\s+$", "")) == "ERROR"
     failing = logs.where(is_error).select("rid").distinct()
-    return logs.join(failing, "rid", "left_semi")
+    return logs.join(failing, "rid", "left_semi").select(*logs.columns)

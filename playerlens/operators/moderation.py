@@ -31,7 +31,8 @@ def exempt_allowlisted(offenders: DataFrame, allowed_ids: DataFrame,
                        row_limit: int = DEFAULTS.broadcast_row_limit) -> DataFrame:
     """Drop offenders whose player is allowlisted. This never lifts a block
     that is already stored."""
-    return offenders.join(sized_broadcast(allowed_ids.select("player_id"), row_limit), "player_id", "left_anti")
+    return offenders.join(sized_broadcast(allowed_ids.select("player_id"), row_limit), "player_id",
+                          "left_anti").select(*offenders.columns)
 
 
 def new_blocks(offenders: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def keep_listed(events: DataFrame, player_ids: DataFrame,
                 row_limit: int = DEFAULTS.broadcast_row_limit) -> DataFrame:
     """Keep only the events of the listed players."""
     return events.join(sized_broadcast(player_ids.select("player_id").distinct(), row_limit),
-                       "player_id", "left_semi")
+                       "player_id", "left_semi").select(*events.columns)
 
 
 def mask_chat(chat: DataFrame, pattern: str | None, mask: str = DEFAULTS.mask) -> DataFrame:

@@ -63,7 +63,7 @@ def read_update_sink(spark: SparkSession, root: str, keys: list[str], schema) ->
     if done:
         snapshot = spark.read.parquet(f"{root}_snapshots/version={done[-1]}").select(*with_batch.fieldNames())
         batches = snapshot.unionByName(batches.where(F.col("batch_id") > done[-1]))
-    return latest_per_key(batches, keys)
+    return latest_per_key(batches, keys).select(*schema.fieldNames())
 
 
 def compact_update_sink(spark: SparkSession, root: str, keys: list[str], schema) -> int | None:
