@@ -405,3 +405,27 @@ select c.* exclude (mes_content),
        case when p is null then mes_content else regexp_replace(mes_content, p, '***', 'g') end as mes_content,
        coalesce(p is not null and regexp_matches(mes_content, p), false) as was_masked
 from clean c, pattern where action_type = 4"""
+
+MODERATION_DAILY_SUMMARY_SQL = f"""
+with {_MERGED_BLOCKLIST},
+words as (select distinct word from vocabulary where word is not null and word <> ''),
+pattern as (
+  select string_agg(regexp_replace(word, '([!-/:-@\\[-`{{-~])', '\\\\\\1', 'g'), '|'
+                    order by length(word) desc, word) as p from words),
+days as (select cast(make_timestamp(ts_ms * 1000) as date) as day, count(*) as n_events from game_events group by 1),
+kept as (select cast(make_timestamp(ts_ms * 1000) as date) as day, count(*) as n from clean group by 1),
+floods as (select cast(window_end - interval 3 second as date) as day, count(*) as n from (
+             select player_id, make_timestamp((ts_ms - ts_ms % 3000 + 3000) * 1000) as window_end
+             from game_events group by player_id, ts_ms - ts_ms % 3000 having count(*) >= 9) group by 1),
+blocks as (select cast(blocked_at as date) as day, count(*) as n from merged group by 1),
+chat as (select cast(make_timestamp(ts_ms * 1000) as date) as day, count(*) as n,
+                count(*) filter (where p is not null and coalesce(regexp_matches(mes_content, p), false)) as masked
+         from clean, pattern where action_type = 4 group by 1),
+idle as (select cast(make_timestamp((ts_ms - ts_ms % 3000) * 1000) as date) as day, count(*) as n from (
+           select ts_ms - ts_ms % 3000 as ts_ms from clean where action_type = 0
+           group by game_id, session_id, player_id, ts_ms - ts_ms % 3000 having count(*) >= 4) group by 1)
+select d.day, d.n_events, coalesce(f.n, 0) as n_flood_windows, coalesce(b.n, 0) as n_new_blocks,
+       d.n_events - coalesce(k.n, 0) as n_dropped, coalesce(c.n, 0) as n_chat, coalesce(c.masked, 0) as n_masked,
+       coalesce(i.n, 0) as n_idle_alerts
+from days d left join kept k using (day) left join floods f using (day) left join blocks b using (day)
+  left join chat c using (day) left join idle i using (day)"""

@@ -22,6 +22,7 @@ CASES = {
     "blocking_impact": (jobs.blocking_impact, jobs.BLOCKING_IMPACT_SQL),
     "log_archive_job": (jobs.log_archive_job, jobs.LOG_ARCHIVE_JOB_SQL),
     "chat_moderation_job": (jobs.chat_moderation_job, jobs.CHAT_MODERATION_JOB_SQL),
+    "moderation_daily_summary": (jobs.moderation_daily_summary, jobs.MODERATION_DAILY_SUMMARY_SQL),
 }
 
 # params is one of the stored values of a key: any choice is right.
