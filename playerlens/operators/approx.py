@@ -15,9 +15,11 @@ from playerlens.operators.behavior import session_summary
 from playerlens.operators.windows import with_event_time
 
 
-def approx_online_players(events: DataFrame, length: str = DEFAULTS.window, rsd: float = 0.01) -> DataFrame:
+def approx_online_players(events: DataFrame, length: str = DEFAULTS.window, rsd: float = 0.015) -> DataFrame:
     """Estimated distinct (session, player) pairs per game and window. The
-    set of (window, game) keys is exact; only the count is estimated."""
+    set of (window, game) keys is exact; only the count is estimated. At
+    rsd 0.015 each group's sketch has 8192 registers (about 7 KB) whatever
+    the number of players, and 5% is over four standard errors."""
     ev = with_event_time(events)
     pair = F.concat_ws(":", F.col("session_id").cast("string"), F.col("player_id").cast("string"))
     return (ev.groupBy(window_of(F.col("event_time"), length).alias("window"), "game_id")
@@ -50,6 +52,8 @@ def approx_top_talkers(events: DataFrame, share: float = 0.01) -> DataFrame:
     day = day_of_ms(F.col("ts_ms")).alias("day")
     per_player = events.groupBy(day, "player_id").agg(F.count(F.lit(1)).alias("est_events"))
     per_day = events.groupBy(day_of_ms(F.col("ts_ms")).alias("day")).agg(F.count(F.lit(1)).alias("_day_total"))
+    # per_day has one row per UTC day in the data: its size is bounded by the
+    # time span, not by the number of events.
     return (per_player.join(F.broadcast(per_day), "day")
             .where(F.col("est_events") >= F.lit(share) * F.col("_day_total"))
             .select("day", "player_id", "est_events"))
