@@ -306,3 +306,14 @@ def test_publish_round_trip_with_awkward_text(spark):
     cols = [c for c in events.columns if c != "ingest_ts"]
     assert parsed.where(F.col("reason").isNotNull()).count() == 0
     assert rows_of(parsed, cols) == rows_of(events, cols)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_flood_block_job_is_idempotent_and_never_removes(spark, dataset):
+    base = sf_dir(dataset)
+    first = rows_of(jobs.flood_block_job(spark, base))
+    assert rows_of(jobs.flood_block_job(spark, base)) == first
+    stored = {r.player_id: r.blocked_at for r in tables.blocklist(spark, base).collect()}
+    merged = {r[0]: r[1] for r in first.elements()}
+    for player, start in stored.items():
+        assert player in merged and merged[player] <= start
