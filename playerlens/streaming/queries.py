@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from playerlens.config import DEFAULTS
 from playerlens.functions.time import event_time, window_columns, window_of
-from playerlens.operators import counters, moderation
+from playerlens.operators import approx, counters, moderation
 
 LATE_DELAY = "4 days"
 
@@ -54,6 +54,15 @@ def role_popularity_updates(events: DataFrame, delay: str = LATE_DELAY, length:
     return distinct_updates(events, ["role_id"], ["game_id", "session_id"], delay, length)
 
 
+def approx_online_updates(events: DataFrame, delay: str = LATE_DELAY, length: str = DEFAULTS.window,
+                          rsd: float = 0.015) -> DataFrame:
+    """Update-mode estimate of online players per game and window: state is
+    one HyperLogLog++ sketch per (window, game), however many players, and
+    sketches merge order-independently, so the folded result equals the
+    batch estimate."""
+    return approx.approx_online_players(with_watermark(events, delay), length, rsd)
+
+
 def activity_updates(events: DataFrame) -> DataFrame:
     """Running totals per (game, session, player); keys never expire, so no
     watermark and no late drop (state lives in the state store)."""

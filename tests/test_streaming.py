@@ -102,10 +102,14 @@ def test_idle_stream_equals_batch(spark, folder):
     assert got.count() == 1
 
 
-@pytest.mark.parametrize("kind", ["players", "roles", "activity"])
+@pytest.mark.parametrize("kind", ["players", "roles", "activity", "estimate"])
 def test_update_streams_equal_batch(spark, folder, kind):
+    from playerlens.operators import approx
+
     events = _events(spark)
     build, batch, keys = {
+        "estimate": (queries.approx_online_updates, approx.approx_online_players(events),
+                     ["window_start", "game_id"]),
         "players": (queries.online_player_updates, metrics.online_players(events), ["window_start", "game_id"]),
         "roles": (queries.role_popularity_updates, metrics.role_popularity(events), ["window_start", "role_id"]),
         "activity": (queries.activity_updates, counters.running_activity(events), counters.KEY),
