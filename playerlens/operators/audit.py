@@ -11,21 +11,33 @@ from playerlens.sources.lists import load_allowlist, load_vocabulary
 from playerlens.operators.joins import sized_broadcast
 
 
+BITMAP_BITS = 32_768  # bits in one Spark bitmap (bitmap_construct_agg)
+
+
 def delivery_audit(events: DataFrame, bucket: int = 10_000) -> DataFrame:
-    """Lost and repeated producer sequence numbers, bucket by bucket."""
+    """Lost and repeated producer sequence numbers, bucket by bucket.
+
+    Distinct sequence numbers are counted exactly with Spark's bitmap
+    aggregates: each task ORs the numbers it sees into one 4 KB bitmap per
+    32,768-wide slice of a bucket, so the shuffle carries bitmaps rather than
+    one row per message, and copies of a message cost nothing extra."""
     idx = F.col("msg_index")
     start = idx - F.pmod(idx, F.lit(bucket))
-    # Count distinct in two steps so a bucket's sequence numbers are combined
-    # map-side before the shuffle.
-    per_index = events.groupBy(start.alias("bucket_start"), idx.alias("msg_index")).agg(
-        F.count(F.lit(1)).alias("_copies"))
-    return (per_index.groupBy("bucket_start")
-            .agg(F.min("msg_index").alias("_lo"), F.max("msg_index").alias("_hi"),
-                 F.sum("_copies").alias("received"), F.count(F.lit(1)).alias("_distinct"))
-            .select("bucket_start", (F.col("_hi") - F.col("_lo") + 1).alias("expected"),
-                    F.col("received").cast("bigint").alias("received"),
-                    (F.col("_hi") - F.col("_lo") + 1 - F.col("_distinct")).alias("missing"),
-                    (F.col("received") - F.col("_distinct")).cast("bigint").alias("duplicates")))
+    pos = idx - start
+    slices = (events.select(start.alias("bucket_start"), idx.alias("msg_index"),
+                            F.floor(pos / BITMAP_BITS).alias("_slice"), F.pmod(pos, F.lit(BITMAP_BITS)).alias("_bit"))
+              .groupBy("bucket_start", "_slice")
+              .agg(F.min("msg_index").alias("_lo"), F.max("msg_index").alias("_hi"),
+                   F.count(F.lit(1)).alias("_rows"), F.bitmap_construct_agg("_bit").alias("_bits"))
+              .select("bucket_start", "_lo", "_hi", "_rows", F.bitmap_count("_bits").alias("_distinct")))
+    per_bucket = slices.groupBy("bucket_start").agg(
+        F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.sum("_rows").alias("received"),
+        F.sum("_distinct").alias("_distinct"))
+    expected = F.col("_hi") - F.col("_lo") + 1
+    return per_bucket.select("bucket_start", expected.alias("expected"),
+                             F.col("received").cast("bigint").alias("received"),
+                             (expected - F.col("_distinct")).cast("bigint").alias("missing"),
+                             (F.col("received") - F.col("_distinct")).cast("bigint").alias("duplicates"))
 
 
 def list_summary(allow_members: DataFrame, blocked: DataFrame, words: DataFrame) -> DataFrame:

@@ -317,3 +317,20 @@ def test_flood_block_job_is_idempotent_and_never_removes(spark, dataset):
     merged = {r[0]: r[1] for r in first.elements()}
     for player, start in stored.items():
         assert player in merged and merged[player] <= start
+
+
+@pytest.mark.parametrize("bucket", [7, 10_000, 100_000])
+def test_delivery_audit_matches_python(spark, bucket):
+    # Made-up sequence numbers: gaps, repeats, a bucket wider than one bitmap.
+    from collections import defaultdict
+
+    numbers = [1, 2, 2, 5, 9, 9, 9, 10, 40_000, 40_001, 99_999, 100_000, 100_003, 70_000]
+    events = spark.createDataFrame([(n,) for n in numbers], "msg_index bigint")
+    seen = defaultdict(list)
+    for n in numbers:
+        seen[n - n % bucket].append(n)
+    expected = {b: (max(v) - min(v) + 1, len(v), max(v) - min(v) + 1 - len(set(v)), len(v) - len(set(v)))
+                for b, v in seen.items()}
+    got = {r.bucket_start: (r.expected, r.received, r.missing, r.duplicates)
+           for r in audit.delivery_audit(events, bucket).collect()}
+    assert got == expected
