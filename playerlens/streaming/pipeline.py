@@ -119,19 +119,29 @@ def current_counters(spark: SparkSession, base: str, root: str) -> DataFrame:
     return counters.merge_counters(tables.activity_counters(spark, base), activity, "overwrite")
 
 
+def _finish(started: list[StreamingQuery]) -> None:
+    """Wait for ``availableNow`` queries to end; if one fails, stop the rest."""
+    try:
+        for q in started:
+            q.awaitTermination()
+    finally:
+        for q in started:
+            if q.isActive:
+                q.stop()
+
+
 def run_to_completion(spark: SparkSession, raw: DataFrame, base: str, root: str, settings: Settings = DEFAULTS,
                       delay: str = queries.LATE_DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drive a finite raw stream through every stage in order; returns the
     final metric table (written beside the counters)."""
     out = Layout(root)
     once = {"availableNow": True}
-    stages.start_ingest(raw, out.events, out.rejects, out.ck_ingest, trigger=once).awaitTermination()
+    _finish([stages.start_ingest(raw, out.events, out.rejects, out.ck_ingest, trigger=once)])
     store = _store(spark, base, out)
-    stages.start_detection(_events(spark, out, max_files_per_trigger), lambda: tables.allowlist(spark, base), store,
-                           out.ck_detect, delay, settings, trigger=once).awaitTermination()
-    stages.start_clean(_events(spark, out, max_files_per_trigger), store.read, out.clean, out.ck_clean,
-                       trigger=once).awaitTermination()
-    for q in _start_measures(spark, _clean(spark, out, max_files_per_trigger), base, out, settings, delay, once):
-        q.awaitTermination()
+    _finish([stages.start_detection(_events(spark, out, max_files_per_trigger), lambda: tables.allowlist(spark, base),
+                                    store, out.ck_detect, delay, settings, trigger=once)])
+    _finish([stages.start_clean(_events(spark, out, max_files_per_trigger), store.read, out.clean, out.ck_clean,
+                                trigger=once)])
+    _finish(_start_measures(spark, _clean(spark, out, max_files_per_trigger), base, out, settings, delay, once))
     batch_sinks.save(current_counters(spark, base, root), out.activity_counters)
     return batch_sinks.save(current_metrics(spark, base, root), out.game_target)
