@@ -21,7 +21,8 @@ def approx_online_players(events: DataFrame, length: str = DEFAULTS.window, rsd:
     rsd 0.015 each group's sketch has 8192 registers (about 7 KB) whatever
     the number of players, and 5% is over four standard errors."""
     ev = with_event_time(events)
-    pair = F.concat_ws(":", F.col("session_id").cast("string"), F.col("player_id").cast("string"))
+    # One 64-bit hash per (session, player) pair feeds the sketch; no strings are built.
+    pair = F.xxhash64("session_id", "player_id")
     return (ev.groupBy(window_of(F.col("event_time"), length).alias("window"), "game_id")
             .agg(F.approx_count_distinct(pair, rsd).alias("online_estimate"))
             .select(*window_columns(), "game_id", F.greatest(F.col("online_estimate"), F.lit(1)).alias("online_estimate")))

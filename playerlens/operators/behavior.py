@@ -178,17 +178,18 @@ def role_share_daily(events: DataFrame) -> DataFrame:
 
 
 def sitting_summary(events: DataFrame, max_gap_ms: int = DEFAULTS.max_gap_ms,
-                    bucket_ms: int = DEFAULTS.order_bucket_ms) -> DataFrame:
+                    bucket_ms: int = DEFAULTS.order_bucket_ms,
+                    hot_rows: int | None = DEFAULTS.hot_cell_rows) -> DataFrame:
     """One row per sitting: a run of a (game, player, session)'s events with
     no pause longer than ``max_gap_ms``. A sitting starts at an event with
     no predecessor or with a longer pause before it; each event belongs to
     the latest start at or before it."""
     cols = events.select(*SITTING_KEY, "ts_ms")
-    seq = _gaps(cols, SITTING_KEY, ["ts_ms"], ["ts_ms"], None, bucket_ms)
+    seq = _gaps(cols, SITTING_KEY, ["ts_ms"], ["ts_ms"], None, bucket_ms, hot_rows)
     starts = seq.withColumn("_start", F.when(F.col("gap_ms").isNull() | (F.col("gap_ms") > max_gap_ms),
                                              F.col("ts_ms")))
     tagged = with_running_max(starts.drop("prev", "gap_ms"), SITTING_KEY, ["ts_ms"], "_start", "sitting_start_ms",
-                              bucket_ms)
+                              bucket_ms, hot_rows=hot_rows)
     return (tagged.groupBy(*SITTING_KEY, "sitting_start_ms")
             .agg(F.max("ts_ms").alias("sitting_end_ms"), F.count(F.lit(1)).alias("n_events"))
             .withColumn("length_ms", F.col("sitting_end_ms") - F.col("sitting_start_ms")))

@@ -52,6 +52,8 @@ def test_hot_cells_split_finer_give_the_same_gaps(events):
         sorted(behavior.role_playtime(events, hot_rows=None).collect())
     assert sorted(behavior.role_switches(events, hot_rows=2).collect()) == \
         sorted(behavior.role_switches(events, hot_rows=None).collect())
+    assert sorted(behavior.sitting_summary(events, hot_rows=2).collect()) == \
+        sorted(behavior.sitting_summary(events, hot_rows=None).collect())
 
 
 def test_top_k_slices_match_single_ranking(events):
