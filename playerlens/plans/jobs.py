@@ -291,7 +291,7 @@ flood as (
 allowed as (select distinct {_MEMBER_ID} as player_id from allowlist where {_MEMBER_ID} is not null),
 merged as (
   select player_id, min(blocked_at) as blocked_at from (
-    select player_id, cast(blocked_at as timestamp) as blocked_at from blocklist
+    select player_id, timezone('UTC', blocked_at) as blocked_at from blocklist
     union all
     select player_id, window_end from flood where player_id not in (select player_id from allowed))
   group by player_id),
@@ -349,7 +349,7 @@ ACTIVITY_COUNTER_JOB_SQL = f"""
 with {_NEW_TOTALS}
 select game_id, session_id, player_id, total_events, last_seen_ms, cast(null as timestamp) as expires_at from fresh
 union all
-select game_id, session_id, player_id, total_events, last_seen_ms, cast(expires_at as timestamp)
+select game_id, session_id, player_id, total_events, last_seen_ms, timezone('UTC', expires_at)
 from activity_counters a
 where not exists (select 1 from fresh f where f.game_id = a.game_id and f.session_id = a.session_id
                   and f.player_id = a.player_id)"""
@@ -359,13 +359,13 @@ with {_NEW_TOTALS}
 select coalesce(a.game_id, f.game_id) as game_id, coalesce(a.session_id, f.session_id) as session_id,
        coalesce(a.player_id, f.player_id) as player_id,
        coalesce(a.total_events, 0) + coalesce(f.total_events, 0) as total_events,
-       greatest(a.last_seen_ms, f.last_seen_ms) as last_seen_ms, cast(a.expires_at as timestamp) as expires_at
+       greatest(a.last_seen_ms, f.last_seen_ms) as last_seen_ms, timezone('UTC', a.expires_at) as expires_at
 from activity_counters a full outer join fresh f
   on a.game_id = f.game_id and a.session_id = f.session_id and a.player_id = f.player_id"""
 
 MERGE_COUNTERS_IF_ABSENT_SQL = f"""
 with {_NEW_TOTALS}
-select game_id, session_id, player_id, total_events, last_seen_ms, cast(expires_at as timestamp) as expires_at
+select game_id, session_id, player_id, total_events, last_seen_ms, timezone('UTC', expires_at) as expires_at
 from activity_counters
 union all
 select game_id, session_id, player_id, total_events, last_seen_ms, cast(null as timestamp) from fresh f
@@ -373,7 +373,7 @@ where not exists (select 1 from activity_counters a where f.game_id = a.game_id
                   and f.player_id = a.player_id)"""
 
 PRUNE_STATE_SQL = """
-select game_id, session_id, player_id, total_events, last_seen_ms, cast(expires_at as timestamp) as expires_at
+select game_id, session_id, player_id, total_events, last_seen_ms, timezone('UTC', expires_at) as expires_at
 from activity_counters where expires_at is null or expires_at > timestamptz '2024-05-13 00:00:00+00'"""
 
 METRICS_COMPACTION_SQL = """
