@@ -296,7 +296,7 @@ merged as (
     select player_id, window_end from flood where player_id not in (select player_id from allowed))
   group by player_id),
 clean as (
-  select e.* from game_events e left join merged m using (player_id)
+  select e.* replace (timezone('UTC', e.ingest_ts) as ingest_ts) from game_events e left join merged m using (player_id)
   where m.blocked_at is null or make_timestamp(e.ts_ms * 1000) < m.blocked_at)"""
 
 FLOOD_BLOCK_JOB_SQL = f"with {_MERGED_BLOCKLIST} select player_id, blocked_at from merged"

@@ -456,7 +456,8 @@ def counter_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 DROP_BLOCKED_SNAPSHOT_SQL = """
-select * from game_events where player_id not in (select player_id from blocklist)"""
+select * replace (timezone('UTC', ingest_ts) as ingest_ts)
+from game_events where player_id not in (select player_id from blocklist)"""
 
 
 def drop_blocked_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -466,7 +467,8 @@ def drop_blocked_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 
 KEEP_LISTED_SQL = f"""
-select * from game_events where player_id in (select {_MEMBER_ID} from allowlist where {_MEMBER_ID} is not null)"""
+select * replace (timezone('UTC', ingest_ts) as ingest_ts)
+from game_events where player_id in (select {_MEMBER_ID} from allowlist where {_MEMBER_ID} is not null)"""
 
 
 def keep_listed(spark: SparkSession, base: str) -> DataFrame:
