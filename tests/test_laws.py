@@ -336,3 +336,15 @@ def test_delivery_audit_matches_python(spark, bucket):
     got = {r.bucket_start: (r.expected, r.received, r.missing, r.duplicates)
            for r in audit.delivery_audit(events, bucket).collect()}
     assert got == expected
+
+
+def test_empty_lists(spark):
+    events = tables.game_events(spark, sf_dir("sf0.001"))
+    no_members = spark.createDataFrame([("abc",), ("12.5",), ("",)], "member string")
+    no_blocks = spark.createDataFrame([], "player_id bigint, blocked_at timestamp")
+    no_words = spark.createDataFrame([("",), (None,)], "word string")
+    summary = {r.list_name: (r.size, r.min_id, r.max_id)
+               for r in audit.list_summary(no_members, no_blocks, no_words).collect()}
+    assert summary == {"allowlist": (0, None, None), "blocklist": (0, None, None), "vocabulary": (0, None, None)}
+    assert audit.chat_word_hits(events, no_words).count() == 0
+    assert rows_of(moderation.drop_blocked(events, no_blocks)) == rows_of(events)
