@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from playerlens.config import DEFAULTS, Settings
 from playerlens.functions.time import day_of_ms
 from playerlens.operators import audit, counters, logs, metrics, moderation
+from playerlens.operators.joins import sized_broadcast
 from playerlens.schema import WIRE_FIELDS
 from playerlens.session import prepare, shared_root
 from playerlens.sources import sinks, tables
@@ -214,14 +215,20 @@ def moderation_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     """One line per day: events, flood windows, new blocks, dropped events,
     chat forwarded and masked, idle alerts."""
     run = Run(spark, base, "moderation_summary")
+    # Offenders feed both the blocklist and the per-day counts: store them once.
+    run.offenders = run.save(run.offenders, "offenders")
     ev_day = day_of_ms(F.col("ts_ms"))
 
     def per_day(df: DataFrame, day, name: str, cond=None) -> DataFrame:
         counted = F.count(F.lit(1)) if cond is None else F.count_if(cond)
         return df.groupBy(day.alias("day")).agg(counted.alias(name))
 
-    days = per_day(run.events, ev_day, "n_events")
-    clean = per_day(run.clean_events, ev_day, "_kept")
+    # One pass over the events gives each day's total and dropped rows.
+    blocked = sized_broadcast(run.blocklist.select("player_id", "blocked_at"), run.s.broadcast_row_limit)
+    flagged = run.events.select("player_id", "ts_ms").join(blocked, "player_id", "left")
+    dropped = F.col("blocked_at").isNotNull() & (F.timestamp_millis("ts_ms") >= F.col("blocked_at"))
+    days = flagged.groupBy(ev_day.alias("day")).agg(F.count(F.lit(1)).alias("n_events"),
+                                                    F.count_if(dropped).alias("n_dropped"))
     parts = [
         per_day(run.offenders, F.to_date("window_start"), "n_flood_windows"),
         per_day(run.blocklist, F.to_date("blocked_at"), "n_new_blocks"),
@@ -229,7 +236,7 @@ def moderation_daily_summary(spark: SparkSession, base: str) -> DataFrame:
         per_day(run.chat, ev_day, "n_masked", F.col("was_masked")),
         per_day(run.alerts, F.to_date("window_start"), "n_idle_alerts"),
     ]
-    out = days.join(clean, "day", "left")
+    out = days
     for p in parts:
         out = out.join(p, "day", "left")
     zero = F.lit(0).cast("bigint")
@@ -237,7 +244,7 @@ def moderation_daily_summary(spark: SparkSession, base: str) -> DataFrame:
         "day", "n_events",
         F.coalesce("n_flood_windows", zero).alias("n_flood_windows"),
         F.coalesce("n_new_blocks", zero).alias("n_new_blocks"),
-        (F.col("n_events") - F.coalesce("_kept", zero)).alias("n_dropped"),
+        "n_dropped",
         F.coalesce("n_chat", zero).alias("n_chat"), F.coalesce("n_masked", zero).alias("n_masked"),
         F.coalesce("n_idle_alerts", zero).alias("n_idle_alerts"))
 
