@@ -147,3 +147,25 @@ def sliding_window_counts(events: DataFrame, length: str = "60 seconds", slide:
     return (ev.groupBy(window_of(F.col("event_time"), length, slide).alias("window"), "game_id", "action_type")
             .agg(F.count(F.lit(1)).alias("n_events"))
             .select(*window_columns(), "game_id", "action_type", "n_events"))
+
+
+def window_tuples(events: DataFrame, length: str = DEFAULTS.window) -> DataFrame:
+    """Distinct (window, game, session, player, role) tuples: everything both
+    metric counts need, far fewer rows than the events."""
+    ev = with_event_time(events)
+    return ev.select(window_of(F.col("event_time"), length).alias("window"), "game_id", "session_id",
+                     "player_id", "role_id").distinct()
+
+
+def metric_rows(tuples: DataFrame) -> DataFrame:
+    """Game and role metric rows from ``window_tuples``. Persist the tuples
+    first to compute both counts from one pass over the events (Catalyst
+    would otherwise drop the shared distinct under each duplicate-insensitive
+    count and scan twice)."""
+    players = (tuples.groupBy("window", "game_id")
+               .agg(F.count_distinct("session_id", "player_id").alias("online_number"))
+               .select(*window_columns(), "game_id", "online_number"))
+    roles = (tuples.groupBy("window", "role_id")
+             .agg(F.count_distinct("game_id", "session_id").alias("online_number"))
+             .select(*window_columns(), "role_id", "online_number"))
+    return to_metric_rows(players, roles)

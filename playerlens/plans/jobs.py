@@ -89,10 +89,12 @@ class Run:
 
     @cached_property
     def game_target(self) -> DataFrame:
-        new_rows = metrics.to_metric_rows(metrics.online_players(self.clean_events, self.s.window),
-                                          metrics.role_popularity(self.clean_events, self.s.window))
-        stored = tables.game_target(self.spark, self.base)
-        return self.save(metrics.add_metrics(stored, new_rows), "game_target")
+        tuples = metrics.window_tuples(self.clean_events, self.s.window).persist()
+        try:
+            stored = tables.game_target(self.spark, self.base)
+            return self.save(metrics.add_metrics(stored, metrics.metric_rows(tuples)), "game_target")
+        finally:
+            tuples.unpersist()
 
     @cached_property
     def activity_counters(self) -> DataFrame:
