@@ -4,9 +4,11 @@ Each function takes ``(spark, base_dir)`` and covers the whole table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from playerlens.llm.exact_dedup import exact_duplicates
+from playerlens.llm.packing import pack, token_pieces
+from playerlens.llm.secret_scan import KINDS, OPAQUE, secret_findings
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -16,3 +18,29 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents repeat another's text, and which copy stays."""
     return exact_duplicates(_table(spark, base_dir, "documents"), hash_all=True)
+
+
+def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets per document: counts by kind, a digest of the pattern matches and all spans."""
+    found = secret_findings(_table(spark, base_dir, "documents"))
+
+    def spans(findings: Column) -> Column:
+        kind = lambda f: F.element_at(F.array(*map(F.lit, KINDS)), f["kind"] + 1)
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", kind(f), f["start"], f["end"])), ",")
+
+    count = lambda name: F.size(F.filter("findings", lambda f: f["kind"] == KINDS.index(name))).cast("long")
+    matched = F.filter("findings", lambda f: f["kind"] != OPAQUE)
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(spans(matched), 256).alias("base_sha256"),
+        spans(F.col("findings")).alias("spans"),
+        F.size(F.filter("findings", lambda f: f["live"])).alias("n_live"),
+    )
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in sequences of 2048 tokens."""
+    return pack(token_pieces(_table(spark, base_dir, "documents")))
