@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from playerlens.llm.exact_dedup import exact_duplicates
 from playerlens.llm.packing import pack, token_pieces
 from playerlens.llm.secret_scan import KINDS, OPAQUE, secret_findings
+from playerlens.llm.word_tokens import decode, encode, read_tokenizer
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -44,3 +45,15 @@ def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The place of every document, or piece of a long one, in sequences of 2048 tokens."""
     return pack(token_pieces(_table(spark, base_dir, "documents")))
+
+
+def word_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text they decode to."""
+    model = read_tokenizer()
+    encoded = encode(_table(spark, base_dir, "documents").select("doc_id", "text"), model).select("doc_id", "ids")
+    return encoded.withColumn("decoded", decode(F.col("ids"), model)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
