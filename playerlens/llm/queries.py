@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from playerlens.llm.exact_dedup import exact_duplicates
 from playerlens.llm.packing import pack, token_pieces
 from playerlens.llm.secret_scan import KINDS, OPAQUE, secret_findings
+from playerlens.llm.toxicity import severity, train
 from playerlens.llm.word_tokens import decode, encode, read_tokenizer
 
 
@@ -57,3 +58,10 @@ def word_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected severity of every document and whether it counts as toxic."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    model = train(docs, _table(spark, base_dir, "labels"))
+    return severity(docs, model).drop("text")
