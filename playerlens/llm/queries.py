@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from playerlens.llm.exact_dedup import exact_duplicates
+from playerlens.llm.near_duplicates import near_duplicates
 from playerlens.llm.packing import pack, token_pieces
 from playerlens.llm.secret_scan import KINDS, OPAQUE, secret_findings
 from playerlens.llm.toxicity import severity, train
@@ -65,3 +66,8 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     model = train(docs, _table(spark, base_dir, "labels"))
     return severity(docs, model).drop("text")
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing at least 80 % of their 5-word shingles."""
+    return near_duplicates(_table(spark, base_dir, "documents"))
