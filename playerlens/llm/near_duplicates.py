@@ -258,3 +258,10 @@ def near_duplicates(
     return members.join(linked, F.col("first") == F.col("node"), "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one document of each linked group, the one with the smallest id."""
+    found = near_duplicates(docs, id_col, text_col, **options)
+    extra = stored(found.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_extra")), "extra")
+    return docs.join(sized_broadcast(extra), docs[id_col] == extra["_extra"], "left_anti")
