@@ -11,6 +11,7 @@ from playerlens.llm.near_duplicates import near_duplicates
 from playerlens.llm.packing import pack, token_pieces
 from playerlens.llm.secret_scan import KINDS, OPAQUE, secret_findings
 from playerlens.llm.toxicity import severity, train
+from playerlens.llm.vector_search import nearest
 from playerlens.llm.word_tokens import decode, encode, read_tokenizer
 
 
@@ -71,3 +72,8 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents linked by sharing at least 80 % of their 5-word shingles."""
     return near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 nearest embeddings of every 50th one."""
+    return nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
