@@ -133,11 +133,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     def numbers(found: pd.Series) -> pd.Series:
         return found.map(lambda row: [telling[t][0] for t in row if t in telling])
 
-    sample = labelled.select("toxic", numbers("terms").alias("numbers")).toPandas()
-    rows = [np.array(found, dtype=np.int64) for found in sample["numbers"]]
+    sample = labelled.select("toxic", numbers("terms").alias("numbers")).toArrow()
+    rows = [np.array(found, dtype=np.int64) for found in sample["numbers"].to_pylist()]
     signs = np.array([lift > 0 for _, lift in telling.values()], dtype=np.int64)
     hits = np.array([signs[r].sum() for r in rows], dtype=np.int64)
-    grades = np.where(sample["toxic"] > 0, np.searchsorted(GRADE_TERMS, hits, side="right"), 0).astype(np.int64)
+    grades = np.where(sample["toxic"].to_numpy() > 0, np.searchsorted(GRADE_TERMS, hits, side="right"), 0).astype(np.int64)
     if not grades.any():
         return SeverityModel({}, (40.0,) * len(GRADE_TERMS))
     weights, cuts = fit_ordinal(rows, grades, len(telling), len(GRADE_TERMS))

@@ -149,7 +149,7 @@ def nearest(
     )
     total = usable.count()
     share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample_rows / max(total, 1))) + 1
-    sample = usable.where(share).limit(2 * sample_rows).select("vector").toPandas()["vector"]
+    sample = usable.where(share).limit(2 * sample_rows).select("vector").toArrow()["vector"].to_pylist()
     if not len(sample):
         return spark.createDataFrame([], result).withColumn("rank", F.lit(0)).select("query_id", "rank", id_col, "score")
     size = len(sample[0])
