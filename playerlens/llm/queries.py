@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from playerlens.llm.exact_dedup import exact_duplicates
+from playerlens.llm.license_scan import find_notices
 from playerlens.llm.near_duplicates import near_duplicates
 from playerlens.llm.packing import pack, token_pieces
 from playerlens.llm.secret_scan import KINDS, OPAQUE, secret_findings
@@ -77,3 +78,8 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 5 nearest embeddings of every 50th one."""
     return nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its span and how much of the notice is there."""
+    return find_notices(_table(spark, base_dir, "documents"))
