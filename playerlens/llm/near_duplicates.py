@@ -153,9 +153,9 @@ def _with_partners(sketches: DataFrame, percent: int) -> DataFrame:
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
     """``id`` and ``group`` of documents tied by their rarest n-grams."""
     slot = F.pmod(F.col("gram"), F.lit(FREQUENCY_SLOTS)).alias("slot")
-    counted = sets.select(F.explode("grams").alias("gram")).groupBy(slot).count().toPandas()
+    counted = sets.select(F.explode("grams").alias("gram")).groupBy(slot).count().toArrow()
     frequency = np.zeros(FREQUENCY_SLOTS, dtype=np.int64)
-    frequency[counted["slot"]] = counted["count"]
+    frequency[counted["slot"].to_numpy()] = counted["count"].to_numpy()
     frequency = sets.sparkSession.sparkContext.broadcast(frequency)
 
     @F.pandas_udf("array<long>")
