@@ -22,7 +22,7 @@ from playerlens.llm.toxicity import severity, train
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out documents that more likely have a toxic grade than none."""
     model = train(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    return severity(docs, model).where("NOT toxic").select(*docs.columns)
+    return docs.where(~severity(F.col("text"), model)["toxic"])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

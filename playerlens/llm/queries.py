@@ -67,7 +67,7 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected severity of every document and whether it counts as toxic."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     model = train(docs, _table(spark, base_dir, "labels"))
-    return severity(docs, model).drop("text")
+    return docs.select("doc_id", severity(F.col("text"), model).alias("found")).select("doc_id", "found.*")
 
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ import hashlib
 import re
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from playerlens.llm.common import stored
 from playerlens.operators.joins import sized_broadcast
@@ -45,7 +45,14 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _OPAQUE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _MIXED = (re.compile("[a-z]"), re.compile("[A-Z]"), re.compile("[0-9]"))
 
-_HIT = "struct<start:int,kind:int,end:int,value_sha256:string>"
+_HIT = T.StructType(
+    [
+        T.StructField("start", T.IntegerType()),
+        T.StructField("kind", T.IntegerType()),
+        T.StructField("end", T.IntegerType()),
+        T.StructField("value_sha256", T.StringType()),
+    ]
+)
 
 
 def candidates(text: str | None) -> list[tuple[int, int, int, str]]:
@@ -64,7 +71,7 @@ def candidates(text: str | None) -> list[tuple[int, int, int, str]]:
     return [(s, k, e, hashlib.sha256(v.encode()).hexdigest()) for s, k, e, v in sorted(found)]
 
 
-@F.pandas_udf(f"array<{_HIT}>")
+@F.pandas_udf(T.ArrayType(_HIT))
 def _scan(texts: pd.Series) -> pd.Series:
     return texts.map(candidates)
 
@@ -117,7 +124,7 @@ def secret_findings(
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _cut(texts: pd.Series, spans: pd.Series, mask: pd.Series) -> pd.Series:
     def cut(text, found, sign):
         if found is None or text is None:
@@ -142,7 +149,7 @@ def redact_live_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .where(F.size("secrets") > 0)
         .dropDuplicates(["row_key"])
     )
-    live = stored(live.select(F.col("row_key").alias("secret_row"), F.col("secrets").alias("secret_spans")), "live")
-    joined = docs.join(sized_broadcast(live), _row_key(id_col, text_col) == F.col("secret_row"), "left")
-    redacted = _cut(F.col(text_col), F.col("secret_spans"), F.lit(mask))
+    live = stored(live.select(F.col("row_key").alias("_secret_row"), F.col("secrets").alias("_secret_spans")), "live")
+    joined = docs.join(sized_broadcast(live), _row_key(id_col, text_col) == F.col("_secret_row"), "left")
+    redacted = _cut(F.col(text_col), F.col("_secret_spans"), F.lit(mask))
     return joined.select(*[redacted.alias(c) if c == text_col else F.col(c) for c in docs.columns])

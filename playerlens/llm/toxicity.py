@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from playerlens.llm.common import stored
 
@@ -42,7 +42,7 @@ def terms(text: str | None) -> set[str]:
     return words | {w[:START_LETTERS] + "*" for w in words if len(w) > START_LETTERS}
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def _terms(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: list(terms(t)))
 
@@ -124,7 +124,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     total = known.count()
     if total > max_rows:
         known = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
-    chosen = docs.join(F.broadcast(known), docs[id_col] == known["_id"]).select("toxic", _terms(text_col).alias("terms"))
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+    chosen = texts.join(F.broadcast(known), "_id").select("toxic", _terms("text").alias("terms"))
     labelled = stored(chosen, "labelled")
 
     telling = {r["term"]: (i, r["lift"]) for i, r in enumerate(telling_terms(labelled).collect())}
@@ -144,8 +145,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return SeverityModel({t: float(weights[i]) for t, (i, _) in telling.items()}, tuple(map(float, cuts)))
 
 
-def severity(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``severity`` (expected grade) and ``toxic`` (more likely graded than clean)."""
+def severity(text: Column, model: SeverityModel) -> Column:
+    """A struct of ``severity`` (expected grade) and ``toxic`` (more likely graded than clean)."""
 
     @F.pandas_udf("severity double, toxic boolean")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -153,5 +154,4 @@ def severity(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> D
             chances = [model.probabilities(t) for t in texts]
             yield pd.DataFrame({"severity": [float(c.sum()) for c in chances], "toxic": [bool(c[0] >= 0.5) for c in chances]})
 
-    scored = docs.withColumn("_scored", score(text_col))
-    return scored.select(*docs.columns, "_scored.severity", "_scored.toxic")
+    return score(text)
