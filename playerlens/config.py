@@ -22,9 +22,6 @@ class Settings:
     # Lists (allowlist, blocklist) are broadcast only up to this many rows;
     # beyond it the join falls back to a shuffle join with AQE skew handling.
     broadcast_row_limit: int = 2_000_000
-    # The vocabulary is the one list compiled into an expression on the
-    # driver, so its size is checked against this bound.
-    max_vocabulary: int = 20_000
     # Time-bucket width used to split hot keys before ordered (lag/lead)
     # work; see playerlens.operators.sequence.
     order_bucket_ms: int = 3_600_000

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column, functions as F
 
@@ -33,6 +35,15 @@ def integer_text(c: Column, type_name: str = "bigint") -> Column:
     return F.when(c.rlike(SIGNED_DIGITS), c.try_cast(type_name))
 
 
+def json_object(c: Column) -> Column:
+    """The text when it is exactly one JSON object, else null.
+
+    Read as the only element of an array, a value can't end in other text,
+    hold two objects, or use single quotes."""
+    only = F.from_json(F.concat(F.lit("["), trim_white(c), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.when((F.size(only) == 1) & only[0].startswith("{"), trim_white(c))
+
+
 def member_player_id(member: Column) -> Column:
     """The player a raw list member names: trimmed of blanks and tabs, an
     optional + or - and decimal digits within BIGINT range; else null."""
@@ -45,14 +56,27 @@ def _escape_literal(word: str) -> str:
     return "".join("\\" + ch if ord(ch) < 128 and not ch.isalnum() else ch for ch in word)
 
 
+def _prefix_tree(words: list[str], start: int) -> str:
+    """A pattern for the sorted ``words`` from position ``start`` on; they share what comes before."""
+    options, rest = [], [w for w in words if len(w) > start]
+    for _, same in groupby(rest, key=lambda w: w[start]):
+        branch = list(same)
+        # Sorted words share what the first and the last of them share.
+        shared = len(commonprefix([branch[0], branch[-1]]))
+        options.append(_escape_literal(branch[0][start:shared]) + _prefix_tree(branch, shared))
+    if not options:
+        return ""
+    joined = options[0] if len(options) == 1 and len(rest) == len(words) else f"(?:{'|'.join(options)})"
+    return joined if len(rest) == len(words) else joined + "?"
+
+
 def literal_alternation(words: Iterable[str]) -> str | None:
-    """A regex matching any of the words literally, longest first, so that
-    at each position the longest word starting there wins. None when no
-    word is left (an empty pattern would match everywhere)."""
-    distinct = sorted({w for w in words if w}, key=lambda w: (-len(w), w))
-    if not distinct:
-        return None
-    return "|".join(_escape_literal(w) for w in distinct)
+    """A regex matching any of the words literally; at each position the
+    longest word starting there wins. Words are merged into a prefix tree, so
+    matching takes no longer with many words than with few. None when no word
+    is left (an empty pattern would match everywhere)."""
+    distinct = sorted({w for w in words if w})
+    return _prefix_tree(distinct, 0) if distinct else None
 
 
 def mask_literals(text: Column, pattern: str | None, mask: str) -> Column:

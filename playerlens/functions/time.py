@@ -6,8 +6,23 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 
+# First and last millisecond of the years 1 to 9999. Clients set event times, and
+# one outside a timestamp's range must not stop a job.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def valid_ms(ms: Column) -> Column:
+    """``ms`` where it is a time that a timestamp can hold, else null."""
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
+
+
+def timestamp_of_ms(ms: Column | str) -> Column:
+    """An epoch-millisecond time as a timestamp; null when out of range."""
+    return F.timestamp_millis(valid_ms(F.col(ms) if isinstance(ms, str) else ms))
+
+
 def event_time(ts_ms: str = "ts_ms") -> Column:
-    return F.timestamp_millis(F.col(ts_ms))
+    return timestamp_of_ms(ts_ms)
 
 
 def window_of(time_col: Column | str, length: str, slide: str | None = None) -> Column:
@@ -20,12 +35,12 @@ def window_columns(window_col: str = "window") -> list[Column]:
 
 def hour_of_ms(ts_ms: Column) -> Column:
     """``ts_ms`` truncated to the hour, as a UTC timestamp."""
-    return F.timestamp_millis(ts_ms - F.pmod(ts_ms, F.lit(3_600_000)))
+    return timestamp_of_ms(ts_ms - F.pmod(ts_ms, F.lit(3_600_000)))
 
 
 def day_of_ms(ts_ms: Column) -> Column:
     """UTC date of an epoch-millisecond time."""
-    return F.date_from_unix_date(F.floor(ts_ms / F.lit(86_400_000)).cast("int"))
+    return F.date_from_unix_date(F.floor(valid_ms(ts_ms) / F.lit(86_400_000)).cast("int"))
 
 
 def utc_text(ts: Column, fmt: str) -> Column:

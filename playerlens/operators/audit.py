@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from playerlens.config import CHAT, DEFAULTS
-from playerlens.functions.text import member_player_id
+from playerlens.config import CHAT
+from playerlens.functions.text import contains_any, literal_alternation, member_player_id
+from playerlens.functions.time import timestamp_of_ms
 from playerlens.sources.lists import load_allowlist, load_vocabulary
 from playerlens.operators.joins import sized_broadcast
 
@@ -88,21 +89,19 @@ def dedup_events(events: DataFrame) -> DataFrame:
     return firsts.select(*[flat[c].alias(c) for c in cols])
 
 
-def chat_word_hits(events: DataFrame, words: DataFrame, max_words: int = DEFAULTS.max_vocabulary) -> DataFrame:
+def chat_word_hits(events: DataFrame, words: DataFrame) -> DataFrame:
     """How many chat messages (and distinct players) contain each vocabulary
     word as a literal, case-sensitive substring; every word gets a row.
 
-    The size-checked vocabulary becomes a literal array, and each message
-    keeps the words it contains with a higher-order ``filter``: one pass,
-    no join, whole messages."""
+    Messages without any word are passed over by one pattern. The others keep
+    the words they contain with a higher-order ``filter`` over the vocabulary:
+    one pass, no join, whole messages."""
     vocab = load_vocabulary(words)
-    listed = [r["word"] for r in vocab.limit(max_words + 1).collect()]
-    if len(listed) > max_words:
-        raise ValueError(f"vocabulary holds more than {max_words} words")
+    listed = [r["word"] for r in vocab.collect()]
     if not listed:
         return vocab.select("word", F.lit(0).cast("bigint").alias("n_messages"),
                             F.lit(0).cast("bigint").alias("n_players"))
-    chat = events.where((F.col("action_type") == CHAT) & F.col("mes_content").isNotNull())
+    chat = events.where((F.col("action_type") == CHAT) & contains_any(F.col("mes_content"), literal_alternation(listed)))
     found = F.filter(F.array(*[F.lit(w) for w in listed]), lambda w: F.instr(F.col("mes_content"), w) > 0)
     hits = chat.select("player_id", F.explode(found).alias("word"))
     counted = hits.groupBy("word").agg(F.count(F.lit(1)).alias("n_messages"),
@@ -119,7 +118,7 @@ def blocking_impact(events: DataFrame, merged_blocklist: DataFrame) -> DataFrame
     joined = ev.join(sized_broadcast(merged_blocklist.select("player_id", "blocked_at")), "player_id", "inner")
     counted = joined.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.count_if(F.timestamp_millis("ts_ms") >= F.col("blocked_at")).alias("n_dropped_as_of"))
+        F.count_if(timestamp_of_ms("ts_ms") >= F.col("blocked_at")).alias("n_dropped_as_of"))
     return (merged_blocklist.select("player_id", "blocked_at").join(counted, "player_id", "left")
             .select("player_id", "blocked_at", F.coalesce("n_events", F.lit(0)).alias("n_events"),
                     F.coalesce("n_dropped_as_of", F.lit(0)).alias("n_dropped_as_of"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from playerlens.functions.time import utc_text
+from playerlens.functions.time import timestamp_of_ms, utc_text
 
 
 def archive_lines(logs: DataFrame, drop_prefix: str = "framework") -> tuple[DataFrame, DataFrame]:
@@ -12,7 +12,7 @@ def archive_lines(logs: DataFrame, drop_prefix: str = "framework") -> tuple[Data
     catalog not starting with ``drop_prefix``; each becomes one formatted
     line ``time rid [path:line] level content`` filed under its UTC day
     (yyyyMMdd) and catalog. Rows lacking catalog or time are set aside."""
-    ts = F.timestamp_millis("ts")
+    ts = timestamp_of_ms("ts")
     line = F.concat(utc_text(ts, "yyyy-MM-dd HH:mm:ss,SSS"), F.lit(" "), F.col("rid"), F.lit(" ["),
                     F.col("rpath"), F.lit(":"), F.coalesce(F.col("rline").cast("string"), F.lit("")), F.lit("] "),
                     F.coalesce(F.col("level"), F.lit("")), F.lit(" "), F.col("content"))
@@ -24,7 +24,7 @@ def archive_lines(logs: DataFrame, drop_prefix: str = "framework") -> tuple[Data
 
 
 def log_level_summary(logs: DataFrame) -> DataFrame:
-    day = F.to_date(F.timestamp_millis("ts"))
+    day = F.to_date(timestamp_of_ms("ts"))
     level = F.upper(F.regexp_replace(F.col("level"), r"^\s+|\s+$", ""))
     return (logs.groupBy(day.alias("day"), "catalog", level.alias("level"))
             .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct("rid").alias("n_requests")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from playerlens.config import DEFAULTS, TARGET_GAME, TARGET_ROLE
-from playerlens.functions.time import window_columns, window_of
+from playerlens.functions.time import timestamp_of_ms, window_columns, window_of
 from playerlens.operators.windows import distinct_per_window, with_event_time
 
 
@@ -76,7 +76,7 @@ def cumulative_players(events: DataFrame, length: str = "1 hour") -> DataFrame:
     active = ev.groupBy(window_of(F.col("event_time"), length).alias("window"), "game_id").agg(
         F.count(F.lit(1)).alias("_rows")).select("window", "game_id")
     firsts = (ev.groupBy("game_id", "player_id").agg(F.min("ts_ms").alias("_first"))
-              .groupBy(window_of(F.timestamp_millis("_first"), length).alias("window"), "game_id")
+              .groupBy(window_of(timestamp_of_ms("_first"), length).alias("window"), "game_id")
               .agg(F.count(F.lit(1)).alias("new_players")))
     joined = active.join(firsts, ["window", "game_id"], "left").fillna(0, ["new_players"])
     running = Window.partitionBy("game_id").orderBy(F.col("window.start")).rowsBetween(
@@ -125,7 +125,7 @@ def add_metrics(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
 def metric_rollup_hourly(metrics: DataFrame) -> DataFrame:
     """Hourly peak and mean of the folded per-window metrics."""
     folded = fold_metrics(metrics)
-    hour = F.timestamp_millis(F.col("now_time") - F.pmod(F.col("now_time"), F.lit(3_600_000)))
+    hour = timestamp_of_ms(F.col("now_time") - F.pmod(F.col("now_time"), F.lit(3_600_000)))
     return (folded.groupBy("entry_id", "target_type", hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_windows"), F.max("online_number").alias("peak_online"),
                  F.avg("online_number").alias("avg_online")))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from playerlens.config import CHAT, DEFAULTS, IDLE
 from playerlens.functions.text import contains_any, mask_literals
-from playerlens.functions.time import utc_text
+from playerlens.functions.time import timestamp_of_ms, utc_text
 from playerlens.operators.joins import sized_broadcast
 from playerlens.operators.windows import windowed_counts, with_event_time
 
@@ -59,7 +59,7 @@ def drop_blocked(events: DataFrame, blocked: DataFrame, mode: str = "as_of",
         cond = F.col("_e.player_id") == F.col("_b.player_id")
     elif mode == "as_of":
         cond = (F.col("_e.player_id") == F.col("_b.player_id")) & \
-               (F.timestamp_millis(F.col("_e.ts_ms")) >= F.col("_b.blocked_at"))
+               (timestamp_of_ms(F.col("_e.ts_ms")) >= F.col("_b.blocked_at"))
     else:
         raise ValueError(f"unknown mode {mode!r}")
     return ev.join(side, cond, "left_anti").select(*[F.col(f"_e.{c}").alias(c) for c in events.columns])
@@ -140,7 +140,7 @@ def render_alerts(idle: DataFrame, subject: str = DEFAULTS.alert_subject,
     {time} (last idle event, yyyy-MM-dd HH:mm:ss UTC), {game_id}, {role_id}."""
     body = _fill_template(template, {
         "player_id": F.col("player_id"),
-        "time": utc_text(F.timestamp_millis("last_ts_ms"), "yyyy-MM-dd HH:mm:ss"),
+        "time": utc_text(timestamp_of_ms("last_ts_ms"), "yyyy-MM-dd HH:mm:ss"),
         "game_id": F.col("game_id"),
         "role_id": F.col("last_role_id"),
     })

@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playerlens.config import DEFAULTS, Settings
-from playerlens.functions.time import day_of_ms
+from playerlens.functions.time import day_of_ms, timestamp_of_ms
 from playerlens.operators import audit, counters, logs, metrics, moderation
 from playerlens.operators.joins import sized_broadcast
 from playerlens.schema import WIRE_FIELDS
@@ -74,7 +74,7 @@ class Run:
 
     @cached_property
     def chat(self) -> DataFrame:
-        pattern = vocabulary_pattern(tables.vocabulary(self.spark, self.base), self.s.max_vocabulary)
+        pattern = vocabulary_pattern(tables.vocabulary(self.spark, self.base))
         masked = moderation.mask_chat(moderation.chat_events(self.clean_events), pattern, self.s.mask)
         return self.save(masked, "gateway")
 
@@ -228,7 +228,7 @@ def moderation_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     # One pass over the events gives each day's total and dropped rows.
     blocked = sized_broadcast(run.blocklist.select("player_id", "blocked_at"), run.s.broadcast_row_limit)
     flagged = run.events.select("player_id", "ts_ms").join(blocked, "player_id", "left")
-    dropped = F.col("blocked_at").isNotNull() & (F.timestamp_millis("ts_ms") >= F.col("blocked_at"))
+    dropped = F.col("blocked_at").isNotNull() & (timestamp_of_ms("ts_ms") >= F.col("blocked_at"))
     days = flagged.groupBy(ev_day.alias("day")).agg(F.count(F.lit(1)).alias("n_events"),
                                                     F.count_if(dropped).alias("n_dropped"))
     parts = [

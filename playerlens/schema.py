@@ -60,3 +60,8 @@ METRIC_SCHEMA = T.StructType([
 COUNTER_COLUMNS = ["game_id", "session_id", "player_id", "total_events", "last_seen_ms", "expires_at"]
 
 LOG_COLUMNS = ["rid", "level", "rpath", "rline", "catalog", "ts", "content"]
+
+
+def with_batch_id(schema: T.StructType) -> T.StructType:
+    """``schema`` as a table of micro-batches has it, with the batch's number."""
+    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])

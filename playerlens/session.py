@@ -1,8 +1,8 @@
 """Session settings and working folders for jobs.
 
 Jobs write their outputs (and streams their checkpoints) under the shared
-folder the cluster names in ``spark.checkpoint.dir``. Only when that setting
-is absent (a local session) is a folder under the warehouse directory used.
+folder the cluster names in ``spark.checkpoint.dir``. Only a local session can
+do without that setting; it uses a folder under the warehouse directory.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

@@ -32,3 +32,10 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     fs.mkdirs(p)
+
+
+def publish(spark: SparkSession, written: str, target: str) -> None:
+    """Give a completely written folder its final name in one step."""
+    fs, source = _fs_path(spark, written)
+    if not fs.rename(source, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"cannot rename {written} to {target}")

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from playerlens.config import DEFAULTS
 from playerlens.functions.text import literal_alternation, member_player_id
 
 
@@ -36,13 +35,9 @@ def load_vocabulary(words: DataFrame) -> DataFrame:
     return words.where(F.col("word").isNotNull() & (F.length("word") > 0)).select("word").distinct()
 
 
-def vocabulary_pattern(words: DataFrame, max_words: int = DEFAULTS.max_vocabulary) -> str | None:
-    """Compile the vocabulary into one longest-first literal alternation.
+def vocabulary_pattern(words: DataFrame) -> str | None:
+    """Compile the vocabulary into one pattern that prefers longer words.
 
-    The vocabulary is the only list brought to the driver, so its size is
-    checked first; it is a fixed, curated list, not event data."""
-    clean = load_vocabulary(words)
-    rows = clean.limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise ValueError(f"vocabulary holds more than {max_words} words; raise max_vocabulary deliberately")
-    return literal_alternation(r["word"] for r in rows)
+    The vocabulary is the only list brought to the driver: a curated list of
+    fixed size, not event data."""
+    return literal_alternation(r["word"] for r in load_vocabulary(words).collect())

@@ -3,15 +3,16 @@
 Batch jobs write each output once to a fresh folder and hand back a
 DataFrame read from it, which also cuts the lineage for later stages.
 Streaming sinks written from ``foreachBatch`` go to one ``batch_id=N``
-folder per micro-batch, overwritten when a batch is replayed after a
-restart, so a replay never writes a row twice.
+folder per micro-batch, which appears in one step when it is complete.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from playerlens.sources.files import exists
+from playerlens.sources.files import child_dirs, exists, publish
 
 
 def save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -23,14 +24,23 @@ def save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Dat
 
 
 def save_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Publish one micro-batch once. A batch replayed after a restart carries
-    the same input; if its folder was already completed it is left as it
-    is (a rewrite would give its files new names, and a stage streaming from
-    this folder would read them twice), otherwise it is written afresh."""
+    """Publish one micro-batch once.
+
+    The batch is written to a hidden folder and then renamed, so a stage that
+    streams from ``root`` sees all of its files or none. A batch replayed
+    after a restart carries the same input; if it was published before it is
+    left as it is, and files of an interrupted write stay hidden."""
     target = f"{root}/batch_id={batch_id}"
-    if exists(df.sparkSession, f"{target}/_SUCCESS"):
+    if exists(df.sparkSession, target):
         return
-    df.write.mode("overwrite").parquet(target)
+    hidden = f"{root}/_writing-{batch_id}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(hidden)
+    publish(df.sparkSession, hidden, target)
+
+
+def published_batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the micro-batches of a ``save_batch`` sink."""
+    return [int(name.split("=", 1)[1]) for name in child_dirs(spark, root) if name.startswith("batch_id=")]
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from playerlens.config import DEFAULTS, Settings
-from playerlens.operators import counters, metrics, moderation
-from playerlens.schema import GAME_EVENTS_SCHEMA, METRIC_SCHEMA
+from playerlens.operators import counters, metrics
+from playerlens.schema import GAME_EVENTS_SCHEMA, METRIC_SCHEMA, with_batch_id
 from playerlens.sources import sinks as batch_sinks
 from playerlens.sources import tables
 from playerlens.sources.files import make_dirs
@@ -45,8 +45,7 @@ ACTIVITY_SCHEMA = T.StructType([T.StructField("game_id", T.IntegerType()), T.Str
                                 T.StructField("last_seen_ms", T.LongType())])
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+PLAYERS_KEY, ROLES_KEY = ["window_start", "game_id"], ["window_start", "role_id"]
 
 
 @dataclass
@@ -58,12 +57,12 @@ class Layout:
 
 
 def _events(spark: SparkSession, out: Layout, max_files: int | None) -> DataFrame:
-    events = folder_stream(spark, out.events, _with_batch(EVENT_SINK_SCHEMA), max_files)
+    events = folder_stream(spark, out.events, with_batch_id(EVENT_SINK_SCHEMA), max_files)
     return events.select(*[f.name for f in GAME_EVENTS_SCHEMA.fields])
 
 
 def _clean(spark: SparkSession, out: Layout, max_files: int | None) -> DataFrame:
-    return folder_stream(spark, out.clean, _with_batch(GAME_EVENTS_SCHEMA), max_files).drop("batch_id")
+    return folder_stream(spark, out.clean, with_batch_id(GAME_EVENTS_SCHEMA), max_files).drop("batch_id")
 
 
 def _store(spark: SparkSession, base: str, out: Layout) -> stages.BlocklistStore:
@@ -72,29 +71,28 @@ def _store(spark: SparkSession, base: str, out: Layout) -> stages.BlocklistStore
 
 def _start_measures(spark: SparkSession, clean: DataFrame, base: str, out: Layout, settings: Settings, delay: str,
                     trigger: dict) -> list[StreamingQuery]:
-    alerts = moderation.render_alerts(queries.idle_windows(clean, delay, settings.idle_threshold, settings.window),
-                                      settings.alert_subject, settings.alert_template)
     return [
         stages.start_chat_masking(clean, lambda: tables.vocabulary(spark, base), out.gateway, out.ck_chat,
                                   settings.mask, trigger=trigger),
-        sinks.start_append(alerts, out.outbox, out.ck_outbox, trigger=trigger),
+        stages.start_alerts(clean, out.outbox, out.ck_outbox, delay, settings, trigger),
         sinks.start_update_sink(queries.online_player_updates(clean, delay, settings.window), out.players,
-                                out.ck_players, trigger=trigger),
+                                out.ck_players, PLAYERS_KEY, trigger),
         sinks.start_update_sink(queries.role_popularity_updates(clean, delay, settings.window), out.roles,
-                                out.ck_roles, trigger=trigger),
-        sinks.start_update_sink(queries.activity_updates(clean), out.activity, out.ck_activity, trigger=trigger),
+                                out.ck_roles, ROLES_KEY, trigger),
+        sinks.start_update_sink(queries.activity_updates(clean), out.activity, out.ck_activity, counters.KEY, trigger),
     ]
 
 
 def start_live(spark: SparkSession, raw: DataFrame, base: str, root: str, settings: Settings = DEFAULTS,
-               delay: str = queries.LATE_DELAY, every: str = "1 second") -> list[StreamingQuery]:
+               delay: str = queries.LATE_DELAY, every: str = "1 second", dedup_delay: str = "1 day") -> list[StreamingQuery]:
     """Start every stage on ``every``-long micro-batches; a block takes effect
-    from the clean stage's first micro-batch after it is published."""
+    from the clean stage's first micro-batch after it is published. Records
+    read twice are recognised for ``dedup_delay``."""
     out = Layout(root)
     for folder in (out.events, out.clean):
         make_dirs(spark, folder)
     trigger = {"processingTime": every}
-    started = [stages.start_ingest(raw, out.events, out.rejects, out.ck_ingest, trigger=trigger)]
+    started = [stages.start_ingest(raw, out.events, out.rejects, out.ck_ingest, dedup_delay, trigger, out.late, delay)]
     store = _store(spark, base, out)
     started.append(stages.start_detection(_events(spark, out, None), lambda: tables.allowlist(spark, base), store,
                                           out.ck_detect, delay, settings, trigger=trigger))
@@ -108,8 +106,8 @@ def current_metrics(spark: SparkSession, base: str, root: str) -> DataFrame:
     """The metric table as of now: stored rows plus this pipeline's windows,
     each window's latest count added once."""
     out = Layout(root)
-    players = sinks.read_update_sink(spark, out.players, ["window_start", "game_id"], PLAYERS_SCHEMA)
-    roles = sinks.read_update_sink(spark, out.roles, ["window_start", "role_id"], ROLES_SCHEMA)
+    players = sinks.read_update_sink(spark, out.players, PLAYERS_KEY, PLAYERS_SCHEMA)
+    roles = sinks.read_update_sink(spark, out.roles, ROLES_KEY, ROLES_SCHEMA)
     return metrics.add_metrics(tables.game_target(spark, base), metrics.to_metric_rows(players, roles)).select(
         *[f.name for f in METRIC_SCHEMA.fields])
 
@@ -136,12 +134,13 @@ def run_to_completion(spark: SparkSession, raw: DataFrame, base: str, root: str,
     final metric table (written beside the counters)."""
     out = Layout(root)
     once = {"availableNow": True}
-    _finish([stages.start_ingest(raw, out.events, out.rejects, out.ck_ingest, trigger=once)])
+    _finish([stages.start_ingest(raw, out.events, out.rejects, out.ck_ingest, trigger=once, late_root=out.late, delay=delay)])
     store = _store(spark, base, out)
     _finish([stages.start_detection(_events(spark, out, max_files_per_trigger), lambda: tables.allowlist(spark, base),
                                     store, out.ck_detect, delay, settings, trigger=once)])
     _finish([stages.start_clean(_events(spark, out, max_files_per_trigger), store.read, out.clean, out.ck_clean,
                                 trigger=once)])
     _finish(_start_measures(spark, _clean(spark, out, max_files_per_trigger), base, out, settings, delay, once))
+    stages.close_alerts(batch_sinks.read_batches(spark, out.clean, GAME_EVENTS_SCHEMA), out.outbox, settings)
     batch_sinks.save(current_counters(spark, base, root), out.activity_counters)
     return batch_sinks.save(current_metrics(spark, base, root), out.game_target)

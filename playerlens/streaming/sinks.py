@@ -2,8 +2,8 @@
 
 * Append sinks use Spark's file sink, whose metadata log makes every
   micro-batch land once even after a restart.
-* ``foreachBatch`` sinks write one ``batch_id=N`` folder per micro-batch and
-  overwrite it when a batch is replayed after a restart.
+* ``foreachBatch`` sinks publish one ``batch_id=N`` folder per micro-batch,
+  whole and once.
 * Update-mode aggregations emit each changed key's current value; reading
   the sink folds it to the latest value per key.
 """
@@ -15,8 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from playerlens.sources.files import child_dirs, exists
-from playerlens.sources.sinks import latest_per_key, read_batches, save_batch
+from playerlens.schema import with_batch_id
+from playerlens.sources.sinks import latest_per_key, published_batches, save_batch
 
 
 def start_append(df: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
@@ -41,48 +41,46 @@ def start_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], check
     return writer.start()
 
 
-def start_update_sink(df: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
-                      name: str | None = None) -> StreamingQuery:
-    """Write each micro-batch's changed keys of an update-mode aggregation."""
-    return start_batches(df, lambda batch, batch_id: save_batch(batch, root, batch_id), checkpoint,
-                         "update", trigger, name)
-
-
-def _snapshots(spark: SparkSession, root: str) -> list[int]:
-    folder = f"{root}_snapshots"
-    return sorted(int(n.split("=", 1)[1]) for n in child_dirs(spark, folder)
-                  if n.startswith("version=") and exists(spark, f"{folder}/{n}/_SUCCESS"))
-
-
-def read_update_sink(spark: SparkSession, root: str, keys: list[str], schema) -> DataFrame:
-    """Latest value per key: the newest compacted snapshot (if any) plus the
-    micro-batches written after it."""
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    batches = read_batches(spark, root, with_batch)
-    done = _snapshots(spark, root)
-    if done:
-        snapshot = spark.read.parquet(f"{root}_snapshots/version={done[-1]}").select(*with_batch.fieldNames())
-        batches = snapshot.unionByName(batches.where(F.col("batch_id") > done[-1]))
-    return latest_per_key(batches, keys).select(*schema.fieldNames())
-
-
-def compact_update_sink(spark: SparkSession, root: str, keys: list[str], schema) -> int | None:
-    """Fold every completed micro-batch of an update sink into one snapshot
-    (``<root>_snapshots/version=N``, N the last batch folded), so readers
-    stop scanning the whole history. Batch folders are kept; returns N."""
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    complete = [int(n.split("=", 1)[1]) for n in child_dirs(spark, root)
-                if n.startswith("batch_id=") and exists(spark, f"{root}/{n}/_SUCCESS")]
-    if not complete:
-        return None
-    upto = max(complete)
-    target = f"{root}_snapshots/version={upto}"
-    if not exists(spark, f"{target}/_SUCCESS"):
-        current = read_batches(spark, root, with_batch).where(F.col("batch_id") <= upto)
-        done = _snapshots(spark, root)
-        if done:
-            snap = spark.read.parquet(f"{root}_snapshots/version={done[-1]}").select(*with_batch.fieldNames())
-            current = snap.unionByName(current.where(F.col("batch_id") > done[-1]))
-        folded = latest_per_key(current, keys).withColumn("batch_id", F.lit(upto).cast("long"))
-        folded.write.mode("overwrite").parquet(target)
+COMPACT_EVERY = 100
+
+
+def start_update_sink(df: DataFrame, root: str, checkpoint: str, keys: list[str], trigger: dict | None = None,
+                      name: str | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Write each micro-batch's changed keys of an update-mode aggregation;
+    every ``compact_every`` batches are folded, so readers never scan a long history."""
+    schema = df.schema
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        save_batch(batch, root, batch_id)
+        if batch_id and batch_id % compact_every == 0:
+            compact_update_sink(batch.sparkSession, root, keys, schema)
+
+    return start_batches(df, handle, checkpoint, "update", trigger, name)
+
+
+def _updates(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The newest folded snapshot and the micro-batches after it, which alone are read."""
+    last = max(published_batches(spark, f"{root}_snapshots"), default=-1)
+    fresh = [f"{root}/batch_id={b}" for b in published_batches(spark, root) if b > last]
+    columns = with_batch_id(schema).fieldNames()
+    found = spark.createDataFrame([], with_batch_id(schema))
+    if fresh:
+        found = spark.read.option("basePath", root).schema(with_batch_id(schema)).parquet(*fresh).select(*columns)
+    if last >= 0:
+        folded = spark.read.schema(schema).parquet(f"{root}_snapshots/batch_id={last}")
+        found = found.unionByName(folded.withColumn("batch_id", F.lit(last).cast("long")))
+    return found
+
+
+def read_update_sink(spark: SparkSession, root: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Latest value per key."""
+    return latest_per_key(_updates(spark, root, schema), keys).select(*schema.fieldNames())
+
+
+def compact_update_sink(spark: SparkSession, root: str, keys: list[str], schema: T.StructType) -> int | None:
+    """Fold every published micro-batch into one snapshot (``<root>_snapshots/batch_id=N``,
+    N the last batch folded). Batch folders are kept; returns N."""
+    upto = max(published_batches(spark, root), default=None)
+    if upto is not None:
+        save_batch(read_update_sink(spark, root, keys, schema), f"{root}_snapshots", upto)
     return upto

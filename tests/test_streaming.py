@@ -117,7 +117,7 @@ def test_update_streams_equal_batch(spark, folder, kind):
 
     def start():
         return sinks.start_update_sink(build(folder_stream(spark, f"{folder}/in", GAME_EVENTS_SCHEMA)),
-                                       f"{folder}/out", f"{folder}/ck")
+                                       f"{folder}/out", f"{folder}/ck", keys, compact_every=1)
 
     _feed_in_two(spark, events, f"{folder}/in", start)
     got = sinks.read_update_sink(spark, f"{folder}/out", keys, batch.schema)
@@ -150,7 +150,7 @@ def test_detect_then_clean_equals_batch(spark, folder):
         return stages.start_detection(folder_stream(spark, f"{folder}/in_d", GAME_EVENTS_SCHEMA), lambda: allow,
                                       store, f"{folder}/ck_d", "4 days")
 
-    _feed_in_two(spark, events, f"{folder}/in_d", start_detect, _closing(spark, events))
+    _feed_in_two(spark, events, f"{folder}/in_d", start_detect)
 
     def start_clean():
         return stages.start_clean(folder_stream(spark, f"{folder}/in_c", GAME_EVENTS_SCHEMA), store.read,
@@ -208,16 +208,8 @@ def test_replayed_batch_writes_nothing_twice(spark, folder, sink):
     assert read() == before
 
 
-def test_live_pipeline_runs_every_stage(spark, folder):
-    """All stages on 1-second micro-batches at once, fed made-up raw records."""
-    import os
-    import time
-
-    from playerlens.schema import RAW_SCHEMA
-    from playerlens.streaming import pipeline
-
-    events = _events(spark)
-    raw = events.select(F.lit(0).alias("kafka_partition"), F.col("msg_index").alias("kafka_offset"),
+def _raw(events):
+    return events.select(F.lit(0).alias("kafka_partition"), F.col("msg_index").alias("kafka_offset"),
                         F.col("msg_key").alias("kafka_key"),
                         F.to_json(F.struct(F.col("msg_key").alias("key"), F.col("msg_index").alias("index"),
                                            F.col("game_id").alias("gameId"), F.col("player_id").alias("playerId"),
@@ -225,7 +217,9 @@ def test_live_pipeline_runs_every_stage(spark, folder):
                                            F.col("ts_ms").alias("timeStamp"), F.col("action_type").alias("actionType"),
                                            F.col("mes_content").alias("mesContent"))).alias("value"),
                         F.col("ingest_ts").alias("arrival_ts"))
-    base = f"{folder}/tables"
+
+
+def _empty_tables(spark, base):
     for name, df in {
         "allowlist": spark.createDataFrame([], "member string, added_at timestamp"),
         "blocklist": spark.createDataFrame([], "player_id bigint, blocked_at timestamp"),
@@ -236,7 +230,66 @@ def test_live_pipeline_runs_every_stage(spark, folder):
                                                        "total_events bigint, last_seen_ms bigint, expires_at timestamp"),
     }.items():
         df.write.parquet(f"{base}/{name}.parquet")
-    raw.write.parquet(f"{folder}/landing")
+
+
+def test_finished_pipeline_covers_the_last_windows(spark, folder):
+    """A flooder and an idler at the very end of the input, in windows that no later event closes."""
+    from playerlens.plans import jobs
+    from playerlens.schema import RAW_SCHEMA
+    from playerlens.streaming import pipeline
+
+    base, out = f"{folder}/tables", f"{folder}/out"
+    _empty_tables(spark, base)
+    _raw(_events(spark)).write.parquet(f"{base}/raw_messages.parquet")
+    stream = folder_stream(spark, f"{base}/raw_messages.parquet", RAW_SCHEMA)
+    metrics_table = pipeline.run_to_completion(spark, stream, base, out)
+    assert rows_of(metrics_table) == rows_of(jobs.game_stats_job(spark, base), metrics_table.columns)
+    outbox = read_batches(spark, f"{out}/outbox", moderation.render_alerts(moderation.detect_idle(_events(spark))).schema)
+    assert [r.player_id for r in outbox.collect()] == [502]
+    assert [r.player_id for r in spark.read.parquet(f"{out}/blocklist/delta").collect()] == [501]
+    # Closing once more adds nothing.
+    stages.close_alerts(read_batches(spark, f"{out}/clean", GAME_EVENTS_SCHEMA), f"{out}/outbox")
+    assert read_batches(spark, f"{out}/outbox", outbox.schema).count() == 1
+
+
+def test_interrupted_write_is_published_once(spark, folder, monkeypatch):
+    from playerlens.sources import sinks as batch_sinks
+
+    rows = spark.range(10).toDF("id")
+    publish = batch_sinks.publish
+
+    def fail(*_):
+        raise OSError("lost before publishing")
+
+    monkeypatch.setattr(batch_sinks, "publish", fail)
+    with pytest.raises(OSError):
+        batch_sinks.save_batch(rows, f"{folder}/sink", 0)
+    monkeypatch.setattr(batch_sinks, "publish", publish)
+
+    def read():
+        q = folder_stream(spark, f"{folder}/sink", rows.schema).writeStream.format("parquet") \
+            .option("checkpointLocation", f"{folder}/ck").start(f"{folder}/next")
+        q.processAllAvailable()
+        q.stop()
+
+    read()
+    batch_sinks.save_batch(rows, f"{folder}/sink", 0)
+    batch_sinks.save_batch(rows, f"{folder}/sink", 0)
+    read()
+    assert spark.read.schema(rows.schema).parquet(f"{folder}/next").count() == 10
+
+
+def test_live_pipeline_runs_every_stage(spark, folder):
+    """All stages on 1-second micro-batches at once, fed made-up raw records."""
+    import os
+    import time
+
+    from playerlens.schema import RAW_SCHEMA
+    from playerlens.streaming import pipeline
+
+    events, base = _events(spark), f"{folder}/tables"
+    _empty_tables(spark, base)
+    _raw(events).write.parquet(f"{folder}/landing")
     running = pipeline.start_live(spark, folder_stream(spark, f"{folder}/landing", RAW_SCHEMA), base,
                                   f"{folder}/out", delay="4 days")
     try:
@@ -273,6 +326,17 @@ def test_blocklist_store_deltas_and_snapshots(spark, folder):
                    (3, dt.datetime(2024, 5, 6, 0, 0, 9)), (4, dt.datetime(2024, 5, 6, 0, 0, 2))]
 
 
+def test_store_reads_only_new_deltas_and_later_edits(spark, folder):
+    at = dt.datetime(2024, 5, 6)
+    schema, seed = "player_id bigint, blocked_at timestamp", []
+    store = stages.BlocklistStore(spark, f"{folder}/bl", lambda: spark.createDataFrame(seed, schema), snapshot_every=10)
+    for batch_id in range(1, 12):
+        store.merge(spark.createDataFrame([(batch_id, at)], schema) if batch_id != 10 else None, batch_id)
+    assert [p.rsplit("/", 2)[1:] for p in store._parts()] == [["snapshot", "batch_id=10"], ["delta", "batch_id=11"]]
+    seed.append((99, at))
+    assert {r.player_id for r in store.read().collect()} == {*range(1, 12), 99} - {10}
+
+
 def test_stored_tables_stream_directly(spark):
     from playerlens.streaming.sources import event_table_stream, raw_table_stream
     from tests.conftest import sf_dir
