@@ -28,7 +28,6 @@ with the same id are one document. Extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -38,45 +37,26 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from playerlens.llm.common import stored
 from playerlens.llm.components import connected_components
+from playerlens.llm.ngrams import ngram_hashes
 from playerlens.operators.joins import sized_broadcast
 
 WORDS = 5
 PERCENT = 80
 
 ROWS_AT_ONCE = 1000
-# Hashes in a column block of step 1, and rows and n-grams in a row block of step 3.
+# Hashes in a column block of step 1, of which there are enough to keep a cluster
+# busy, and rows and n-grams in a row block of step 3.
 BLOCK_HASHES = 1_000_000
+LEAST_BLOCKS = 64
 BLOCK_ROWS = 512
 BLOCK_NGRAMS = 4_000_000
 # Slots of the frequency table that orders n-grams from rare to common.
 FREQUENCY_SLOTS = 1 << 20
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def ngram_sets(texts: list[bytes | None], size: int = WORDS) -> list[np.ndarray]:
     """Sorted distinct n-gram hashes of each text."""
-    words = [(t or b"").lower().split() for t in texts]
-    ends = np.cumsum([0, *map(len, words)])
-    hashes = np.zeros(ends[-1] + size, dtype=np.uint64)
-    hashes[: ends[-1]] = np.fromiter(map(xxhash.xxh3_64_intdigest, chain(*words)), np.uint64, ends[-1])
-    factors = _mixed(np.arange(1, size + 1, dtype=np.uint64))
-    grams = np.zeros(ends[-1], dtype=np.uint64)
-    for i, factor in enumerate(factors):
-        grams += hashes[i : i + ends[-1]] * factor
-    grams = _mixed(grams)
-    sets = []
-    for a, b in zip(ends, ends[1:]):
-        if b - a >= size:
-            sets.append(np.unique(grams[a : b - size + 1]))
-        else:
-            short = np.sum(hashes[a:b] * factors[: b - a], keepdims=True) + np.uint64(b - a)
-            sets.append(_mixed(short)[: int(b > a)])
-    return sets
+    return [np.unique(hashes) for hashes in ngram_hashes([(t or b"").lower().split() for t in texts], size)]
 
 
 def _spare(n: Column | np.ndarray, percent: int):
@@ -108,7 +88,7 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _with_partners(sketches: DataFrame, percent: int) -> DataFrame:
     """Ids of documents that share enough of their smallest hashes with others."""
     total = sketches.agg(F.sum(F.octet_length("smallest"))).first()[0] or 0
-    blocks = 1 + total // 8 // BLOCK_HASHES
+    blocks = max(LEAST_BLOCKS, total // 8 // BLOCK_HASHES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Hashes repeated within a batch are settled here: one copy, owned by
@@ -249,8 +229,11 @@ def near_duplicates(
     partnered = stored(_with_partners(distinct, percent), "partnered")
 
     @F.arrow_udf("array<long>")
-    def grams(texts: pa.Array) -> pa.Array:
-        return pa.array([s.view(np.int64) for s in ngram_sets(texts.cast(pa.binary()).to_pylist(), words)], pa.list_(pa.int64()))
+    def grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                sets = ngram_sets(batch.slice(at, ROWS_AT_ONCE).cast(pa.binary()).to_pylist(), words)
+                yield pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
 
     chosen = docs.join(sized_broadcast(partnered), "id", "left_semi")
     sets = stored(chosen.select("id", grams("text").alias("grams")).dropDuplicates(["id"]), "sets")

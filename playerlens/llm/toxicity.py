@@ -30,6 +30,7 @@ from playerlens.llm.common import stored
 
 START_LETTERS = 4
 MAX_TERMS = 4096
+ROWS_AT_ONCE = 500
 _WORD = re.compile(r"[^\W\d_]+")
 
 # A toxic text is graded by how many different telling terms it holds.
@@ -43,8 +44,10 @@ def terms(text: str | None) -> set[str]:
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def _terms(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: list(terms(t)))
+def _terms(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in batches:
+        for at in range(0, len(texts), ROWS_AT_ONCE):
+            yield texts.iloc[at : at + ROWS_AT_ONCE].map(lambda t: list(terms(t)))
 
 
 @dataclass(frozen=True)
