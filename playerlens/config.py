@@ -24,9 +24,7 @@ class Settings:
     broadcast_row_limit: int = 2_000_000
     # Time-bucket width used to split hot keys before ordered (lag/lead)
     # work; see playerlens.operators.sequence.
-    order_bucket_ms: int = 3_600_000
-    # A (key, bucket) cell with more rows than this is cut into 1 s buckets.
-    hot_cell_rows: int = 2_000_000
+    order_bucket_ms: int = 300_000
     alert_subject: str = "Idle warning"
     alert_template: str = "Player {player_id}: at {time} in game {game_id} your role {role_id} was idle."
 

@@ -43,18 +43,14 @@ def session_length_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataF
                     F.col("_q")[2].alias("p99_ms")))
 
 
-def approx_top_talkers(events: DataFrame, share: float = 0.01) -> DataFrame:
+def approx_top_talkers(events: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Players producing at least ``share`` of a day's events.
 
-    Counting per (day, player) is combined map-side, so each task's memory
-    holds only its own partial counts; the day totals are a tiny aggregate
-    joined back by day. The counts reported are exact, which is within any
-    error bound."""
-    day = day_of_ms(F.col("ts_ms")).alias("day")
-    per_player = events.groupBy(day, "player_id").agg(F.count(F.lit(1)).alias("est_events"))
-    per_day = events.groupBy(day_of_ms(F.col("ts_ms")).alias("day")).agg(F.count(F.lit(1)).alias("_day_total"))
-    # per_day has one row per UTC day in the data: its size is bounded by the
-    # time span, not by the number of events.
-    return (per_player.join(F.broadcast(per_day), "day")
-            .where(F.col("est_events") >= F.lit(share) * F.col("_day_total"))
-            .select("day", "player_id", "est_events"))
+    One frequent-items sketch per day tracks ``tracked`` players, however many
+    there are. A count is never too low, and too high by at most a few
+    ``tracked``-ths of the day's events, so no such player is missed."""
+    top = F.expr(f"approx_top_k(player_id, {int(2 / share)}, {tracked})")
+    days = events.groupBy(day_of_ms(F.col("ts_ms")).alias("day")).agg(F.count(F.lit(1)).alias("_total"), top.alias("_top"))
+    return (days.select("day", "_total", F.inline("_top"))
+            .where(F.col("count") >= F.lit(share) * F.col("_total"))
+            .select("day", F.col("item").alias("player_id"), F.col("count").alias("est_events")))

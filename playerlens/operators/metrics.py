@@ -149,23 +149,17 @@ def sliding_window_counts(events: DataFrame, length: str = "60 seconds", slide:
             .select(*window_columns(), "game_id", "action_type", "n_events"))
 
 
-def window_tuples(events: DataFrame, length: str = DEFAULTS.window) -> DataFrame:
-    """Distinct (window, game, session, player, role) tuples: everything both
-    metric counts need, far fewer rows than the events."""
+def metric_rows(events: DataFrame, length: str = DEFAULTS.window, params: str = "") -> DataFrame:
+    """Online players per game and sessions per role as rows of the metric
+    table, from one pass: each event counts towards its game and its role,
+    and both distinct counts are one."""
     ev = with_event_time(events)
-    return ev.select(window_of(F.col("event_time"), length).alias("window"), "game_id", "session_id",
-                     "player_id", "role_id").distinct()
-
-
-def metric_rows(tuples: DataFrame) -> DataFrame:
-    """Game and role metric rows from ``window_tuples``. Persist the tuples
-    first to compute both counts from one pass over the events (Catalyst
-    would otherwise drop the shared distinct under each duplicate-insensitive
-    count and scan twice)."""
-    players = (tuples.groupBy("window", "game_id")
-               .agg(F.count_distinct("session_id", "player_id").alias("online_number"))
-               .select(*window_columns(), "game_id", "online_number"))
-    roles = (tuples.groupBy("window", "role_id")
-             .agg(F.count_distinct("game_id", "session_id").alias("online_number"))
-             .select(*window_columns(), "role_id", "online_number"))
-    return to_metric_rows(players, roles)
+    counted = F.array(
+        F.struct(F.lit(TARGET_GAME).alias("target_type"), F.col("game_id").cast("bigint").alias("entry_id"),
+                 F.col("session_id").alias("a"), F.col("player_id").alias("b")),
+        F.struct(F.lit(TARGET_ROLE).alias("target_type"), F.col("role_id").cast("bigint").alias("entry_id"),
+                 F.col("game_id").cast("bigint").alias("a"), F.col("session_id").alias("b")))
+    distinct = ev.select(window_of(F.col("event_time"), length).alias("window"), F.inline(counted)).distinct()
+    return (distinct.groupBy("window", "target_type", "entry_id").agg(F.count(F.lit(1)).alias("online_number"))
+            .select("entry_id", "target_type", "online_number", F.unix_millis("window.end").alias("now_time"),
+                    F.lit(params).alias("params")))

@@ -100,8 +100,13 @@ def detect_idle(events: DataFrame, threshold: int = DEFAULTS.idle_threshold,
                 length: str = DEFAULTS.window, time_col: str = "event_time") -> DataFrame:
     """(window, game, session, player) with at least ``threshold`` idle
     events, with the role and time of the latest of them."""
-    idle = with_event_time(filter_action(events, IDLE))
-    return (idle.groupBy(F.window(time_col, length).alias("window"), "game_id", "session_id", "player_id")
+    idle = with_event_time(filter_action(events, IDLE)).withColumn("window", F.window(time_col, length))
+    keys = ["window", "game_id", "session_id", "player_id"]
+    if not events.isStreaming:
+        # Finding the last role sorts; counting first leaves only few rows to sort.
+        busy = idle.groupBy(*keys).count().where(F.col("count") >= threshold).select(*keys)
+        idle = idle.join(busy, keys, "left_semi")
+    return (idle.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n_idle"),
                  _latest(F.col("ts_ms"), F.col("msg_index"), F.col("role_id")).alias("_last"))
             .where(F.col("n_idle") >= threshold)

@@ -8,10 +8,8 @@ a single task, and a bot or load tester can own a third of all rows. Here the
 time axis is cut into buckets: ``lag`` runs inside (key, bucket) partitions,
 and the first row of each bucket takes the last row of the key's previous
 non-empty bucket, found with a second ``lag`` over one summary row per
-(key, bucket). Cells still too large (more than ``hot_rows`` rows in one
-key and bucket) are cut again into ``fine_ms`` buckets; they are found by a
-pre-count whose result is bounded by rows / hot_rows and broadcast only
-after a size check. The result is exact for any bucket widths.
+(key, bucket). The result is exact for any bucket width; windows spill to
+disk, so an unusually busy bucket is slower but safe.
 """
 
 from __future__ import annotations
@@ -21,29 +19,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from playerlens.config import DEFAULTS
-from playerlens.operators.joins import sized_broadcast
 
 
-def _buckets(df: DataFrame, keys: Sequence[str], time_col: str, bucket_ms: int, fine_ms: int,
-             hot_rows: int | None) -> DataFrame:
-    t = F.col(time_col)
-    coarse = t - F.pmod(t, F.lit(bucket_ms))
-    staged = df.withColumn("_bucket", coarse)
-    if not hot_rows or fine_ms >= bucket_ms:
-        return staged
-    hot = (staged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_rows).select(*keys, "_bucket", F.lit(True).alias("_hot"))
-           .persist())
-    fine = t - F.pmod(t, F.lit(fine_ms))
-    return (staged.join(sized_broadcast(hot), [*keys, "_bucket"], "left")
-            .withColumn("_bucket", F.when(F.col("_hot"), fine).otherwise(F.col("_bucket")))
-            .drop("_hot"))
+def _with_bucket(df: DataFrame, time_col: str, bucket_ms: int) -> DataFrame:
+    return df.withColumn("_bucket", F.col(time_col) - F.pmod(F.col(time_col), F.lit(bucket_ms)))
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
                   bucket_ms: int = DEFAULTS.order_bucket_ms, time_col: str = "ts_ms",
-                  prev: str = "prev", fine_ms: int = 1_000,
-                  hot_rows: int | None = DEFAULTS.hot_cell_rows) -> DataFrame:
+                  prev: str = "prev") -> DataFrame:
     """Add struct column ``prev`` holding ``carry`` of the preceding row by
     ``order`` within ``keys`` (null for a key's first row). ``order`` must
     start with ``time_col`` so that buckets follow the order."""
@@ -51,7 +35,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carr
         raise ValueError("order must start with the time column")
     ordered = list(order)
     fields = list(dict.fromkeys(list(carry)))
-    staged = _buckets(df, keys, time_col, bucket_ms, fine_ms, hot_rows)
+    staged = _with_bucket(df, time_col, bucket_ms)
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*ordered)
     # One sort per (key, bucket) gives each row's predecessor and marks the
     # bucket's last row (no successor); the shuffle is shared by both uses.
@@ -66,15 +50,14 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], carr
 
 
 def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
-                     bucket_ms: int = DEFAULTS.order_bucket_ms, time_col: str = "ts_ms",
-                     fine_ms: int = 1_000, hot_rows: int | None = DEFAULTS.hot_cell_rows) -> DataFrame:
+                     bucket_ms: int = DEFAULTS.order_bucket_ms, time_col: str = "ts_ms") -> DataFrame:
     """Add ``out``: the running maximum of ``value`` (nulls ignored) over the
     rows up to and including each row, by ``order`` within ``keys``. Computed
     inside (key, bucket) partitions and carried across buckets through one
     summary row per (key, bucket), like ``with_previous``."""
     if not order or order[0] != time_col:
         raise ValueError("order must start with the time column")
-    staged = _buckets(df, keys, time_col, bucket_ms, fine_ms, hot_rows)
+    staged = _with_bucket(df, time_col, bucket_ms)
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding,
                                                                              Window.currentRow)
     staged = staged.withColumn("_local", F.max(value).over(inner))

@@ -15,6 +15,7 @@ Stage order (the same as in the streaming pipeline):
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -27,6 +28,7 @@ from playerlens.schema import WIRE_FIELDS
 from playerlens.session import prepare, shared_root
 from playerlens.sources import sinks, tables
 from playerlens.sources.lists import load_allowlist, load_blocklist, vocabulary_pattern
+from playerlens.sources.versions import VersionedTable
 from playerlens.sources.raw import accepted_events, distinct_records, parse_values, rejected_records
 
 
@@ -35,15 +37,31 @@ class Run:
     results are written once and reused by the later stages."""
 
     def __init__(self, spark: SparkSession, base: str, job: str, settings: Settings = DEFAULTS,
-                 events: DataFrame | None = None, counters_from_clean: bool = False):
+                 events: DataFrame | None = None, counters_from_clean: bool = False,
+                 state: str | None = None, run_id: str | None = None):
         self.spark, self.base, self.s = spark, base, settings
         self.dir = prepare(spark, job)
         self._events = events
         self.counters_from_clean = counters_from_clean
+        self.state, self.run_id = state, run_id
 
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         return sinks.save(df, f"{self.dir}/{name}", partition_by)
 
+    def update(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write ``change`` of a table. With a ``state`` folder the next run continues
+        from it, and a repeated ``run_id`` changes nothing; else the given table stays."""
+        first = lambda: getattr(tables, name)(self.spark, self.base)
+        if self.state is None:
+            return self.save(change(first()), name)
+        return VersionedTable(self.spark, f"{self.state}/{name}", first).replace(change, self.run_id)
+
+    @property
+    def lifts(self) -> VersionedTable:
+        """Lifted blocks with their former start and the arrival time up to which they were lifted."""
+        schema = "player_id bigint, blocked_at timestamp, lifted_at timestamp"
+        return VersionedTable(self.spark, f"{self.state or self.dir}/lifts", lambda: self.spark.createDataFrame([], schema))
+
     @property
     def events(self) -> DataFrame:
         return self._events if self._events is not None else tables.game_events(self.spark, self.base)
@@ -56,10 +74,14 @@ class Run:
     def blocklist(self) -> DataFrame:
         """Stored blocks merged with the new, non-exempt offenders."""
         allowed = load_allowlist(tables.allowlist(self.spark, self.base))
-        blocks = moderation.new_blocks(moderation.exempt_allowlisted(self.offenders, allowed,
+        offenders = self.offenders
+        if self.state is not None:  # windows from before a block was lifted don't count again
+            lifts = self.lifts.read().groupBy("player_id").agg(F.max("lifted_at").alias("lifted_at"))
+            offenders = (offenders.join(sized_broadcast(lifts), "player_id", "left")
+                         .where("lifted_at IS NULL OR window_end > lifted_at").select(*offenders.columns))
+        blocks = moderation.new_blocks(moderation.exempt_allowlisted(offenders, allowed,
                                                                      self.s.broadcast_row_limit))
-        stored = load_blocklist(tables.blocklist(self.spark, self.base))
-        return self.save(moderation.merge_blocklist(stored, blocks), "blocklist")
+        return self.update("blocklist", lambda stored: moderation.merge_blocklist(load_blocklist(stored), blocks))
 
     @cached_property
     def clean_events(self) -> DataFrame:
@@ -72,11 +94,14 @@ class Run:
     def stored_clean_events(self) -> DataFrame:
         return self.save(self.clean_events, "clean_events")
 
+    @property
+    def masked_chat(self) -> DataFrame:
+        pattern = vocabulary_pattern(tables.vocabulary(self.spark, self.base))
+        return moderation.mask_chat(moderation.chat_events(self.clean_events), pattern, self.s.mask)
+
     @cached_property
     def chat(self) -> DataFrame:
-        pattern = vocabulary_pattern(tables.vocabulary(self.spark, self.base))
-        masked = moderation.mask_chat(moderation.chat_events(self.clean_events), pattern, self.s.mask)
-        return self.save(masked, "gateway")
+        return self.save(self.masked_chat, "gateway")
 
     @cached_property
     def alerts(self) -> DataFrame:
@@ -89,24 +114,44 @@ class Run:
 
     @cached_property
     def game_target(self) -> DataFrame:
-        tuples = metrics.window_tuples(self.clean_events, self.s.window).persist()
-        try:
-            stored = tables.game_target(self.spark, self.base)
-            return self.save(metrics.add_metrics(stored, metrics.metric_rows(tuples)), "game_target")
-        finally:
-            tuples.unpersist()
+        counted = metrics.metric_rows(self.clean_events, self.s.window)
+        return self.update("game_target", lambda stored: metrics.add_metrics(stored, counted))
 
     @cached_property
     def activity_counters(self) -> DataFrame:
         new = counters.running_activity(self.clean_events if self.counters_from_clean else self.events)
-        stored = tables.activity_counters(self.spark, self.base)
-        return self.save(counters.merge_counters(stored, new, "overwrite"), "activity_counters")
+        return self.update("activity_counters", lambda stored: counters.merge_counters(stored, new, "overwrite"))
 
 
-def flood_block_job(spark: SparkSession, base: str) -> DataFrame:
+def flood_block_job(spark: SparkSession, base: str, **kept: str) -> DataFrame:
     """Find flooders in 3-second windows, exempt allowlisted players, and
-    merge the rest into the persistent blocklist (idempotent, never removes)."""
-    return Run(spark, base, "flood_block").blocklist
+    merge the rest into the persistent blocklist (idempotent, never removes).
+
+    ``kept`` is, here and below, the ``state`` folder and ``run_id`` of ``Run``."""
+    return Run(spark, base, "flood_block", **kept).blocklist
+
+
+def lift_blocks_job(spark: SparkSession, base: str, players: DataFrame | None = None, **kept: str) -> DataFrame:
+    """Lift the blocks of ``players`` (default: the allowlisted) and give back
+    the events that the blocks had removed. Windows of the past don't block the
+    players again."""
+    run = Run(spark, base, "lift_blocks", **kept)
+    players = load_allowlist(tables.allowlist(spark, base)) if players is None else players.select("player_id").distinct()
+    players = run.save(players, "players")
+    lifted = []
+
+    def lift(stored: DataFrame) -> DataFrame:
+        lifted.append(run.save(stored.join(sized_broadcast(players), "player_id", "left_semi"), "lifted"))
+        now = run.events.agg(F.max("ingest_ts")).first()[0]
+        run.lifts.replace(lambda before: before.unionByName(lifted[0].withColumn("lifted_at", F.lit(now).cast("timestamp"))), run.run_id)
+        return stored.join(sized_broadcast(players), "player_id", "left_anti")
+
+    run.update("blocklist", lift)
+    if not lifted:  # this run was applied before
+        return run.events.limit(0)
+    starts = load_blocklist(lifted[0])
+    removed = run.events.join(sized_broadcast(starts), "player_id").where(timestamp_of_ms("ts_ms") >= F.col("blocked_at"))
+    return run.save(removed.select(*run.events.columns), "returned_events")
 
 
 def clean_events_job(spark: SparkSession, base: str) -> DataFrame:
@@ -136,40 +181,38 @@ def idle_alert_job(spark: SparkSession, base: str, outbox: str | None = None) ->
     return run.alerts
 
 
-def game_metrics_job(spark: SparkSession, base: str) -> DataFrame:
+def game_metrics_job(spark: SparkSession, base: str, **kept: str) -> DataFrame:
     """Online players per game and sessions per role, added into the metric table."""
-    return Run(spark, base, "game_metrics").game_target
+    return Run(spark, base, "game_metrics", **kept).game_target
 
 
-def activity_counter_job(spark: SparkSession, base: str) -> DataFrame:
+def activity_counter_job(spark: SparkSession, base: str, **kept: str) -> DataFrame:
     """Running totals per game, session and player, overwriting stored counters."""
-    return Run(spark, base, "activity_counters").activity_counters
+    return Run(spark, base, "activity_counters", **kept).activity_counters
 
 
-def _merge_counters(spark: SparkSession, base: str, mode: str) -> DataFrame:
-    run = Run(spark, base, f"counters_{mode}")
-    merged = counters.merge_counters(tables.activity_counters(spark, base),
-                                     counters.running_activity(run.events), mode)
-    return run.save(merged, "activity_counters")
+def _merge_counters(spark: SparkSession, base: str, mode: str, **kept: str) -> DataFrame:
+    run = Run(spark, base, f"counters_{mode}", **kept)
+    new = counters.running_activity(run.events)
+    return run.update("activity_counters", lambda stored: counters.merge_counters(stored, new, mode))
 
 
-def merge_counters_add(spark: SparkSession, base: str) -> DataFrame:
+def merge_counters_add(spark: SparkSession, base: str, **kept: str) -> DataFrame:
     """Add this run's totals onto the stored counters."""
-    return _merge_counters(spark, base, "add")
+    return _merge_counters(spark, base, "add", **kept)
 
 
-def merge_counters_if_absent(spark: SparkSession, base: str) -> DataFrame:
+def merge_counters_if_absent(spark: SparkSession, base: str, **kept: str) -> DataFrame:
     """Insert totals only for keys not stored yet."""
-    return _merge_counters(spark, base, "if_absent")
+    return _merge_counters(spark, base, "if_absent", **kept)
 
 
 def prune_state(spark: SparkSession, base: str, as_of: str = "2024-05-13 00:00:00",
-                removals: list[tuple] | None = None) -> DataFrame:
+                removals: list[tuple] | None = None, **kept: str) -> DataFrame:
     """Retention: drop expired counters and those under removed key prefixes;
-    the kept rows replace the table (written as a new version)."""
-    run = Run(spark, base, "prune_state")
-    return run.save(counters.prune_state(tables.activity_counters(spark, base), as_of, removals),
-                    "activity_counters")
+    the kept rows replace the table."""
+    run = Run(spark, base, "prune_state", **kept)
+    return run.update("activity_counters", lambda stored: counters.prune_state(stored, as_of, removals))
 
 
 def metrics_compaction(spark: SparkSession, base: str) -> DataFrame:
@@ -186,14 +229,11 @@ def dedup_events(spark: SparkSession, base: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     run = Run(spark, base, "ingest")
-    # Parsed once, kept for the two writes; arrival time becomes ingest time.
+    # Parsed and written once, in two parts; arrival time becomes ingest time.
     parsed = parse_values(distinct_records(tables.raw_messages(spark, base))) \
-        .withColumn("ingest_ts", F.col("arrival_ts")).persist()
-    try:
-        return (run.save(accepted_events(parsed, extra=["ingest_ts"]), "events"),
-                run.save(rejected_records(parsed), "rejects"))
-    finally:
-        parsed.unpersist()
+        .withColumn("ingest_ts", F.col("arrival_ts")).withColumn("usable", F.col("reason").isNull().cast("int"))
+    stored = run.save(parsed, "records", ["usable"])
+    return accepted_events(stored.where("usable = 1"), extra=["ingest_ts"]), rejected_records(stored.where("usable = 0"))
 
 
 def ingest_raw_messages_batch(spark: SparkSession, base: str) -> DataFrame:
@@ -234,8 +274,7 @@ def moderation_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     parts = [
         per_day(run.offenders, F.to_date("window_start"), "n_flood_windows"),
         per_day(run.blocklist, F.to_date("blocked_at"), "n_new_blocks"),
-        per_day(run.chat, ev_day, "n_chat"),
-        per_day(run.chat, ev_day, "n_masked", F.col("was_masked")),
+        run.masked_chat.groupBy(ev_day.alias("day")).agg(F.count(F.lit(1)).alias("n_chat"), F.count_if("was_masked").alias("n_masked")),
         per_day(run.alerts, F.to_date("window_start"), "n_idle_alerts"),
     ]
     out = days
@@ -251,13 +290,17 @@ def moderation_daily_summary(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("n_idle_alerts", zero).alias("n_idle_alerts"))
 
 
+ARCHIVE_PARTS = 4
+
+
 def log_archive_job(spark: SparkSession, base: str) -> DataFrame:
     """Archive service log lines as text filed by day and category; framework
     categories are dropped, rows lacking catalog or time set aside."""
     run = Run(spark, base, "log_archive")
     archived, set_aside = logs.archive_lines(tables.service_logs(spark, base))
-    archived = run.save(archived, "archive_rows")
-    sinks.write_text(archived, f"{run.dir}/archive", ["day", "catalog"])
+    # A day and category is written by a few tasks, so the archive has few files.
+    spread = archived.repartition("day", "catalog", F.pmod(F.xxhash64("line"), F.lit(ARCHIVE_PARTS)))
+    sinks.write_text(spread, f"{run.dir}/archive", ["day", "catalog"])
     run.save(set_aside, "set_aside")
     return archived
 
@@ -272,9 +315,9 @@ def encode_events(events: DataFrame) -> DataFrame:
 def event_publish_job(spark: SparkSession, base: str) -> DataFrame:
     """Publish game events as keyed JSON messages to a text folder."""
     run = Run(spark, base, "event_publish")
-    messages = run.save(encode_events(run.events), "messages")
+    messages = encode_events(run.events)
     messages.write.json(f"{run.dir}/topic")
-    return messages
+    return spark.read.schema(messages.schema).json(f"{run.dir}/topic")
 
 
 def game_stats_job(spark: SparkSession, base: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -46,16 +46,6 @@ def test_bucket_width_does_not_change_gaps(events):
         sorted(behavior.role_switches(events, bucket_ms=10 ** 12).collect())
 
 
-def test_hot_cells_split_finer_give_the_same_gaps(events):
-    # Every (key, hour) cell with more than 2 rows is cut into 1 s buckets.
-    assert sorted(behavior.role_playtime(events, hot_rows=2).collect()) == \
-        sorted(behavior.role_playtime(events, hot_rows=None).collect())
-    assert sorted(behavior.role_switches(events, hot_rows=2).collect()) == \
-        sorted(behavior.role_switches(events, hot_rows=None).collect())
-    assert sorted(behavior.sitting_summary(events, hot_rows=2).collect()) == \
-        sorted(behavior.sitting_summary(events, hot_rows=None).collect())
-
-
 def test_top_k_slices_match_single_ranking(events):
     assert sorted(behavior.top_active_players(events, spread=1).collect()) == \
         sorted(behavior.top_active_players(events, spread=64).collect())
