@@ -1,4 +1,4 @@
-"""Connected components of a graph given as a table of edges."""
+"""Connected components of graphs and roots of trees, given as tables of edges."""
 
 from __future__ import annotations
 
@@ -29,3 +29,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(smallest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stored(small.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct(), "edges")
+
+
+def tree_roots(parents: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of every node that has a parent (node, parent).
+
+    Each node has one parent and no node is its own ancestor. Every round
+    doubles the distance that nodes look up, and nodes that have found their
+    root take no further part, so a long chain costs rounds for itself alone."""
+    waiting, found = stored(parents.select("node", "parent"), "parents"), None
+    while not waiting.isEmpty():
+        known = waiting if found is None else waiting.unionByName(found)
+        above = known.select(F.col("node").alias("parent"), F.col("parent").alias("further"))
+        looked = stored(waiting.join(above, "parent", "left").select("node", "parent", "further"), "looked")
+        arrived = looked.where("further IS NULL").select("node", "parent")
+        found = arrived if found is None else found.unionByName(arrived)
+        waiting = looked.where("further IS NOT NULL").select("node", F.col("further").alias("parent"))
+    found = waiting if found is None else found
+    return found.select("node", F.col("parent").alias("root"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from playerlens.llm.common import stored
-from playerlens.llm.components import connected_components
+from playerlens.llm.components import tree_roots
 
 _MARKS = r"^(\s*>)+\s?"
 
@@ -70,13 +70,13 @@ def linked_conversations(
     best = F.max_by("writer", F.struct(-F.col("level"), F.col("count"), F.col("writer")))
     replies = stored(votes.groupBy("id").agg(best.alias("reply_to")), "replies")
 
-    conversations = connected_components(replies.select(F.col("id").alias("a"), F.col("reply_to").alias("b")))
+    conversations = tree_roots(replies.select(F.col("id").alias("node"), F.col("reply_to").alias("parent")))
     own = F.filter("lines", lambda line: line["level"] == 0)
     text = F.trim(F.array_join(F.transform(own, lambda line: line["content"]), "\n"), F.lit(" \n\t"))
     return (
         parsed.join(replies, "id", "left")
         .join(conversations, F.col("id") == F.col("node"), "left")
-        .select(F.coalesce("component", "id").alias("conversation"), "id", "reply_to", "role", text.alias("text"))
+        .select(F.coalesce("root", "id").alias("conversation"), "id", "reply_to", "role", text.alias("text"))
         .select("*", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n")).alias("chat"))
         .withColumnRenamed("id", id_col)
     )

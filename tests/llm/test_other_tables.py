@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from playerlens.llm.components import connected_components
+from playerlens.llm.components import connected_components, tree_roots
 from playerlens.llm.fixity import damaged_records
 from playerlens.llm.quotations import linked_conversations
 from playerlens.llm.vector_search import nearest
@@ -26,6 +26,14 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_tree_roots(spark):
+    rng = random.Random(9)
+    parents = {i: rng.randrange(i) for i in range(1, 200)} | {i: i - 1 for i in range(1001, 1100)}
+    found = tree_roots(spark.createDataFrame(list(parents.items()), "node long, parent long")).collect()
+    assert sorted(map(tuple, found)) == [(i, 0 if i < 1000 else 1000) for i in sorted(parents)]
+    assert tree_roots(spark.createDataFrame([], "node long, parent long")).count() == 0
+
+
 def brute_force(vectors, query, k):
     held = {i: np.array(v, dtype=float) for i, v in vectors if i is not None and v and None not in v}
     held = {i: v for i, v in held.items() if np.isfinite(v).all() and v.any()}
