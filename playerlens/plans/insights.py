@@ -144,3 +144,42 @@ def player_profile_job(spark: SparkSession, base: str) -> DataFrame:
         "player_id", "account.nickname", "account.level", "account.balance", "account.vip",
         F.coalesce("n_events", zero).alias("n_events"), "first_ts_ms", "last_ts_ms", F.coalesce("playtime_ms", zero).alias("playtime_ms"),
         (-F.col("top.role")).alias("top_role_id"), "blocked_at", F.coalesce("is_exempt", F.lit(False)).alias("is_exempt")), "profiles")
+
+
+def blocklist_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every block that detection added, second by second of arrival, with the window that caused it."""
+    run = Run(spark, base, "blocklist_history")
+    window = F.window(timestamp_of_ms("ts_ms"), run.s.window)
+    arrived = run.events.select("player_id", window.alias("window"), F.date_trunc("second", "ingest_ts").alias("batch_start"))
+    # A window offends in the second that brings the event which reaches the threshold.
+    by_arrival = Window.partitionBy("player_id", "window").orderBy("batch_start")
+    offending = arrived.withColumn("n", F.row_number().over(by_arrival)).where(F.col("n") == run.s.flood_threshold)
+    offending = moderation.exempt_allowlisted(offending, load_allowlist(tables.allowlist(spark, base)))
+    found = offending.groupBy("batch_start", "player_id").agg(F.min("window").alias("window"))
+    stored = load_blocklist(tables.blocklist(spark, base)).withColumnRenamed("blocked_at", "stored")
+    before = Window.partitionBy("player_id").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
+    found = found.join(stored, "player_id", "left").withColumn("replaced_at", F.least("stored", F.min("window.end").over(before)))
+    added = found.where("replaced_at IS NULL OR window.end < replaced_at")
+    return run.save(added.select("batch_start", "player_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("blocked_at"),
+                                 "replaced_at", (F.col("batch_start") + F.expr("INTERVAL 1 SECOND")).alias("effective_at")), "history")
+
+
+def live_block_latency(spark: SparkSession, base: str, wait: str = "0 seconds") -> DataFrame:
+    """Per blocked player, how many events passed before live cleaning first dropped one."""
+    run = Run(spark, base, "live_block_latency")
+    stored = load_blocklist(tables.blocklist(spark, base)).withColumnRenamed("blocked_at", "stored")
+    # Each block of a player starts earlier than the one before it, so a player has few.
+    added = blocklist_history(spark, base).groupBy("player_id").agg(F.collect_list(F.struct("effective_at", "blocked_at")).alias("added"))
+    blocks = run.save(run.blocklist.join(stored, "player_id", "left").join(added, "player_id", "left"), "blocks")
+    batch, at = F.date_trunc("second", "ingest_ts"), timestamp_of_ms("ts_ms")
+    acting = F.filter("added", lambda b: b["effective_at"] + F.expr(f"INTERVAL {wait}") <= batch)
+    start = F.least("stored", F.array_min(F.transform(acting, lambda b: b["blocked_at"])))
+    batches = (run.events.select("player_id", "ts_ms", "ingest_ts").join(sized_broadcast(blocks), "player_id")
+               .groupBy("player_id", batch.alias("batch"))
+               .agg(F.count_if(at >= F.col("blocked_at")).alias("n"), F.coalesce(F.max(at >= start), F.lit(False)).alias("drops")))
+    batches = run.save(batches, "batches")
+    first = batches.where("drops").groupBy("player_id").agg(F.min("batch").alias("first_drop_at"))
+    passed = batches.join(first, "player_id", "left").where("first_drop_at IS NULL OR batch < first_drop_at")
+    passed = passed.groupBy("player_id").agg(F.sum("n").alias("n"))
+    return (run.blocklist.join(first, "player_id", "left").join(passed, "player_id", "left")
+            .select("player_id", "blocked_at", "first_drop_at", F.coalesce("n", F.lit(0)).alias("n_passed")))

@@ -247,6 +247,14 @@ def split_rejects(spark: SparkSession, base: str) -> DataFrame:
     return _ingest(spark, base)[1]
 
 
+def replay_rejects_job(spark: SparkSession, base: str) -> DataFrame:
+    """Repair quarantined records whose producer fault is known and ingest them
+    after all; the others stay in quarantine, unchanged."""
+    run = Run(spark, base, "replay_rejects")
+    parsed = parse_values(_ingest(spark, base)[1].withColumnRenamed("reason", "first_reason"), repair=True).withColumn("usable", F.col("reason").isNull().cast("int"))
+    return accepted_events(run.save(parsed, "replayed", ["usable"]).where("usable = 1"))
+
+
 def blocking_impact(spark: SparkSession, base: str) -> DataFrame:
     """Per blocked player: events removed from the block's start vs all."""
     run = Run(spark, base, "blocking_impact")

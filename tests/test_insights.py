@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from playerlens.operators import behavior, records
 from playerlens.plans import insights, jobs
 from playerlens.sources import tables
-from playerlens.sources.lists import load_allowlist
+from playerlens.sources.lists import load_allowlist, load_blocklist
+from playerlens.sources.raw import parse_values
 from tests.conftest import sf_dir
 from tests.helpers import diff, duck_rows, rows_of
 
@@ -92,3 +94,55 @@ def test_player_profiles(spark):
         assert r.is_exempt == (player in exempt)
         if player in newest:
             assert (r.nickname, r.level, r.balance, r.vip) == tuple(newest[player][c] for c in ("nickname", "level", "balance", "vip"))
+
+
+def replayed_in_seconds(spark, base):
+    """The history and the latencies of a plain second-by-second replay."""
+    events = sorted(tables.game_events(spark, base).select("player_id", "ts_ms", F.unix_micros("ingest_ts").alias("at")).collect(), key=lambda r: r.at)
+    exempt = {r.player_id for r in load_allowlist(tables.allowlist(spark, base)).collect()}
+    start = {r.player_id: r.blocked_at.timestamp() * 1000 for r in load_blocklist(tables.blocklist(spark, base)).collect()}
+    final = {r.player_id: r.blocked_at.timestamp() * 1000 for r in jobs.flood_block_job(spark, base).collect()}
+    counts, history, first, passed = defaultdict(int), [], {}, defaultdict(int)
+    for second, batch in groupby(events, key=lambda r: r.at // 1_000_000):
+        batch, found = list(batch), {}
+        for r in batch:
+            if start.get(r.player_id, float("inf")) <= r.ts_ms:
+                first.setdefault(r.player_id, second)
+        for r in batch:
+            end = r.ts_ms - r.ts_ms % 3000 + 3000
+            counts[r.player_id, end] += 1
+            if counts[r.player_id, end] == 9 and r.player_id not in exempt:
+                found[r.player_id] = min(end, found.get(r.player_id, end))
+            if r.player_id in final and r.player_id not in first and r.ts_ms >= final[r.player_id]:
+                passed[r.player_id] += 1
+        for player, end in found.items():
+            if end < start.get(player, float("inf")):
+                history.append((second, player, end, start.get(player)))
+                start[player] = end
+    return history, {p: (first.get(p), passed[p]) for p in final}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_blocks_second_by_second(spark, dataset):
+    base = sf_dir(dataset)
+    history, latency = replayed_in_seconds(spark, base)
+    ms = lambda t: t and t.timestamp() * 1000
+    got = insights.blocklist_history(spark, base).collect()
+    assert sorted((ms(r.batch_start) // 1000, r.player_id, ms(r.blocked_at), ms(r.replaced_at) or 0) for r in got) == \
+        sorted((s, p, e, b or 0) for s, p, e, b in history)
+    got = insights.live_block_latency(spark, base).collect()
+    assert {r.player_id: (r.first_drop_at and ms(r.first_drop_at) // 1000, r.n_passed) for r in got} == latency
+
+
+def test_repaired_records(spark):
+    base = sf_dir("sf0.01")
+    accepted = jobs.ingest_raw_messages_batch(spark, base)
+    repaired = jobs.replay_rejects_job(spark, base)
+    assert repaired.columns == accepted.columns and repaired.count() > 0
+    position = ["kafka_partition", "kafka_offset"]
+    assert repaired.join(accepted, position).count() == 0
+    values = [("{\"gameid\":1,\"playerId\":2,\"roleId\":3,\"sessionId\":4,\"timeStamp\":5,\"actionType\":\" Buy Item\"}", None),
+              ("{\"gameid\":1,\"GameId\":1,\"playerId\":2,\"roleId\":3,\"sessionId\":4,\"timeStamp\":5,\"actionType\":0}", "missing_field"),
+              ("{\"gameId\":1.5,\"playerId\":2,\"roleId\":3,\"sessionId\":4,\"timeStamp\":5,\"actionType\":\"chat\"}", "missing_field")]
+    rows = parse_values(spark.createDataFrame(values, "value string, expected string"), repair=True).collect()
+    assert [r.reason for r in rows] == [r.expected for r in rows] and rows[0].action_type == 3
