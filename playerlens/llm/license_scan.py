@@ -61,9 +61,10 @@ def align(template: list[bytes], words: list[bytes], start: int, band: int = BAN
     low = start - band
     width = 2 * band + 1
     # Each cell: score, matches, first matched word, end of the last.
-    above, best = [(0, 0, -1, -1)] * (width + 1), (0, 0, 0, 0)
+    nothing = (0, 0, -1, -1)
+    above, best = [nothing] * (width + 1), nothing
     for i, word in enumerate(template):
-        row, left = [], (0, 0, -1, -1)
+        row, left = [], nothing
         for j in range(width):
             at = low + i + j
             score, matches, first, end = above[j]
@@ -71,12 +72,12 @@ def align(template: list[bytes], words: list[bytes], start: int, band: int = BAN
                 here = (score + 2, matches + 1, at if first < 0 else first, at + 1)
             else:
                 here = (score - 1, matches, first, end)
-            up, _ = above[j + 1], None
+            up = above[j + 1]
             here = max(here, (up[0] - 1, *up[1:]), (left[0] - 1, *left[1:]), key=lambda c: c[0])
-            left = here if here[0] > 0 else (0, 0, -1, -1)
+            left = here if here[0] > 0 else nothing
             row.append(left)
             best = max(best, left, key=lambda c: c[0])
-        above = [*row, (0, 0, -1, -1)]
+        above = [*row, nothing]
     return best[1], best[2], best[3]
 
 
