@@ -1,10 +1,4 @@
-"""Byte-level BPE token ids of whole texts, through a cache of words.
-
-Such a tokenizer never merges across the start of a word, and a space belongs
-to the word after it. A text can therefore be cut before each single space,
-and each piece encoded on its own. Corpora repeat their words, so most pieces
-come from a cache that each task fills as it goes.
-"""
+"""Byte-level BPE token ids of whole texts."""
 
 from __future__ import annotations
 
@@ -12,13 +6,11 @@ import base64
 import os
 from collections.abc import Callable
 
-import numpy as np
 import tiktoken
 
 # How GPT-2 style vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
-CACHED_WORDS = 300_000
 
 
 def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> dict[bytes, int]:
@@ -32,23 +24,4 @@ def encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
 
     The text of a special token gives that token, wherever it stands."""
     encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
-    cache: dict[str, bytes] = {}
-
-    def direct(text: str) -> bytes:
-        return np.array(encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
-
-    def word(piece: str) -> bytes:
-        ids = direct(" " + piece)
-        if len(cache) < CACHED_WORDS and len(piece) < 64:
-            cache[piece] = ids
-        return ids
-
-    def encode(text: str) -> bytes:
-        # A run of spaces is one piece of its own, so such texts stay whole.
-        if "  " in text:
-            return direct(text)
-        first, *rest = text.split(" ")
-        known = map(cache.get, rest)
-        return direct(first) + b"".join([word(w) if ids is None else ids for w, ids in zip(rest, known)])
-
-    return encode
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
