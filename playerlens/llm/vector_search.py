@@ -5,8 +5,9 @@ travel to every task. Every vector of the table goes to the leaf its direction
 leads to. A query walks the tree best bin first: a priority queue holds the
 open branches and always opens the one whose centre is nearest, so leaves come
 in order of promise. How many leaves a query visits is not guessed: over
-queries from the sample, visits are widened until the neighbours found there
-reach the wanted recall.
+queries drawn at random from the sample, visits are widened until the
+neighbours found there reach the wanted recall. A query whose leaves hold too
+few vectors goes on to further ones until it has enough candidates.
 
 Leaves are cut into pieces of bounded size, so a direction that a third of all
 vectors share is still searched by many tasks. Scores are exact cosines of the
@@ -94,13 +95,16 @@ def leaf_of(root: Node, points: np.ndarray) -> np.ndarray:
     return found
 
 
-def best_bins(root: Node, point: np.ndarray, visits: int) -> list[int]:
-    """The first ``visits`` leaves, opening the nearest branch first."""
-    queue, order, found = [(0.0, 0, root)], 0, []
-    while queue and len(found) < visits:
+def best_bins(root: Node, point: np.ndarray, visits: int, rows: np.ndarray | None = None, least: int = 0) -> list[int]:
+    """The first ``visits`` leaves, opening the nearest branch first.
+
+    Given the ``rows`` of each leaf, further leaves follow until all hold ``least`` together."""
+    queue, order, found, held = [(0.0, 0, root)], 0, [], 0
+    while queue and (len(found) < visits or held < least):
         _, _, node = heapq.heappop(queue)
         if not isinstance(node, Node):
             found.append(node)
+            held += 0 if rows is None else rows[node]
             continue
         for near, child in zip(node.centres @ point, node.children):
             order += 1
@@ -110,9 +114,10 @@ def best_bins(root: Node, point: np.ndarray, visits: int) -> list[int]:
 
 def calibrated_visits(root: Node, leaves: int, sample: np.ndarray, k: int, recall: float, n_queries: int = 400) -> int:
     """The fewest leaf visits that find ``recall`` of the sample's true neighbours."""
-    queries = sample[:n_queries]
+    drawn = np.random.default_rng(len(sample)).permutation(len(sample))[:n_queries]
+    queries = sample[drawn]
     near = queries @ sample.T
-    np.fill_diagonal(near, -np.inf)
+    near[np.arange(len(drawn)), drawn] = -np.inf
     k = min(k, len(sample) - 1)
     if k < 1:
         return leaves
@@ -162,14 +167,20 @@ def nearest(
         for batch in batches:
             yield pd.Series(leaf_of(root, _unit(np.stack(batch))))
 
+    index = stored(usable.where(F.size("vector") == size).withColumn("leaf", leaf("vector")), "index")
+    pieces = index.groupBy("leaf").agg(F.count(F.lit(1)).alias("rows"))
+    pieces = stored(pieces.withColumn("pieces", F.ceil(F.col("rows") / PIECE_ROWS).cast("int")), "pieces")
+    counted = pieces.toArrow()  # a row per leaf; the sample bounds the leaves
+    rows_in = np.zeros(leaves, dtype=np.int64)
+    rows_in[counted["leaf"].to_numpy()] = counted["rows"].to_numpy()
+    pieces = F.broadcast(pieces.drop("rows"))
+
     @F.pandas_udf("array<int>")
     def bins(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([best_bins(root, p, visits) for p in _unit(np.stack(batch))])
+            # One more than asked for, as the query may be among them.
+            yield pd.Series([best_bins(root, p, visits, rows_in, k + 1) for p in _unit(np.stack(batch))])
 
-    index = stored(usable.where(F.size("vector") == size).withColumn("leaf", leaf("vector")), "index")
-    pieces = index.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / PIECE_ROWS).cast("int").alias("pieces"))
-    pieces = F.broadcast(stored(pieces, "pieces"))  # a row per leaf; the sample bounds the leaves
     held = index.join(pieces, "leaf").withColumn("piece", F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int"))
     queries = index.where("asks").select(F.col("id").alias("query"), F.col("vector").alias("towards"))
     asked = queries.withColumn("leaf", F.explode(bins("towards"))).join(pieces, "leaf")

@@ -60,6 +60,35 @@ def test_nearest_recall(spark):
     assert hits >= 0.9 * 5 * 80
 
 
+def recall_of(spark, vectors, queries):
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest(table, F.col("vec_id").isin(queries)).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for query in queries:
+        assert len(found[query]) == 5
+        near = unit @ unit[query]
+        near[query] = -np.inf
+        hits += len(found[query] & set(np.argsort(-near)[:5].tolist()))
+    return hits / (5 * len(queries))
+
+
+def test_nearest_in_a_table_that_begins_with_copies(spark):
+    rng = np.random.default_rng(3)
+    copies = np.repeat(rng.normal(size=(20, 16)), 25, axis=0) + 1e-4 * rng.normal(size=(500, 16))
+    vectors = np.concatenate([copies, rng.normal(size=(3500, 16))])
+    assert recall_of(spark, vectors, list(range(600, 4000, 50))) >= 0.9
+
+
+def test_nearest_with_small_leaves(spark, monkeypatch):
+    monkeypatch.setattr("playerlens.llm.vector_search.LEAF_SAMPLE", 1)
+    vectors = np.random.default_rng(4).normal(size=(300, 8)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    assert nearest(table, F.col("vec_id") % 50 == 0, recall=0.01).count() == 5 * 6
+
+
 def test_nearest_of_few_and_odd_vectors(spark):
     vectors = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [3.0, 0.0]), (3, [0.0, 1.0]), (4, None), (5, [0.0, 0.0]), (6, [None, 1.0]),
                (7, [float("nan"), 1.0]), (8, [float("inf"), 1.0]), (None, [1.0, 0.0]), (9, []), (50, None)]
