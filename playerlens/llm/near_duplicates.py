@@ -102,25 +102,28 @@ def _with_partners(sketches: DataFrame, percent: int) -> DataFrame:
             repeated = np.isin(hashes, distinct[count > 1])
             tally = np.bincount(owner[repeated], minlength=len(ids))
             rows = [(-1 - int(ids[0] % blocks), ids[tally > 0].tobytes(), tally[tally > 0].tobytes())]
-            owners = np.where(count > 1, -1, ids[owner[first]])
             block = (distinct % np.uint64(blocks)).astype(np.int64)
-            order = np.argsort(block, kind="stable")
+            # In each block the owned hashes come first, so only those need an id.
+            order = np.lexsort((count > 1, block))
             cuts = np.searchsorted(block[order], np.arange(blocks + 1))
             for b, (a, z) in enumerate(zip(cuts, cuts[1:])):
                 if z > a:
-                    rows.append((b, owners[order[a:z]].tobytes(), distinct[order[a:z]].tobytes()))
+                    owned = order[a:z][count[order[a:z]] == 1]
+                    rows.append((b, ids[owner[first[owned]]].tobytes(), distinct[order[a:z]].tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))],
                 names=["block", "ids", "held"],
             )
 
     def settle(table: pa.Table) -> pa.Table:
-        ids = np.frombuffer(b"".join(table["ids"].to_pylist()), np.int64)
-        held = np.frombuffer(b"".join(table["held"].to_pylist()), np.uint64)
+        owners, held = table["ids"].to_pylist(), table["held"].to_pylist()
+        ids = np.frombuffer(b"".join(owners), np.int64)
+        owned, others = [h[: len(o)] for o, h in zip(owners, held)], [h[len(o) :] for o, h in zip(owners, held)]
+        held = np.frombuffer(b"".join(owned + others), np.uint64)
         if len(table) and table["block"][0].as_py() < 0:
             return pa.table({"id": ids, "shared": held.astype(np.int64)})
         _, where, count = np.unique(held, return_inverse=True, return_counts=True)
-        found, shared = np.unique(ids[(count[where] > 1) & (ids >= 0)], return_counts=True)
+        found, shared = np.unique(ids[count[where[: len(ids)]] > 1], return_counts=True)
         return pa.table({"id": found, "shared": shared.astype(np.int64)})
 
     dealt = sketches.select("id", "smallest").mapInArrow(deal, "block long, ids binary, held binary")
