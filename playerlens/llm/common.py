@@ -15,6 +15,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a stored table with a number of its own in ``_row`` for each row, whatever its id."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh table in the cluster's shared folder and read it back.
 

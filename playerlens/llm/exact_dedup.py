@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from playerlens.llm.common import ascii_lower, stored
+from playerlens.llm.common import ascii_lower, numbered, stored
 from playerlens.operators.joins import sized_broadcast
 
 PREFIX_CHARS = 256
@@ -62,10 +62,11 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text a row with a larger id repeats."""
-    extra = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(id_col).distinct()
-    extra = stored(extra, "extra_copies")
-    return docs.join(sized_broadcast(extra), docs[id_col].eqNullSafe(extra[id_col]), "left_anti")
+    """``docs`` with one row of each text, the one with the largest id; rows that share an id are judged one by one."""
+    rows = numbered(docs, "rows")
+    keyed = rows.select(F.struct(F.col(id_col).alias("id"), "_row").alias("key"), F.col(text_col).alias("text"))
+    extra = exact_duplicates(keyed, "key", "text").where(~F.col("kept")).select("key._row")
+    return rows.join(sized_broadcast(stored(extra, "extra_copies")), "_row", "left_anti").drop("_row")
 
 
 def _repeated(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -35,7 +35,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from playerlens.llm.common import stored
+from playerlens.llm.common import numbered, stored
 from playerlens.llm.components import connected_components
 from playerlens.llm.ngrams import ngram_hashes
 from playerlens.operators.joins import sized_broadcast
@@ -247,7 +247,13 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each linked group, the one with the smallest id."""
-    found = near_duplicates(docs, id_col, text_col, **options)
-    extra = stored(found.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_extra")), "extra")
-    return docs.join(sized_broadcast(extra), docs[id_col] == extra["_extra"], "left_anti")
+    """``docs`` with one row of each linked group, the one with the smallest id.
+
+    Each row is compared by its own text, also if it has no id or shares it with others."""
+    rows = numbered(docs, "rows")
+    found = near_duplicates(rows, "_row", text_col, **options).select("_row", "component_id")
+    order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("_row").alias("row"))
+    found = stored(found.join(rows.select("_row", order.alias("place")), "_row"), "found")
+    stays = found.groupBy("component_id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    extra = stored(found.join(stays, "component_id").where("_row != first.row").select("_row"), "extra")
+    return rows.join(sized_broadcast(extra), "_row", "left_anti").drop("_row")
