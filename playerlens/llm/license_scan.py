@@ -1,11 +1,14 @@
-"""License notices in texts, located by fingerprints and confirmed by alignment.
+"""License notices in texts: full license texts, standard file headers and one-line notices.
 
-Each template is winnowed: of every few consecutive word n-grams, the one with
-the smallest hash becomes a fingerprint. An inverted index leads from
-fingerprints to their places in the templates. A text whose n-grams hit the
-index gets a candidate per template and diagonal, and a sequence alignment
-within a narrow band around that diagonal tells which words match. Changed,
-missing and added words lower the coverage but don't hide a notice.
+One-line notices are found by a word that tells their license apart, such as
+"apache", and confirmed by aligning the words around it. Without its telling
+words a line is no notice: "released under the X license" fits every license.
+
+Longer templates are found by their word n-grams, through an inverted index
+that leads from each n-gram to its places. Where a text holds enough of them
+along one diagonal, its words are compared with the template's. Changed and
+missing words lower the coverage but don't hide a notice. Licenses share many
+passages, so of templates that fit the same words the closest is reported.
 
 Words are runs of letters and digits; case and punctuation don't count. The
 templates fit in one task's memory, so texts are never shuffled. A null or
@@ -17,10 +20,11 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
+from difflib import SequenceMatcher
+from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -33,10 +37,42 @@ NOTICES = {
     "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
+# The words that each of them must have, the rarest first.
+TELLING = {
+    "Apache-2.0": [b"apache", b"2"],
+    "MIT": [b"mit"],
+    "GPL-3.0-only": [b"gnu", b"general", b"3"],
+    "CC-BY-NC-4.0": [b"nc", b"cc", b"4"],
+}
+
+_GNU = (
+    "{0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the "
+    "Free Software Foundation; {2}. {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
+    "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details."
+)
+_GNU_NAMES = {
+    "GPL": ("This program", "General Public License", ("2.0", "3.0")),
+    "LGPL": ("This library", "Lesser General Public License", ("2.1", "3.0")),
+    "AGPL": ("This program", "Affero General Public License", ("3.0",)),
+}
+# Standard headers of source files.
+HEADERS = {
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+    "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
+    "applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
+    "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+    "governing permissions and limitations under the License.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+    "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+}
+for _short, (_work, _name, _versions) in _GNU_NAMES.items():
+    for _version in _versions:
+        _number = _version.removesuffix(".0")
+        HEADERS[f"{_short}-{_version}-only"] = _GNU.format(_work, _name, f"version {_number} of the License")
+        _later = f"either version {_number} of the License, or (at your option) any later version"
+        HEADERS[f"{_short}-{_version}-or-later"] = _GNU.format(_work, _name, _later)
 
 GRAM = 3
-WINDOW = 2
-BAND = 8
 LEAST_COVERAGE = 0.8
 ROWS_AT_ONCE = 1000
 
@@ -44,73 +80,115 @@ _WORD = re.compile(r"[^\x00-/:-@\[-`{-\x7f]+")
 _TO_WORDS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.lower().translate(_TO_WORDS).split()
-
+def license_texts() -> dict[str, str]:
+    """The full license texts by SPDX identifier."""
+    return {f.stem: f.read_text(encoding="utf-8") for f in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
 
-def winnow(hashes: np.ndarray, window: int = WINDOW) -> set[int]:
-    """Positions of the smallest hash in every ``window`` consecutive ones."""
-    spans = range(max(1, len(hashes) - window + 1)) if len(hashes) else ()
-    return {i + int(np.argmin(hashes[i : i + window])) for i in spans}
 
+def _words(text: bytes) -> list[bytes]:
+    return text.lower().translate(_TO_WORDS).split()
 
-def align(template: list[bytes], words: list[bytes], start: int, band: int = BAND) -> tuple[int, int, int]:
-    """Best local alignment near the diagonal where the template begins at ``start``.
 
-    Returns the matched words and the matching span of ``words``."""
-    low = start - band
-    width = 2 * band + 1
+def align(template: list[bytes], words: list[bytes]) -> tuple[int, int, int]:
+    """Best local alignment of a short template: the matched words and their span in ``words``."""
     # Each cell: score, matches, first matched word, end of the last.
     nothing = (0, 0, -1, -1)
-    above, best = [nothing] * (width + 1), nothing
-    for i, word in enumerate(template):
-        row, left = [], nothing
-        for j in range(width):
-            at = low + i + j
-            score, matches, first, end = above[j]
-            if 0 <= at < len(words) and words[at] == word:
+    above, best = [nothing] * (len(words) + 1), nothing
+    for wanted in template:
+        row = [nothing]
+        for at, word in enumerate(words):
+            score, matches, first, end = above[at]
+            if word == wanted:
                 here = (score + 2, matches + 1, at if first < 0 else first, at + 1)
             else:
                 here = (score - 1, matches, first, end)
-            up = above[j + 1]
+            up, left = above[at + 1], row[at]
             here = max(here, (up[0] - 1, *up[1:]), (left[0] - 1, *left[1:]), key=lambda c: c[0])
-            left = here if here[0] > 0 else nothing
-            row.append(left)
-            best = max(best, left, key=lambda c: c[0])
-        above = [*row, nothing]
+            row.append(here if here[0] > 0 else nothing)
+            best = max(best, row[-1], key=lambda c: c[0])
+        above = row
     return best[1], best[2], best[3]
 
 
+def short_notices(template: list[bytes], telling: list[bytes], words: list[bytes], least: float) -> list[tuple[int, int, int]]:
+    """Matched words and span of every one-line notice."""
+    found, done = [], 0
+    anchors = [at for at, word in enumerate(words) if word == telling[0]]
+    for at, following in zip(anchors, [*anchors[1:], len(words)]):
+        # Between its neighbours, each telling word has a notice of its own.
+        low, high = max(done, at - 2 * len(template)), min(following, at + 2 * len(template))
+        if sum(word in template for word in words[low:high]) < least * len(template):
+            continue
+        matches, first, end = align(template, words[low:high])
+        span = words[low + first : low + end]
+        if matches >= least * len(template) and all(word in span for word in telling):
+            found.append((matches, low + first, low + end))
+            done = low + end
+    return found
+
+
+def long_notices(template: list[bytes], words: list[bytes], at: np.ndarray, place: np.ndarray, least: float) -> list[tuple[int, int, int]]:
+    """Matched words and span of every longer notice, given where the text holds which n-gram of the template."""
+    found, slack = [], len(template) // 4 + GRAM
+    while len(at) > len(template) // 10:
+        bins, count = np.unique((at - place) // slack, return_counts=True)
+        if count.max() <= len(template) // 10:
+            break
+        start = int(bins[count.argmax()]) * slack
+        low, high = max(0, start - slack), start + len(template) + 2 * slack
+        for _, _, end in found:
+            low = end if low < end <= start + slack else low
+        blocks = SequenceMatcher(None, template, words[low:high], autojunk=False).get_matching_blocks()
+        firm = [i for i, block in enumerate(blocks) if block.size >= GRAM]
+        inside = blocks[firm[0] : firm[-1] + 1] if firm else []
+        matches = sum(block.size for block in inside)
+        if matches >= least * len(template):
+            found.append((matches, low + inside[0].b, low + inside[-1].b + inside[-1].size))
+            outside = (at < found[-1][1]) | (at >= found[-1][2])
+            at, place = at[outside], place[outside]
+        rest = (at - place) // slack != start // slack
+        at, place = at[rest], place[rest]
+    return found
+
+
 def find_notices(
-    docs: DataFrame,
-    templates: Mapping[str, str] = NOTICES,
-    least_coverage: float = LEAST_COVERAGE,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    docs: DataFrame, least_coverage: float = LEAST_COVERAGE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per notice: the id, ``license``, ``coverage`` of the template, and the span ``start`` to ``end``.
 
     Spans count characters; ``end`` is exclusive."""
-    names = list(templates)
-    known = [_words(templates[n].encode()) for n in names]
+    lines = [(name, _words(text.encode()), TELLING[name]) for name, text in NOTICES.items()]
+    longer = [(name, _words(text.encode())) for name, text in [*HEADERS.items(), *license_texts().items()]]
     index = defaultdict(list)
-    for t, hashes in enumerate(ngram_hashes(known, GRAM)):
-        for place in winnow(hashes):
-            index[int(hashes[place])].append((t, place))
+    for t, hashes in enumerate(ngram_hashes([words for _, words in longer], GRAM)):
+        for place, gram in enumerate(hashes.tolist()):
+            index[gram].append((t, place))
+    index = dict(index)
     fingerprints = np.array(sorted(index), dtype=np.uint64)
 
     def notices(text: str, words: list[bytes], grams: np.ndarray, hits: np.ndarray) -> list[tuple]:
-        starts = sorted({(t, int(at) - place) for at in hits for t, place in index[int(grams[at])]})
-        spans, found, last = None, [], {}
-        for t, start in starts:
-            if t in last and start - last[t] <= BAND:
-                continue  # within the band of the diagonal before
-            last[t] = start
-            matches, first, end = align(known[t], words, start)
-            if matches >= least_coverage * len(known[t]):
-                spans = spans or [m.span() for m in _WORD.finditer(text)]
-                found.append((names[t], matches / len(known[t]), spans[first][0], spans[end - 1][1]))
-        return list(dict.fromkeys(found))
+        found = []
+        for name, template, telling in lines:
+            if telling[0] in words:
+                found += [(name, len(template), *one) for one in short_notices(template, telling, words, least_coverage)]
+        places = defaultdict(list)
+        for at in hits.tolist():
+            for t, place in index[int(grams[at])]:
+                places[t].append((at, place))
+        for t, held in places.items():
+            name, template = longer[t]
+            if len(held) > len(template) // 10:
+                at, place = np.array(held).T
+                found += [(name, len(template), *one) for one in long_notices(template, words, at, place, least_coverage)]
+        # Of notices that overlap, the one with the most words in common and the fewest others stays.
+        fit = lambda one: 2 * one[2] ** 2 / (one[1] + one[4] - one[3])
+        chosen = []
+        for one in sorted(found, key=fit, reverse=True):
+            if all(one[4] <= other[3] or one[3] >= other[4] for other in chosen):
+                chosen.append(one)
+        spans = [m.span() for m in _WORD.finditer(text)] if chosen else []
+        chosen.sort(key=lambda one: one[3])
+        return [(name, matches / size, spans[first][0], spans[end - 1][1]) for name, size, matches, first, end in chosen]
 
     @F.arrow_udf("array<struct<license:string,coverage:double,start:int,end:int>>")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -123,8 +201,9 @@ def find_notices(
                 words = [_words(t or b"") for t in texts.cast(pa.binary()).to_pylist()]
                 found = []
                 for i, grams in enumerate(ngram_hashes(words, GRAM)):
-                    hits = np.flatnonzero(np.isin(grams, fingerprints))
-                    rows = notices(texts[i].as_py(), words[i], grams, hits) if hits.size else []
+                    nearest = np.minimum(np.searchsorted(fingerprints, grams), len(fingerprints) - 1)
+                    hits = np.flatnonzero(fingerprints[nearest] == grams)
+                    rows = notices(texts[i].as_py(), words[i], grams, hits)
                     found.append([dict(zip(("license", "coverage", "start", "end"), row)) for row in rows])
                 yield pa.array(found, kind)
 
