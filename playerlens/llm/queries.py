@@ -6,6 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from playerlens.llm import byte_pairs, whitening
+from playerlens.llm.byte_tokens import read_ranks
 from playerlens.llm.exact_dedup import exact_duplicates
 from playerlens.llm.license_scan import find_notices
 from playerlens.llm.near_duplicates import near_duplicates
@@ -83,3 +85,43 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every license notice in the documents, with its span and how much of the notice is there."""
     return find_notices(_table(spark, base_dir, "documents"))
+
+
+def byte_pair_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Byte-level token count of every document, with digests of its ids and of the bytes they decode to."""
+    ranks = read_ranks()
+    encoded = _table(spark, base_dir, "documents").select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("tokens"))
+    return encoded.withColumn("decoded", byte_pairs.decode(F.col("tokens"), ranks)).select(
+        "doc_id",
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's first 4 whitened components, in steps of 1/256 of the given values.
+
+    ``deviation`` tells how far the vector is from the mean, in whole numbers; null beyond their range."""
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    rows = whitening.usable_vectors(_table(spark, base_dir, "embeddings"), "embedding").select("vec_id", steps.alias("x"))
+    model = whitening.fit(rows, "x", components=4)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    sums = F.array(*[F.lit(int(s)) for s in model.sums])
+    squares = F.transform(F.zip_with("x", sums, lambda x, s: F.lit(model.n) * x - s), lambda d: F.try_multiply(d, d))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+    explained = F.array(*[F.lit(float(v / model.total) if model.total else None) for v in model.variances])
+    found = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whitened(F.col("x"), model)).alias("at", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(rows, "x", model)).alias("identity_error"),
+    )
