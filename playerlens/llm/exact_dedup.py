@@ -52,7 +52,8 @@ def exact_duplicates(
     hashed = stored(hashed.select("id", "candidate", "sha"), "hashed")
 
     members = hashed.where("candidate")
-    groups = members.groupBy("sha").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Stored first: Spark splits a text that very many rows share only in a join that aggregates neither side.
+    groups = stored(members.groupBy("sha").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "groups")
     singles = hashed.where("candidate IS NULL").select(
         "id", "sha", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
     )

@@ -50,6 +50,8 @@ BLOCK_HASHES = 1_000_000
 LEAST_BLOCKS = 64
 BLOCK_ROWS = 512
 BLOCK_NGRAMS = 4_000_000
+# N-grams of the small groups that share a task call.
+CALL_NGRAMS = 1_000_000
 # Slots of the frequency table that orders n-grams from rare to common.
 FREQUENCY_SLOTS = 1 << 20
 
@@ -105,11 +107,10 @@ def _with_partners(sketches: DataFrame, percent: int) -> DataFrame:
             block = (distinct % np.uint64(blocks)).astype(np.int64)
             # In each block the owned hashes come first, so only those need an id.
             order = np.lexsort((count > 1, block))
-            cuts = np.searchsorted(block[order], np.arange(blocks + 1))
-            for b, (a, z) in enumerate(zip(cuts, cuts[1:])):
-                if z > a:
-                    owned = order[a:z][count[order[a:z]] == 1]
-                    rows.append((b, ids[owner[first[owned]]].tobytes(), distinct[order[a:z]].tobytes()))
+            present, cuts = np.unique(block[order], return_index=True)
+            for b, a, z in zip(present.tolist(), cuts, [*cuts[1:], len(order)]):
+                owned = order[a:z][count[order[a:z]] == 1]
+                rows.append((b, ids[owner[first[owned]]].tobytes(), distinct[order[a:z]].tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))],
                 names=["block", "ids", "held"],
@@ -189,7 +190,8 @@ def _multiplied(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the similar documents of each group."""
     grouped = sets.join(groups, "id")
     sizes = groups.join(sets.select("id", F.size("grams").alias("n")), "id").groupBy("group")
-    sizes = sizes.agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n"))
+    sizes = stored(sizes.agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n")), "group_sizes")
+    calls = max(LEAST_BLOCKS, (sizes.agg(F.sum("n")).first()[0] or 0) // CALL_NGRAMS)
     blocks = F.greatest(F.ceil(F.col("rows") / BLOCK_ROWS), F.ceil(F.col("n") / BLOCK_NGRAMS)).cast("int")
     sizes = sizes.select("group", blocks.alias("blocks"))
 
@@ -209,7 +211,7 @@ def _multiplied(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         return linked[linked["a"] != linked["b"]]
 
     # Small groups share a task call; a pair of blocks of a large group has its own.
-    bin = F.when(F.col("high") > 0, F.xxhash64("group", "low", "high")).otherwise(F.pmod(F.xxhash64("group"), F.lit(997)))
+    bin = F.when(F.col("high") > 0, F.xxhash64("group", "low", "high")).otherwise(F.pmod(F.xxhash64("group"), F.lit(calls)))
     return placed.groupBy(bin.alias("bin")).applyInPandas(multiply, "a long, b long")
 
 
@@ -219,7 +221,8 @@ def near_duplicates(
     """Per document: its id, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     sketches = stored(_sketches(docs, words, percent), "sketches")
-    firsts = sketches.where("n > 0").groupBy("n", "digest").agg(F.min("id").alias("first"))
+    # Stored first: Spark splits a set that very many rows share only in a join that aggregates neither side.
+    firsts = stored(sketches.where("n > 0").groupBy("n", "digest").agg(F.min("id").alias("first")), "firsts")
     members = stored(
         sketches.select("id", "n", "digest")
         .join(firsts, ["n", "digest"], "left")

@@ -10,10 +10,13 @@ neighbours found there reach the wanted recall. A query whose leaves hold too
 few vectors goes on to further ones until it has enough candidates.
 
 Leaves are cut into pieces of bounded size, so a direction that a third of all
-vectors share is still searched by many tasks. Scores are exact cosines of the
-original vectors in double precision.
+vectors share is still searched by many tasks. A matrix product finds the
+candidates of a piece; it may give equal vectors scores that differ in the last
+bits, so all within a small margin of the k-th are scored again, each by itself.
+Scores are exact cosines of the original vectors in double precision, and equal
+ones rank by id.
 
-Vectors that are null, zero, of another length than the first, or hold null or
+Vectors that are null, zero, of another length than most, or hold null or
 non-finite components take no part. A query never finds rows with its own id.
 With fewer candidates than asked for, all are returned. Extra columns are
 ignored; an empty table gives an empty result.
@@ -36,6 +39,8 @@ BRANCHES = 16
 LEAF_SAMPLE = 64
 PIECE_ROWS = 8192
 TARGET_RECALL = 0.97
+# More than rounding can part two ways to compute one cosine.
+MARGIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -136,6 +141,15 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def cosines(asked: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """The cosine of each pair of rows; equal pairs have equal results wherever they stand."""
+
+    def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.add.reduce(np.ascontiguousarray(a * b), axis=1)
+
+    return dot(asked, found) / (np.sqrt(dot(asked, asked)) * np.sqrt(dot(found, found)))
+
+
 def nearest(
     vectors: DataFrame,
     is_query: Column,
@@ -152,13 +166,14 @@ def nearest(
     usable = usable.select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks")
     )
-    total = usable.count()
+    sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    total, size = (sizes["count"], sizes["size"]) if sizes else (0, 0)
+    usable = usable.where(F.size("vector") == size)
     share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample_rows / max(total, 1))) + 1
     sample = usable.where(share).limit(2 * sample_rows).select("vector").toArrow()["vector"].to_pylist()
     if not len(sample):
         return spark.createDataFrame([], result).withColumn("rank", F.lit(0)).select("query_id", "rank", id_col, "score")
-    size = len(sample[0])
-    points = _unit(np.stack([v for v in sample if len(v) == size]))
+    points = _unit(np.stack(sample))
     root, leaves = fit_tree(points)
     visits = calibrated_visits(root, leaves, points, k, recall)
 
@@ -167,7 +182,7 @@ def nearest(
         for batch in batches:
             yield pd.Series(leaf_of(root, _unit(np.stack(batch))))
 
-    index = stored(usable.where(F.size("vector") == size).withColumn("leaf", leaf("vector")), "index")
+    index = stored(usable.withColumn("leaf", leaf("vector")), "index")
     pieces = index.groupBy("leaf").agg(F.count(F.lit(1)).alias("rows"))
     pieces = stored(pieces.withColumn("pieces", F.ceil(F.col("rows") / PIECE_ROWS).cast("int")), "pieces")
     counted = pieces.toArrow()  # a row per leaf; the sample bounds the leaves
@@ -189,7 +204,9 @@ def nearest(
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or rows.empty:
             return pd.DataFrame({"query_id": [], id_col: [], "score": []})
-        rows = rows.sort_values("id")
+        # Of equal vectors the smaller ids rank first, so no query needs more than k besides its own.
+        rows = rows.assign(bits=[v.tobytes() for v in rows["vector"]]).drop_duplicates(["id", "bits"]).sort_values("id")
+        rows = rows[rows.groupby("bits").cumcount() <= k]
         ids, held = rows["id"].to_numpy(), np.stack(rows["vector"])
         norms, found = np.linalg.norm(held, axis=1), []
         for at in range(0, len(queries), 256):
@@ -197,19 +214,13 @@ def nearest(
             asked = np.stack(part["towards"])
             scores = (asked @ held.T) / (np.linalg.norm(asked, axis=1)[:, None] * norms)
             scores[part["query"].to_numpy()[:, None] == ids] = -np.inf
-            # Rows are in order of id, so a stable sort leaves ties to the smaller one.
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            found.append(
-                pd.DataFrame(
-                    {
-                        "query_id": np.repeat(part["query"].to_numpy(), best.shape[1]),
-                        id_col: ids[best].ravel(),
-                        "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                    }
-                )
-            )
-        found = pd.concat(found)
-        return found[found["score"] > -np.inf]
+            last = -np.partition(-scores, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+            query, row = np.nonzero(scores >= np.maximum(last - MARGIN, -2)[:, None])
+            near = pd.DataFrame({"query_id": part["query"].to_numpy()[query], id_col: ids[row]})
+            near["score"] = np.concatenate([cosines(asked[query[i : i + 4096]], held[row[i : i + 4096]]) for i in range(0, len(query), 4096)] or [[]])
+            # Many rows may share the k-th score; the smaller ids are enough.
+            found.append(near.sort_values(["query_id", "score", id_col], ascending=[True, False, True]).groupby("query_id").head(k))
+        return pd.concat(found)
 
     held = held.select("id", "vector", "leaf", "piece").groupBy("leaf", "piece")
     asked = asked.select("query", "towards", "leaf", "piece").groupBy("leaf", "piece")

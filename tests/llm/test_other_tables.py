@@ -98,6 +98,23 @@ def test_nearest_of_few_and_odd_vectors(spark):
     assert nearest(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_equal_vectors_rank_by_id(spark):
+    """Few different vectors, each many times; the first row has a length of its own."""
+    rng = np.random.default_rng(8)
+    kinds = rng.normal(size=(40, 24)).astype(np.float32)
+    held = {i: kinds[rng.integers(40)] for i in rng.permutation(3000).tolist()}
+    rows = [(-1, [1.0, 2.0])] + [(i, v.tolist()) for i, v in held.items()]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(4)
+    found = nearest(table, F.col("vec_id") % 50 == 0, recall=1.0).collect()
+    ids = np.array(sorted(held))
+    assert len(found) == 5 * 60
+    for query in range(0, 3000, 50):
+        q = held[query].astype(float)
+        scores = {v.tobytes(): round(float(v.astype(float) @ q / np.linalg.norm(v.astype(float)) / np.linalg.norm(q)), 12) for v in kinds}
+        best = sorted((-scores[held[i].tobytes()], i) for i in ids.tolist() if i != query)[:5]
+        assert [r.vec_id for r in sorted(found) if r.query_id == query] == [i for _, i in best]
+
+
 def test_fixity(spark):
     records = [(f"f{f}", 700 * i, f"record {f} {i}") for f in range(3) for i in range(400)]
     odd = [("f0", None, "lost"), (None, 3, "lost"), ("f2", 700, "second at this offset"), ("f1", 3, None)]
