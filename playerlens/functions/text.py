@@ -38,10 +38,13 @@ def integer_text(c: Column, type_name: str = "bigint") -> Column:
 def json_object(c: Column) -> Column:
     """The text when it is exactly one JSON object, else null.
 
-    Read as the only element of an array, a value can't end in other text,
-    hold two objects, or use single quotes."""
-    only = F.from_json(F.concat(F.lit("["), trim_white(c), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.when((F.size(only) == 1) & only[0].startswith("{"), trim_white(c))
+    The text is read as the first element of an array whose second is the text's
+    own hash. The parser stops where the array ends, so a text that closes the
+    array itself, or holds anything after its object, never leads to that hash."""
+    text = trim_white(c)
+    mark = F.md5(text)
+    read = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.when(text.startswith("{") & (F.size(read) == 2) & (read[1] == mark), text)
 
 
 def member_player_id(member: Column) -> Column:

@@ -37,6 +37,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/playerlens/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def prepare(spark: SparkSession, job: str) -> str:
+def prepare(spark: SparkSession, job: str, root: str | None = None) -> str:
+    """The folder a job works in: ``root`` if it is to continue from one, else a fresh one."""
     use_utc(spark)
-    return new_run_dir(spark, job)
+    return root.rstrip("/") if root else new_run_dir(spark, job)

@@ -26,8 +26,9 @@ from playerlens.schema import GAME_EVENTS_SCHEMA, METRIC_SCHEMA, with_batch_id
 from playerlens.sources import sinks as batch_sinks
 from playerlens.sources import tables
 from playerlens.sources.files import make_dirs
+from playerlens.sources.versions import VersionedTable
 from playerlens.streaming import queries, sinks, stages
-from playerlens.streaming.sources import folder_stream
+from playerlens.streaming.sources import folder_stream, reading_delay
 
 # Ingested events: source position, the 14 event fields, event and arrival time.
 EVENT_SINK_SCHEMA = T.StructType(
@@ -117,30 +118,24 @@ def current_counters(spark: SparkSession, base: str, root: str) -> DataFrame:
     return counters.merge_counters(tables.activity_counters(spark, base), activity, "overwrite")
 
 
-def _finish(started: list[StreamingQuery]) -> None:
-    """Wait for ``availableNow`` queries to end; if one fails, stop the rest."""
-    try:
-        for q in started:
-            q.awaitTermination()
-    finally:
-        for q in started:
-            if q.isActive:
-                q.stop()
-
-
 def run_to_completion(spark: SparkSession, raw: DataFrame, base: str, root: str, settings: Settings = DEFAULTS,
-                      delay: str = queries.LATE_DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
+                      delay: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drive a finite raw stream through every stage in order; returns the
-    final metric table (written beside the counters)."""
+    final metric table (written beside the counters). Run again with the same
+    ``root``, it goes on with the records that have come since.
+
+    ``delay`` defaults to what the order of the written events needs."""
     out = Layout(root)
     once = {"availableNow": True}
-    _finish([stages.start_ingest(raw, out.events, out.rejects, out.ck_ingest, trigger=once, late_root=out.late, delay=delay)])
+    sinks.finish(stages.start_ingest(raw, out.events, out.rejects, out.ck_ingest, trigger=once, late_root=out.late,
+                                     delay=delay or queries.LATE_DELAY))
     store = _store(spark, base, out)
-    _finish([stages.start_detection(_events(spark, out, max_files_per_trigger), lambda: tables.allowlist(spark, base),
-                                    store, out.ck_detect, delay, settings, trigger=once)])
-    _finish([stages.start_clean(_events(spark, out, max_files_per_trigger), store.read, out.clean, out.ck_clean,
-                                trigger=once)])
-    _finish(_start_measures(spark, _clean(spark, out, max_files_per_trigger), base, out, settings, delay, once))
+    sinks.finish(stages.start_detection(_events(spark, out, max_files_per_trigger), lambda: tables.allowlist(spark, base),
+                                        store, out.ck_detect, delay or reading_delay(spark, out.events), settings, trigger=once))
+    sinks.finish(stages.start_clean(_events(spark, out, max_files_per_trigger), store.read, out.clean, out.ck_clean,
+                                    trigger=once))
+    sinks.finish(*_start_measures(spark, _clean(spark, out, max_files_per_trigger), base, out, settings,
+                                  delay or reading_delay(spark, out.clean), once))
     stages.close_alerts(batch_sinks.read_batches(spark, out.clean, GAME_EVENTS_SCHEMA), out.outbox, settings)
-    batch_sinks.save(current_counters(spark, base, root), out.activity_counters)
-    return batch_sinks.save(current_metrics(spark, base, root), out.game_target)
+    VersionedTable(spark, out.activity_counters, lambda: None).replace(lambda _: current_counters(spark, base, root))
+    return VersionedTable(spark, out.game_target, lambda: None).replace(lambda _: current_metrics(spark, base, root))

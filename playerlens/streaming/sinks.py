@@ -41,6 +41,38 @@ def start_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], check
     return writer.start()
 
 
+def finish(*started: StreamingQuery) -> None:
+    """Wait for ``availableNow`` queries to end; if one fails, stop the rest.
+
+    A query whose watermark dropped events has an incomplete result, which counts as failure."""
+    dropped = {}
+
+    def look(query: StreamingQuery) -> None:
+        for progress in query.recentProgress:
+            dropped[query.id, progress.batchId] = sum(s.numRowsDroppedByWatermark for s in progress.stateOperators)
+
+    try:
+        for query in started:
+            while not query.awaitTermination(5):
+                for q in started:  # only the latest reports are kept
+                    look(q)
+        for query in started:
+            look(query)
+    finally:
+        for query in started:
+            if query.isActive:
+                query.stop()
+    if any(dropped.values()):
+        raise RuntimeError(f"{sum(dropped.values())} rows came later than the watermark delay allows")
+
+
+def open_windows(spark: SparkSession, checkpoint: str, columns: list[str], count: str) -> DataFrame:
+    """The counts of windows that an append-mode count per window still holds open."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+                        *[F.col(f"key.{c}").alias(c) for c in columns], F.col("value.count").alias(count))
+
+
 COMPACT_EVERY = 100
 
 

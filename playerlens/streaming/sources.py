@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from playerlens.functions.time import timestamp_of_ms
 from playerlens.schema import GAME_EVENTS_SCHEMA, RAW_SCHEMA
 from playerlens.sources.files import is_dir
+from playerlens.streaming.queries import LATE_DELAY
 
 
 def table_stream(spark: SparkSession, base: str, name: str, schema: T.StructType,
@@ -33,6 +35,25 @@ def folder_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
+def reading_delay(spark: SparkSession, path: str, least: str = LATE_DELAY) -> str:
+    """The watermark delay that keeps every event of a stored table, read file by file.
+
+    Files are streamed in order of their change, which needn't be that of the
+    events. A file's oldest event is late by its distance to the newest one
+    in the files before it; files changed at the same time come in any order."""
+    changed, file = F.col("_metadata.file_modification_time"), F.col("_metadata.file_path")
+    per_file = spark.read.parquet(path).where(timestamp_of_ms("ts_ms").isNotNull()).groupBy(changed.alias("changed"), file.alias("file"))
+    held = per_file.agg(F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last"))
+    held = held.groupBy("changed").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count(F.lit(1)).alias("files"))
+    newest, late = None, 0
+    for row in held.orderBy("changed").toLocalIterator():  # no longer than the stream's own list of files
+        before = max([t for t in (newest, row["last"] if row["files"] > 1 else None) if t is not None], default=row["first"])
+        late = max(late, before - row["first"])
+        newest = row["last"] if newest is None else max(newest, row["last"])
+    least_s = spark.range(1).select(F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {least}"))).first()[0]
+    return f"{max(late // 1000 + 1, least_s)} seconds"
+
+
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
     """Raw Kafka records shaped like the ``raw_messages`` table (needs the
     Kafka connector on the classpath)."""

@@ -29,6 +29,8 @@ EVENT = '{"gameId":1,"playerId":2,"roleId":3,"sessionId":4,"actionType":0,"timeS
     (EVENT % "253402300800000", "missing_field"),
     ("{}", "empty"), ("{ }", "empty"), ("{bad", "malformed"), ("null", "malformed"), ("[1]", "malformed"),
     ("[{}]", "malformed"), ("", "malformed"), (None, "malformed"), ('"{}"', "malformed"),
+    (EVENT % "1714953600000" + "] junk", "malformed"), (EVENT % "1714953600000" + ',"x"]', "malformed"),
+    (EVENT % "1" + "]" + EVENT % "1", "malformed"), ('{"gameId": "x", ' + (EVENT % "1714953600000")[1:], None),
 ])
 def test_raw_record_reasons(spark, value, reason):
     row = parse_values(spark.createDataFrame([(value,)], "value string")).first()
@@ -59,6 +61,24 @@ def test_loose_values_keep_their_text(spark):
     assert [(r.pos, r.qty, r.price and float(r.price)) for r in unpacked] == [(0, 2, 3.5), (1, None, None), (3, None, None)]
 
 
+@pytest.mark.parametrize("body, level", [
+    ('{"level":7}', 7), ('{"level":7}] x', 0), ('{"level":7},{"level":8}', 0), ('"{}"', 0), ('{"level":5,"level":6}', 6),
+    ('{"vip":{"a":1,"a":2},"level":6}', 6),
+])
+def test_only_whole_objects_are_records(spark, body, level):
+    table = spark.createDataFrame([(1, body)], "record_id bigint, body string")
+    assert records.normalize_records(table).first().level == level
+    valid = {r.field: r.n_valid for r in records.record_field_quality(table).collect()}
+    assert valid["level"] == (level > 0)
+
+
+@pytest.mark.parametrize("end, rows", [("", 1), ("] x", 0), (', "fs": ["price"]', 1)])
+def test_only_whole_objects_are_record_sets(spark, end, rows):
+    body = '{"fs": ["qty"], "rs": [[2]]' + (end + "}" if end.startswith(",") else "}" + end)
+    found = records.unpack_record_sets(spark.createDataFrame([(1, body)], "set_id bigint, body string")).collect()
+    assert len(found) == rows and all((r.price if "price" in body else r.qty) == 2 for r in found)
+
+
 def test_prefix_tree_prefers_the_longest_word():
     rng = random.Random(3)
     for _ in range(300):
