@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from playerlens.operators.sequence import with_previous
 from playerlens.config import CHAT
 from playerlens.functions.text import contains_any, literal_alternation, member_player_id
 from playerlens.functions.time import timestamp_of_ms
@@ -131,3 +132,14 @@ def reject_summary(rejects_with_arrival: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rejects")))
 
 
+def missing_ranges(events: DataFrame, bucket: int = 1_000_000) -> DataFrame:
+    """Each unbroken range of sequence numbers that never arrived, with the event times around it.
+
+    Numbers are compared with their predecessor inside buckets, and buckets
+    through one row each, so a range may be of any length."""
+    numbers = events.groupBy("msg_index").agg(F.max("ts_ms").alias("latest"), F.min("ts_ms").alias("earliest"))
+    after = with_previous(numbers, [], ["msg_index"], ["msg_index", "latest"], bucket, "msg_index")
+    missing = F.col("msg_index") - F.col("prev.msg_index") - 1
+    return after.where(missing > 0).select(
+        (F.col("prev.msg_index") + 1).alias("first_missing"), (F.col("msg_index") - 1).alias("last_missing"),
+        missing.alias("n_missing"), F.col("prev.latest").alias("ts_before_ms"), F.col("earliest").alias("ts_after_ms"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from playerlens.config import ATTACK_MONSTER, ATTACK_PLAYER, BUY_ITEM, CHAT, DEFAULTS, IDLE
 from playerlens.functions.text import trim_white
 from playerlens.functions.time import day_of_ms, timestamp_of_ms
-from playerlens.operators import behavior, moderation, records
+from playerlens.operators import audit, behavior, coplayers, floods, moderation, records
 from playerlens.operators.joins import sized_broadcast
 from playerlens.plans.jobs import Run
 from playerlens.session import use_utc
@@ -183,3 +183,54 @@ def live_block_latency(spark: SparkSession, base: str, wait: str = "0 seconds")
     passed = passed.groupBy("player_id").agg(F.sum("n").alias("n"))
     return (run.blocklist.join(first, "player_id", "left").join(passed, "player_id", "left")
             .select("player_id", "blocked_at", "first_drop_at", F.coalesce("n", F.lit(0)).alias("n_passed")))
+
+
+FLOOD_EPISODES_SQL = """
+with counts as (select player_id, ts_ms, count(*) as n from game_events group by all),
+ahead as (
+  select *, sum(n) over (partition by player_id order by ts_ms range between current row and 2999 following) >= 9 as dense
+  from counts),
+spans as (
+  select *, min(case when dense then ts_ms end)
+    over (partition by player_id order by ts_ms range between 2999 preceding and current row) as first from ahead),
+floods as (
+  select *, max(case when first = ts_ms then ts_ms end) over (partition by player_id order by ts_ms) as flood
+  from spans where first is not null)
+select player_id, make_timestamp(flood * 1000) as flood_start, make_timestamp(max(ts_ms) * 1000) as flood_end,
+       sum(n) as n_events
+from floods group by player_id, flood"""
+
+
+def flood_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Every flood of at least 9 events within 3 seconds, wherever it starts."""
+    use_utc(spark)
+    return floods.flood_episodes(tables.game_events(spark, base))
+
+
+MISSING_MESSAGE_RANGES_SQL = """
+with numbers as (select msg_index, max(ts_ms) as latest, min(ts_ms) as earliest from game_events group by msg_index),
+steps as (select *, lag(msg_index) over (order by msg_index) as before, lag(latest) over (order by msg_index) as ts_before_ms
+          from numbers)
+select before + 1 as first_missing, msg_index - 1 as last_missing, msg_index - before - 1 as n_missing, ts_before_ms,
+       earliest as ts_after_ms
+from steps where msg_index - before > 1"""
+
+
+def missing_message_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Ranges of producer sequence numbers that never arrived, to ask for them again."""
+    return audit.missing_ranges(tables.game_events(spark, base))
+
+
+FREQUENT_COPLAYERS_SQL = """
+with seen as (select distinct game_id, session_id, player_id from game_events),
+pairs as (select a.player_id, b.player_id as coplayer_id, count(*) as n_shared
+          from seen a join seen b using (game_id, session_id) where a.player_id <> b.player_id group by all)
+select player_id, row_number() over (partition by player_id order by n_shared desc, coplayer_id) as rank, coplayer_id, n_shared
+from pairs qualify rank <= 5"""
+
+
+def frequent_coplayers(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The players with whom each player shared most sessions."""
+    run = Run(spark, base, "frequent_coplayers")
+    seen = run.save(run.events.select(*coplayers.SESSION, "player_id").distinct(), "seen")
+    return coplayers.frequent_coplayers(seen, k)

@@ -19,6 +19,9 @@ from tests.helpers import diff, duck_rows, rows_of
 CASES = {
     "retention_cohorts": (insights.retention_cohorts, insights.RETENTION_COHORTS_SQL),
     "repeated_chat_texts": (insights.repeated_chat_texts, insights.REPEATED_CHAT_TEXTS_SQL),
+    "flood_episodes": (insights.flood_episodes, insights.FLOOD_EPISODES_SQL),
+    "missing_message_ranges": (insights.missing_message_ranges, insights.MISSING_MESSAGE_RANGES_SQL),
+    "frequent_coplayers": (insights.frequent_coplayers, insights.FREQUENT_COPLAYERS_SQL),
     "error_signatures": (insights.error_signatures, insights.ERROR_SIGNATURES_SQL),
 }
 
