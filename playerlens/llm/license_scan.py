@@ -1,14 +1,16 @@
 """License notices in texts: full license texts, standard file headers and one-line notices.
 
-One-line notices are found by a word that tells their license apart, such as
-"apache", and confirmed by aligning the words around it. Without its telling
-words a line is no notice: "released under the X license" fits every license.
+Every template is cut into word n-grams, and winnowing keeps the smallest hash
+of each few neighbours: so few fingerprints do, yet any longer run of words that
+a text shares with a template has one in common. An inverted index leads from a
+fingerprint to its places in templates. Where a text holds several of a template's
+fingerprints along one diagonal, the two are aligned word by word within a
+band around it. The alignment gives the matched share of the template and the span.
 
-Longer templates are found by their word n-grams, through an inverted index
-that leads from each n-gram to its places. Where a text holds enough of them
-along one diagonal, its words are compared with the template's. Changed and
-missing words lower the coverage but don't hide a notice. Licenses share many
-passages, so of templates that fit the same words the closest is reported.
+Changed, missing and added words lower the coverage but don't hide a notice. A
+one-line notice must hold every word of the license's name, since "released
+under the X license" fits every license. Licenses share many passages, so of
+templates that fit the same words the closest is reported.
 
 Words are runs of letters and digits; case and punctuation don't count. The
 templates fit in one task's memory, so texts are never shuffled. A null or
@@ -19,9 +21,10 @@ A notice that occurs twice is reported twice. Extra columns are ignored.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -30,20 +33,27 @@ from pyspark.sql import DataFrame, functions as F
 
 from playerlens.llm.ngrams import ngram_hashes
 
-# Short notices by SPDX identifier, as authors put them into files.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-}
-# The words that each of them must have, the rarest first.
-TELLING = {
-    "Apache-2.0": [b"apache", b"2"],
-    "MIT": [b"mit"],
-    "GPL-3.0-only": [b"gnu", b"general", b"3"],
-    "CC-BY-NC-4.0": [b"nc", b"cc", b"4"],
+# What one-line notices call each license, by SPDX identifier.
+NAMES = {
+    "AGPL-3.0-only": ["GNU Affero General Public License version 3", "GNU AGPL v3", "AGPLv3", "AGPL 3.0"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "Artistic-1.0-Perl": ["Artistic License 1.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
+    "CC0-1.0": ["CC0 1.0"],
+    "GPL-2.0-only": ["GNU General Public License, version 2", "GNU GPL version 2", "GNU GPL v2", "GPLv2", "GPL 2.0"],
+    "GPL-3.0-only": ["GNU General Public License, version 3", "GNU GPL version 3", "GNU GPL v3", "GPLv3", "GPL 3.0"],
+    "ISC": ["ISC License"],
+    "LGPL-2.0-only": ["GNU Library General Public License, version 2"],
+    "LGPL-2.1-only": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPLv2.1", "LGPL 2.1"],
+    "LGPL-3.0-only": ["GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPLv3", "LGPL 3.0"],
+    "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License 1.1", "Mozilla Public License, version 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL 2.0"],
 }
+# Words before "under" that belong to a one-line notice.
+VERBS = {b"licensed", b"released", b"distributed", b"published", b"available"}
 
 _GNU = (
     "{0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the "
@@ -72,7 +82,6 @@ for _short, (_work, _name, _versions) in _GNU_NAMES.items():
         _later = f"either version {_number} of the License, or (at your option) any later version"
         HEADERS[f"{_short}-{_version}-or-later"] = _GNU.format(_work, _name, _later)
 
-GRAM = 3
 LEAST_COVERAGE = 0.8
 ROWS_AT_ONCE = 1000
 
@@ -89,122 +98,169 @@ def _words(text: bytes) -> list[bytes]:
     return text.lower().translate(_TO_WORDS).split()
 
 
-def align(template: list[bytes], words: list[bytes]) -> tuple[int, int, int]:
-    """Best local alignment of a short template: the matched words and their span in ``words``."""
-    # Each cell: score, matches, first matched word, end of the last.
-    nothing = (0, 0, -1, -1)
-    above, best = [nothing] * (len(words) + 1), nothing
-    for wanted in template:
-        row = [nothing]
-        for at, word in enumerate(words):
-            score, matches, first, end = above[at]
-            if word == wanted:
-                here = (score + 2, matches + 1, at if first < 0 else first, at + 1)
-            else:
-                here = (score - 1, matches, first, end)
-            up, left = above[at + 1], row[at]
-            here = max(here, (up[0] - 1, *up[1:]), (left[0] - 1, *left[1:]), key=lambda c: c[0])
-            row.append(here if here[0] > 0 else nothing)
-            best = max(best, row[-1], key=lambda c: c[0])
-        above = row
-    return best[1], best[2], best[3]
-
-
-def short_notices(template: list[bytes], telling: list[bytes], words: list[bytes], least: float) -> list[tuple[int, int, int]]:
-    """Matched words and span of every one-line notice."""
-    found, done = [], 0
-    anchors = [at for at, word in enumerate(words) if word == telling[0]]
-    for at, following in zip(anchors, [*anchors[1:], len(words)]):
-        # Between its neighbours, each telling word has a notice of its own.
-        low, high = max(done, at - 2 * len(template)), min(following, at + 2 * len(template))
-        if sum(word in template for word in words[low:high]) < least * len(template):
-            continue
-        matches, first, end = align(template, words[low:high])
-        span = words[low + first : low + end]
-        if matches >= least * len(template) and all(word in span for word in telling):
-            found.append((matches, low + first, low + end))
-            done = low + end
-    return found
+@dataclass(frozen=True)
+class Template:
+    license: str
+    words: list[bytes]
+    name: frozenset  # places of the words that a notice can't do without
+
+    @property
+    def band(self) -> int:
+        """How far an alignment may stray from its diagonal: by words added, or missing."""
+        return 3 + len(self.words) // 20
 
 
-def long_notices(template: list[bytes], words: list[bytes], at: np.ndarray, place: np.ndarray, least: float) -> list[tuple[int, int, int]]:
-    """Matched words and span of every longer notice, given where the text holds which n-gram of the template."""
-    found, slack = [], len(template) // 4 + GRAM
-    while len(at) > len(template) // 10:
-        bins, count = np.unique((at - place) // slack, return_counts=True)
-        if count.max() <= len(template) // 10:
-            break
-        start = int(bins[count.argmax()]) * slack
-        low, high = max(0, start - slack), start + len(template) + 2 * slack
-        for _, _, end in found:
-            low = end if low < end <= start + slack else low
-        blocks = SequenceMatcher(None, template, words[low:high], autojunk=False).get_matching_blocks()
-        firm = [i for i, block in enumerate(blocks) if block.size >= GRAM]
-        inside = blocks[firm[0] : firm[-1] + 1] if firm else []
-        matches = sum(block.size for block in inside)
-        if matches >= least * len(template):
-            found.append((matches, low + inside[0].b, low + inside[-1].b + inside[-1].size))
-            outside = (at < found[-1][1]) | (at >= found[-1][2])
-            at, place = at[outside], place[outside]
-        rest = (at - place) // slack != start // slack
-        at, place = at[rest], place[rest]
+def one_line_templates() -> list[Template]:
+    """Per license: "under" each of its names, and its identifier as file headers give it."""
+    found = []
+    for license, names in NAMES.items():
+        ids = [license, license.replace("-only", "-or-later"), license.removesuffix("-only")]
+        # A name of one word is found together with the word before it.
+        single = [name for name in names if len(_words(name.encode())) == 1]
+        for start, ends in ((["under"], names), (["under the"], single), (["under the terms of"], names), (["SPDX", "License", "Identifier"], sorted(set(ids)))):
+            for end in ends:
+                words, name = _words(" ".join([*start, end]).encode()), len(_words(end.encode()))
+                found.append(Template(license if end not in ids else end, words, frozenset(range(len(words) - name, len(words)))))
     return found
 
 
+def long_templates() -> list[Template]:
+    """Standard headers and full texts."""
+    return [Template(name, _words(text.encode()), frozenset()) for name, text in [*HEADERS.items(), *license_texts().items()]]
+
+
+def winnowed(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Places of the smallest hash of each ``window`` neighbours; of all together, if fewer."""
+    if len(hashes) <= window:
+        return np.array([hashes.argmin()]) if len(hashes) else np.zeros(0, dtype=np.int64)
+    neighbours = np.lib.stride_tricks.sliding_window_view(hashes, window)
+    return np.unique(neighbours.argmin(axis=1) + np.arange(len(neighbours)))
+
+
+def align(template: np.ndarray, words: np.ndarray, diagonal: int, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Best local alignment near a diagonal: the places matched in ``template`` and in ``words``.
+
+    A match counts 2, a changed, missing or added word -1. Word numbers are compared; -1 matches nothing."""
+    width, low = 2 * band + 1, diagonal - band
+    near = np.full(len(template) + width, -1)
+    a, b = max(0, low), max(0, min(len(words), low + len(near)))
+    near[a - low : b - low] = words[a:b]
+    column = np.arange(width)
+    score = np.zeros((len(template) + 1, width + 1), dtype=np.int32)  # the last column stays 0
+    for i, wanted in enumerate(template):
+        same = near[i : i + width] == wanted
+        row = np.maximum(score[i, :-1] + np.where(same, 2, -1), np.maximum(score[i, 1:] - 1, 0))
+        score[i + 1, :-1] = np.maximum.accumulate(row + column) - column
+    i, b = np.unravel_index(score.argmax(), score.shape)
+    matched = []
+    while i and score[i, b] > 0:
+        if near[i - 1 + b] == template[i - 1] and score[i, b] == score[i - 1, b] + 2:
+            matched.append((i - 1, i - 1 + b + low))
+            i -= 1
+        elif score[i, b] == score[i - 1, b] - 1:
+            i -= 1
+        elif score[i, b] == score[i - 1, b + 1] - 1:
+            i, b = i - 1, b + 1
+        else:
+            b -= 1
+    places = np.array(matched[::-1], dtype=np.int64).reshape(-1, 2)
+    return places[:, 0], places[:, 1]
+
+
+class Scanner:
+    """Templates that share an n-gram size and a winnowing window, with their index."""
+
+    def __init__(self, templates: list[Template], gram: int, window: int, least: float):
+        self.templates, self.gram, self.window, self.least = templates, gram, window, least
+        self.number = {w: i for i, w in enumerate(sorted({w for t in templates for w in t.words}))}
+        self.coded = [self.numbers(t.words) for t in templates]
+        self.kept, index = [], defaultdict(list)
+        for t, hashes in enumerate(ngram_hashes([x.words for x in templates], gram)):
+            # Of a one-line notice only n-grams within the name tell anything.
+            first = min(templates[t].name, default=0)
+            first = min(first, max(0, len(hashes) - 1))
+            places = winnowed(hashes[first:], window) + first
+            self.kept.append(len(places))
+            for place in places.tolist():
+                index[int(hashes[place])].append((t, place))
+        self.index = dict(index)
+        self.prints = np.array(sorted(index), dtype=np.uint64)
+
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        return np.array([self.number.get(w, -1) for w in words], dtype=np.int64)
+
+    def notices(self, words: list[bytes], hashes: np.ndarray) -> list[tuple]:
+        """License, template size, matched words and span of every notice, overlaps included."""
+        nearest = np.minimum(np.searchsorted(self.prints, hashes), len(self.prints) - 1)
+        hits = np.flatnonzero(self.prints[nearest] == hashes)
+        if not len(hits):
+            return []
+        diagonals, found, coded = defaultdict(list), [], self.numbers(words)
+        for at in hits.tolist():
+            for t, place in self.index[int(hashes[at])]:
+                diagonals[t].append(at - place)
+        for t, held in diagonals.items():
+            template, held = self.templates[t], np.sort(held)
+            for near in np.split(held, np.flatnonzero(np.diff(held) > template.band) + 1):
+                while len(near) > self.kept[t] // 10:
+                    spread = np.searchsorted(near, near + template.band, side="right") - np.arange(len(near))
+                    first = int(spread.argmax())
+                    if spread[first] <= self.kept[t] // 10:
+                        break
+                    inside = near[first : first + spread[first]]
+                    place, at = align(self.coded[t], coded, int(np.median(inside)), template.band)
+                    if len(place) >= self.least * len(template.words) and template.name <= set(place.tolist()):
+                        start = int(at[0])
+                        if template.name and start and words[start] == b"under" and words[start - 1] in VERBS:
+                            start -= 1
+                        found.append((template.license, len(template.words), len(place), start, int(at[-1]) + 1))
+                    near = np.delete(near, slice(first, first + spread[first]))
+        return found
+
+
+def closest(found: list[tuple]) -> list[tuple]:
+    """Of notices that overlap, the one with the most words in common and the fewest others stays."""
+    fit = lambda one: (2 * one[2] ** 2 / (one[1] + max(one[4] - one[3], one[1])), one[2])
+    chosen = []  # by start; they don't overlap
+    for one in sorted(found, key=fit, reverse=True):
+        at = bisect(chosen, one[3], key=lambda other: other[3])
+        if (not at or chosen[at - 1][4] <= one[3]) and (at == len(chosen) or chosen[at][3] >= one[4]):
+            chosen.insert(at, one)
+    return chosen
+
+
+def scanners(least: float = LEAST_COVERAGE) -> list[Scanner]:
+    """One-line notices are too short to leave any n-gram out."""
+    return [Scanner(one_line_templates(), 2, 1, least), Scanner(long_templates(), 3, 4, least)]
+
+
 def find_notices(
     docs: DataFrame, least_coverage: float = LEAST_COVERAGE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per notice: the id, ``license``, ``coverage`` of the template, and the span ``start`` to ``end``.
 
     Spans count characters; ``end`` is exclusive."""
-    lines = [(name, _words(text.encode()), TELLING[name]) for name, text in NOTICES.items()]
-    longer = [(name, _words(text.encode())) for name, text in [*HEADERS.items(), *license_texts().items()]]
-    index = defaultdict(list)
-    for t, hashes in enumerate(ngram_hashes([words for _, words in longer], GRAM)):
-        for place, gram in enumerate(hashes.tolist()):
-            index[gram].append((t, place))
-    index = dict(index)
-    fingerprints = np.array(sorted(index), dtype=np.uint64)
-
-    def notices(text: str, words: list[bytes], grams: np.ndarray, hits: np.ndarray) -> list[tuple]:
-        found = []
-        for name, template, telling in lines:
-            if telling[0] in words:
-                found += [(name, len(template), *one) for one in short_notices(template, telling, words, least_coverage)]
-        places = defaultdict(list)
-        for at in hits.tolist():
-            for t, place in index[int(grams[at])]:
-                places[t].append((at, place))
-        for t, held in places.items():
-            name, template = longer[t]
-            if len(held) > len(template) // 10:
-                at, place = np.array(held).T
-                found += [(name, len(template), *one) for one in long_notices(template, words, at, place, least_coverage)]
-        # Of notices that overlap, the one with the most words in common and the fewest others stays.
-        fit = lambda one: 2 * one[2] ** 2 / (one[1] + one[4] - one[3])
-        chosen = []
-        for one in sorted(found, key=fit, reverse=True):
-            if all(one[4] <= other[3] or one[3] >= other[4] for other in chosen):
-                chosen.append(one)
-        spans = [m.span() for m in _WORD.finditer(text)] if chosen else []
-        chosen.sort(key=lambda one: one[3])
-        return [(name, matches / size, spans[first][0], spans[end - 1][1]) for name, size, matches, first, end in chosen]
+    kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))
 
     @F.arrow_udf("array<struct<license:string,coverage:double,start:int,end:int>>")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(
-            pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())])
-        )
+        held = scanners(least_coverage)
         for batch in batches:
             for at in range(0, len(batch), ROWS_AT_ONCE):
                 texts = batch.slice(at, ROWS_AT_ONCE)
                 words = [_words(t or b"") for t in texts.cast(pa.binary()).to_pylist()]
-                found = []
-                for i, grams in enumerate(ngram_hashes(words, GRAM)):
-                    nearest = np.minimum(np.searchsorted(fingerprints, grams), len(fingerprints) - 1)
-                    hits = np.flatnonzero(fingerprints[nearest] == grams)
-                    rows = notices(texts[i].as_py(), words[i], grams, hits)
-                    found.append([dict(zip(("license", "coverage", "start", "end"), row)) for row in rows])
-                yield pa.array(found, kind)
+                found = [[] for _ in words]
+                for scanner in held:
+                    for i, hashes in enumerate(ngram_hashes(words, scanner.gram)):
+                        picked = winnowed(hashes, scanner.window) if scanner.window > 1 else slice(None)
+                        marked = np.zeros_like(hashes)  # 0 is nobody's fingerprint
+                        marked[picked] = hashes[picked]
+                        found[i] += scanner.notices(words[i], marked)
+                rows = []
+                for i, notices in enumerate(map(closest, found)):
+                    spans = [m.span() for m in _WORD.finditer(texts[i].as_py())] if notices else []
+                    rows.append([{"license": name, "coverage": matches / size, "start": spans[first][0], "end": spans[end - 1][1]}
+                                 for name, size, matches, first, end in notices])
+                yield pa.array(rows, kind)
 
     return docs.select(id_col, F.explode(scan(text_col)).alias("notice")).select(id_col, "notice.*")
