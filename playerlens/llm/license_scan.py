@@ -117,7 +117,7 @@ def one_line_templates() -> list[Template]:
         ids = [license, license.replace("-only", "-or-later"), license.removesuffix("-only")]
         # A name of one word is found together with the word before it.
         single = [name for name in names if len(_words(name.encode())) == 1]
-        for start, ends in ((["under"], names), (["under the"], single), (["under the terms of"], names), (["SPDX", "License", "Identifier"], sorted(set(ids)))):
+        for start, ends in ((["under"], names), (["under the"], single), (["under the terms of"], names), (["under the terms of the"], single), (["SPDX", "License", "Identifier"], sorted(set(ids)))):
             for end in ends:
                 words, name = _words(" ".join([*start, end]).encode()), len(_words(end.encode()))
                 found.append(Template(license if end not in ids else end, words, frozenset(range(len(words) - name, len(words)))))
