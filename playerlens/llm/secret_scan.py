@@ -24,12 +24,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from playerlens.llm.common import stored
-from playerlens.operators.joins import sized_broadcast
 
 KINDS = ("assign", "access", "hex", "opaque")
 OPAQUE = KINDS.index("opaque")
@@ -43,6 +44,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _OPAQUE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+BROADCAST_SECRETS = 500_000
 _MIXED = (re.compile("[a-z]"), re.compile("[A-Z]"), re.compile("[0-9]"))
 
 _HIT = T.StructType(
@@ -64,9 +66,11 @@ def candidates(text: str | None) -> list[tuple[int, int, int, str]]:
         found += [(m.start(), 0, m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
-    taken = list(found)
+    taken = sorted((s, e) for s, _, e, _ in found)
+    starts, reach = [s for s, _ in taken], [0, *accumulate((e for _, e in taken), max)]
     for m in _OPAQUE.finditer(text):
-        if all(p.search(m[0]) for p in _MIXED) and not any(s < m.end() and m.start() < e for s, _, e, _ in taken):
+        # Nothing found that starts before its end reaches into it.
+        if reach[bisect_left(starts, m.end())] <= m.start() and all(p.search(m[0]) for p in _MIXED):
             found.append((m.start(), OPAQUE, m.end(), m[0]))
     return [(s, k, e, hashlib.sha256(v.encode()).hexdigest()) for s, k, e, v in sorted(found)]
 
@@ -150,6 +154,9 @@ def redact_live_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .dropDuplicates(["row_key"])
     )
     live = stored(live.select(F.col("row_key").alias("_secret_row"), F.col("secrets").alias("_secret_spans")), "live")
-    joined = docs.join(sized_broadcast(live), _row_key(id_col, text_col) == F.col("_secret_row"), "left")
+    # Each secret takes about 100 bytes; of more than fit in memory, Spark chooses how to join.
+    held = live.agg(F.sum(F.size("_secret_spans"))).first()[0] or 0
+    live = F.broadcast(live) if held <= BROADCAST_SECRETS else live
+    joined = docs.join(live, _row_key(id_col, text_col) == F.col("_secret_row"), "left")
     redacted = _cut(F.col(text_col), F.col("_secret_spans"), F.lit(mask))
     return joined.select(*[redacted.alias(c) if c == text_col else F.col(c) for c in docs.columns])
