@@ -17,6 +17,7 @@ from playerlens.plans.jobs import Run
 from playerlens.session import use_utc
 from playerlens.sources import tables
 from playerlens.sources.lists import load_allowlist, load_blocklist
+from playerlens.sources.sinks import append_new
 
 RETENTION_COHORTS_SQL = """
 with days as (select distinct game_id, player_id, cast(make_timestamp(ts_ms * 1000) as date) as day from game_events),
@@ -146,11 +147,16 @@ def player_profile_job(spark: SparkSession, base: str) -> DataFrame:
         (-F.col("top.role")).alias("top_role_id"), "blocked_at", F.coalesce("is_exempt", F.lit(False)).alias("is_exempt")), "profiles")
 
 
-def blocklist_history(spark: SparkSession, base: str) -> DataFrame:
-    """Every block that detection added, second by second of arrival, with the window that caused it."""
+def blocklist_history(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Every block that detection added, second by second of arrival, with the window that caused it.
+
+    The table ``history`` in ``state`` takes each block once, however often the job runs."""
     run = Run(spark, base, "blocklist_history")
     window = F.window(timestamp_of_ms("ts_ms"), run.s.window)
     arrived = run.events.select("player_id", window.alias("window"), F.date_trunc("second", "ingest_ts").alias("batch_start"))
+    # Few windows have enough events; only theirs are put in order.
+    busy = run.save(arrived.groupBy("player_id", "window").count().where(F.col("count") >= run.s.flood_threshold).drop("count"), "busy")
+    arrived = arrived.join(sized_broadcast(busy), ["player_id", "window"], "left_semi")
     # A window offends in the second that brings the event which reaches the threshold.
     by_arrival = Window.partitionBy("player_id", "window").orderBy("batch_start")
     offending = arrived.withColumn("n", F.row_number().over(by_arrival)).where(F.col("n") == run.s.flood_threshold)
@@ -160,8 +166,11 @@ def blocklist_history(spark: SparkSession, base: str) -> DataFrame:
     before = Window.partitionBy("player_id").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
     found = found.join(stored, "player_id", "left").withColumn("replaced_at", F.least("stored", F.min("window.end").over(before)))
     added = found.where("replaced_at IS NULL OR window.end < replaced_at")
-    return run.save(added.select("batch_start", "player_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("blocked_at"),
-                                 "replaced_at", (F.col("batch_start") + F.expr("INTERVAL 1 SECOND")).alias("effective_at")), "history")
+    added = run.save(added.select(
+        "batch_start", "player_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("blocked_at"),
+        "replaced_at", (F.col("batch_start") + F.expr("INTERVAL 1 SECOND")).alias("effective_at")), "found")
+    append_new(added, f"{state or run.dir}/history", "batch_start", "player_id")
+    return added
 
 
 def live_block_latency(spark: SparkSession, base: str, wait: str = "0 seconds") -> DataFrame:

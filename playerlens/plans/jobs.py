@@ -134,7 +134,9 @@ def flood_block_job(spark: SparkSession, base: str, **kept: str) -> DataFrame:
 def lift_blocks_job(spark: SparkSession, base: str, players: DataFrame | None = None, **kept: str) -> DataFrame:
     """Lift the blocks of ``players`` (default: the allowlisted) and give back
     the events that the blocks had removed. Windows of the past don't block the
-    players again."""
+    players again.
+
+    With a ``state`` folder the events are added to its ``clean_events`` table."""
     run = Run(spark, base, "lift_blocks", **kept)
     players = load_allowlist(tables.allowlist(spark, base)) if players is None else players.select("player_id").distinct()
     players = run.save(players, "players")
@@ -151,7 +153,10 @@ def lift_blocks_job(spark: SparkSession, base: str, players: DataFrame | None =
         return run.events.limit(0)
     starts = load_blocklist(lifted[0])
     removed = run.events.join(sized_broadcast(starts), "player_id").where(timestamp_of_ms("ts_ms") >= F.col("blocked_at"))
-    return run.save(removed.select(*run.events.columns), "returned_events")
+    removed = run.save(removed.select(*run.events.columns), "returned_events")
+    if run.state is not None:  # the lasting table of clean events
+        removed.write.mode("append").parquet(f"{run.state}/clean_events")
+    return removed
 
 
 def clean_events_job(spark: SparkSession, base: str) -> DataFrame:
@@ -247,12 +252,22 @@ def split_rejects(spark: SparkSession, base: str) -> DataFrame:
     return _ingest(spark, base)[1]
 
 
-def replay_rejects_job(spark: SparkSession, base: str) -> DataFrame:
+RECORD_KEY = ["kafka_partition", "kafka_offset"]
+
+
+def replay_rejects_job(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Repair quarantined records whose producer fault is known and ingest them
-    after all; the others stay in quarantine, unchanged."""
+    after all; the others stay in quarantine, unchanged.
+
+    The tables ``events`` and ``quarantine`` in ``state`` take each record once, however often the job runs."""
     run = Run(spark, base, "replay_rejects")
     parsed = parse_values(_ingest(spark, base)[1].withColumnRenamed("reason", "first_reason"), repair=True).withColumn("usable", F.col("reason").isNull().cast("int"))
-    return accepted_events(run.save(parsed, "replayed", ["usable"]).where("usable = 1"))
+    parsed = run.save(parsed, "replayed", ["usable"])
+    repaired = accepted_events(parsed.where("usable = 1"))
+    sinks.append_new(repaired, f"{state or run.dir}/events", *RECORD_KEY)
+    still_bad = parsed.where("usable = 0").select(*RECORD_KEY, "value", F.col("first_reason").alias("reason"))
+    sinks.append_new(still_bad, f"{state or run.dir}/quarantine", *RECORD_KEY)
+    return repaired
 
 
 def blocking_impact(spark: SparkSession, base: str) -> DataFrame:

@@ -61,13 +61,13 @@ def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
     return batches.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def append_new(df: DataFrame, path: str, key: str) -> None:
+def append_new(df: DataFrame, path: str, *key: str) -> None:
     """Append the rows whose ``key`` is not in the table at ``path`` yet (the
     table is created on first use), so reruns of a job add nothing."""
     spark = df.sparkSession
     fresh = df
     if exists(spark, path):
-        fresh = df.join(spark.read.parquet(path).select(key), key, "left_anti")
+        fresh = df.join(spark.read.parquet(path).select(*key), list(key), "left_anti")
     fresh.write.mode("append").parquet(path)
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playerlens.operators import coplayers, floods, metrics, moderation
-from playerlens.plans import jobs, upkeep
+from playerlens.plans import insights, jobs, upkeep
 from playerlens.sources import tables
 from playerlens.sources.lists import load_allowlist, load_blocklist
 from tests.conftest import sf_dir
@@ -132,3 +132,18 @@ def test_active_players_over_several_days(spark, tmp_path):
         for (game, day), n in found.items():
             exact = len(set().union(*[seen.get((game, day - i * DAY), set()) for i in range(days)]))
             assert abs(n - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("job, table", [(jobs.replay_rejects_job, "events"), (insights.blocklist_history, "history")])
+def test_lasting_tables_take_each_row_once(spark, tmp_path, job, table):
+    first = rows_of(job(spark, sf_dir("odd"), state=str(tmp_path)))
+    assert rows_of(job(spark, sf_dir("odd"), state=str(tmp_path))) == first
+    assert first and rows_of(spark.read.parquet(f"{tmp_path}/{table}"), list(spark.read.parquet(f"{tmp_path}/{table}").columns)) == first
+
+
+def test_returned_events_join_the_clean_ones_once(spark, tmp_path):
+    base, state = sf_dir("sf0.01"), str(tmp_path)
+    players = load_blocklist(tables.blocklist(spark, base))
+    first = rows_of(jobs.lift_blocks_job(spark, base, players, state=state))
+    assert first and not rows_of(jobs.lift_blocks_job(spark, base, players, state=state))
+    assert rows_of(spark.read.parquet(f"{state}/clean_events")) == first
