@@ -120,6 +120,7 @@ def manifest(rows: DataFrame, leaf: Column, id_col: str, group_col: str, kept: d
     kept = {id_col: F.col(id_col)} | (kept or {})
     group = F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit(""))
     leaves = rows.select(group.alias("_group"), leaf.alias("node"), F.col(id_col).alias("_id"), F.struct(*[c.alias(n) for n, c in kept.items()]).alias("kept"))
+    leaves = stored(leaves, "digests")  # sorting looks at its input twice, and texts are hashed once
     blocks = _blocks(_numbered(leaves, "leaves", "_id", "node"), "blocks", "kept")
     tops = stored(_climb(_roots(blocks), "tops"), "subroots")
     groups = tops.where("_at = 0").select(F.lit("").alias("_group"), F.col("_group").alias("_name"), F.col("top").alias("node"))
