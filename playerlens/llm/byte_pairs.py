@@ -31,7 +31,7 @@ from pyspark.sql import Column, functions as F
 from playerlens.llm.byte_tokens import read_ranks
 
 TOKENS = "struct<ids:array<int>,ends:array<int>>"
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE, ROWS_AT_ONCE = 1 << 20, 500
 STRETCH = 64
 CACHED_SLICES, SHORT_BYTES = 200_000, 64
 NO_RANK = 1 << 30
@@ -48,12 +48,13 @@ ENDINGS_1, ENDINGS_2 = ("s", "t", "m", "d"), ("re", "ve", "ll")
 @lru_cache(1)
 def _classes() -> np.ndarray:
     """The class of every code point, as the tokenizer library's own Unicode tables have it."""
-    points = [i for i in range(0x110000) if not 0xD800 <= i < 0xE000]
-    text, single = "".join(map(chr, points)), {bytes([i]): i for i in range(256)}
-    table = np.full(0x110000, SIGN, dtype=np.uint8)
+    single, table = {bytes([i]): i for i in range(256)}, np.full(0x110000, SIGN, dtype=np.uint8)
     for name, kind in ((r"\p{L}", LETTER), (r"\p{N}", DIGIT), (r"\s", WHITE)):
-        held = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single, special_tokens={}).encode_ordinary(text)
-        table[np.frombuffer(bytes(held).decode().encode("utf-32-le"), dtype="<u4")] = kind
+        members = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single, special_tokens={})
+        for start in range(0, 0x110000, 0x800):
+            if start != 0xD800:  # halves of surrogate pairs are no characters
+                held = bytes(members.encode_ordinary("".join(map(chr, range(start, start + 0x800)))))
+                table[np.frombuffer(held.decode().encode("utf-32-le"), dtype="<u4")] = kind
     return table
 
 
@@ -173,7 +174,7 @@ class _Encoder:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.merged[at], NO_RANK)
 
-    def _merge_short(self, pieces: list[bytes]) -> list[list[int]]:
+    def _merge_short(self, pieces: list[bytes]) -> list[bytes]:
         """:func:`merge_pairs` of many short slices side by side, one merge in each at a time."""
         lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
         tokens, line = self.of_byte[np.frombuffer(b"".join(pieces), dtype=np.uint8)], np.repeat(np.arange(len(pieces)), lengths)
@@ -195,14 +196,15 @@ class _Encoder:
             rank[at[at == len(rank) - 1]] = NO_RANK
             rank[beside] = np.where(line[beside] == line[beside + 1], self._rank(tokens[beside], tokens[beside + 1]), NO_RANK)
         line, tokens = map(np.concatenate, zip(*done))
-        tokens = tokens[np.argsort(line, kind="stable")].tolist()
-        ends = np.cumsum(np.bincount(line, minlength=len(pieces))).tolist()
+        tokens = tokens[np.argsort(line, kind="stable")].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(np.bincount(line, minlength=len(pieces)))).tolist()
         return [tokens[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _ids(self, pieces: list[bytes]) -> list[list[int]]:
+    def _ids(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each slice, as 4 bytes each."""
         new = [p for p in pieces if p not in self.known]
         short = [p for p in new if len(p) <= SHORT_BYTES]
-        found = {p: merge_pairs(p, self.ranks) for p in new if len(p) > SHORT_BYTES}
+        found = {p: np.array(merge_pairs(p, self.ranks), dtype=np.int32).tobytes() for p in new if len(p) > SHORT_BYTES}
         if short:
             if len(self.known) > CACHED_SLICES:
                 self.known = {}
@@ -215,8 +217,8 @@ class _Encoder:
         places = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
         slices = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, places, pa.py_buffer(data)]).dictionary_encode()
         ids = self._ids(slices.dictionary.to_pylist())
-        which, counts = slices.indices.to_numpy(), np.array([len(x) for x in ids], dtype=np.int64)
-        pool, offset = np.array([i for x in ids for i in x], dtype=np.int32), np.cumsum(counts) - counts
+        which, counts = slices.indices.to_numpy(), np.array([len(x) // 4 for x in ids], dtype=np.int64)
+        pool, offset = np.frombuffer(b"".join(ids), dtype=np.int32), np.cumsum(counts) - counts
         held = np.append(0, np.cumsum(counts[which]))
         found = pool[np.repeat(offset[which] - held[:-1], counts[which]) + np.arange(held[-1])]
         # Tokens before each text's start, and each token's end within its text.
@@ -227,7 +229,7 @@ class _Encoder:
 
 
 def _chunks(texts: pa.Array) -> Iterator[tuple[bytes, np.ndarray]]:
-    """The texts' bytes and the edges between texts, a few megabytes at a time."""
+    """The texts' bytes and the edges between texts, about a megabyte at a time."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     edges = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data, at = texts.buffers()[2], 0
@@ -245,8 +247,8 @@ def encode(text: Column, ranks: dict[bytes, int] | None = None) -> Column:
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(ranks)
         for batch in batches:
-            found = [encoder(data, edges) for data, edges in _chunks(batch)]
-            yield pa.concat_arrays(found) if found else pa.array([], encoder(b"", np.zeros(1, dtype=np.int64)).type)
+            for data, edges in _chunks(batch):
+                yield encoder(data, edges)
 
     return tokens(text)
 
@@ -262,11 +264,12 @@ def decode(tokens: Column, ranks: dict[bytes, int] | None = None) -> Column:
     def joined(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         by_id = pa.array(pieces, pa.large_binary())
         for batch in ids:
-            lists, ends = batch.field("ids"), batch.field("ends")
-            data = by_id.take(lists.flatten()).buffers()[2]
-            cuts, ends = np.array(ends.offsets), np.append(ends.values.to_numpy(), 0)
-            sizes = np.where(np.diff(cuts) > 0, ends[cuts[1:] - 1], 0)
-            edges = pa.py_buffer(np.append(0, np.cumsum(sizes)).astype(np.int64))
-            yield pa.Array.from_buffers(pa.large_binary(), len(batch), [None, edges, data]).cast(pa.binary())
+            last = np.append(batch.field("ends").values.to_numpy(), 0)
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.field("ids").slice(at, ROWS_AT_ONCE)
+                cuts, data = np.array(rows.offsets), by_id.take(rows.flatten()).buffers()[2]
+                sizes = np.where(np.diff(cuts) > 0, last[cuts[1:] - 1], 0)
+                edges = pa.py_buffer(np.append(0, np.cumsum(sizes)).astype(np.int64))
+                yield pa.Array.from_buffers(pa.large_binary(), len(rows), [None, edges, data]).cast(pa.binary())
 
     return joined(tokens)
