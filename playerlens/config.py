@@ -17,6 +17,9 @@ class Settings:
     flood_threshold: int = 9
     idle_threshold: int = 4
     mask: str = "***"
+    # Up to this many vocabulary words are searched by one pattern; longer
+    # vocabularies are joined to the chat instead.
+    pattern_words: int = 5000
     # Pauses longer than this split playtime into separate sittings.
     max_gap_ms: int = 300_000
     # Lists (allowlist, blocklist) are broadcast only up to this many rows;

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from playerlens.operators import phrases
 from playerlens.operators.sequence import with_previous
-from playerlens.config import CHAT
+from playerlens.config import CHAT, DEFAULTS
 from playerlens.functions.text import contains_any, literal_alternation, member_player_id
 from playerlens.functions.time import timestamp_of_ms
 from playerlens.sources.lists import load_allowlist, load_vocabulary
@@ -90,21 +91,25 @@ def dedup_events(events: DataFrame) -> DataFrame:
     return firsts.select(*[flat[c].alias(c) for c in cols])
 
 
-def chat_word_hits(events: DataFrame, words: DataFrame) -> DataFrame:
+def chat_word_hits(events: DataFrame, words: DataFrame, pattern_words: int = DEFAULTS.pattern_words) -> DataFrame:
     """How many chat messages (and distinct players) contain each vocabulary
     word as a literal, case-sensitive substring; every word gets a row.
 
     Messages without any word are passed over by one pattern. The others keep
     the words they contain with a higher-order ``filter`` over the vocabulary:
-    one pass, no join, whole messages."""
+    one pass, no join, whole messages. A vocabulary of more than
+    ``pattern_words`` is joined to the messages instead."""
     vocab = load_vocabulary(words)
-    listed = [r["word"] for r in vocab.collect()]
-    if not listed:
-        return vocab.select("word", F.lit(0).cast("bigint").alias("n_messages"),
-                            F.lit(0).cast("bigint").alias("n_players"))
-    chat = events.where((F.col("action_type") == CHAT) & contains_any(F.col("mes_content"), literal_alternation(listed)))
-    found = F.filter(F.array(*[F.lit(w) for w in listed]), lambda w: F.instr(F.col("mes_content"), w) > 0)
-    hits = chat.select("player_id", F.explode(found).alias("word"))
+    chat = events.where(F.col("action_type") == CHAT)
+    if phrases.is_long(vocab, pattern_words):
+        text = F.col("mes_content").alias("text")
+        matches = phrases.phrase_matches(chat.select(text), vocab.withColumnRenamed("word", "phrase"))
+        hits = chat.select("player_id", text).join(matches, "text").withColumnRenamed("phrase", "word")
+    else:
+        listed = [r["word"] for r in vocab.collect()]
+        chat = chat.where(contains_any(F.col("mes_content"), literal_alternation(listed)))
+        found = F.filter(F.array(*[F.lit(w) for w in listed]).cast("array<string>"), lambda w: F.instr(F.col("mes_content"), w) > 0)
+        hits = chat.select("player_id", F.explode(found).alias("word"))
     counted = hits.groupBy("word").agg(F.count(F.lit(1)).alias("n_messages"),
                                        F.count_distinct("player_id").alias("n_players"))
     return (vocab.join(counted, "word", "left")

@@ -7,8 +7,13 @@ one of three merge modes: overwrite, add, or insert-if-absent.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, functions as F
 
+from playerlens.operators.joins import sized_broadcast
+
 KEY = ["game_id", "session_id", "player_id"]
 COUNTER_COLUMNS = KEY + ["total_events", "last_seen_ms", "expires_at"]
 
@@ -50,18 +55,32 @@ def merge_counters(stored: DataFrame, new_totals: DataFrame, mode: str = "overwr
                     expires.alias("expires_at"))
 
 
-def prune_state(counters: DataFrame, as_of, removals: list[tuple] | None = None) -> DataFrame:
+def prune_state(counters: DataFrame, as_of, removals: DataFrame | list[tuple] | None = None) -> DataFrame:
     """Retention: keep rows whose expiry is null or strictly after ``as_of``
-    and whose key starts with none of ``removals`` (a game id, or a
-    (game id, session id) pair)."""
-    keep = F.col("expires_at").isNull() | (F.col("expires_at") > F.lit(as_of).cast("timestamp"))
-    for prefix in removals or []:
-        prefix = prefix if isinstance(prefix, (tuple, list)) else (prefix,)
-        match = F.lit(True)
-        for col, value in zip(KEY, prefix):
-            match = match & (F.col(col) == F.lit(value))
-        keep = keep & ~match
-    return counters.where(keep)
+    and whose key starts with none of ``removals``.
+
+    A removal is a game id, a (game id, session id) pair or a whole key. Long
+    lists come as a table with the key's columns, null where a prefix ends;
+    each length of prefix is one anti-join, whatever the number of rows."""
+    kept = counters.where(F.col("expires_at").isNull() | (F.col("expires_at") > F.lit(as_of).cast("timestamp")))
+    if removals is None:
+        return kept
+    if not isinstance(removals, DataFrame):
+        rows = [tuple(r) if isinstance(r, (tuple, list)) else (r,) for r in removals]
+        schema = ", ".join(f"{c} bigint" for c in KEY)
+        removals = counters.sparkSession.createDataFrame([r + (None,) * (len(KEY) - len(r)) for r in rows], schema)
+    for length in range(1, len(KEY) + 1):
+        ends = [F.col(c).isNotNull() if i < length else F.col(c).isNull() for i, c in enumerate(KEY)]
+        kept = kept.join(sized_broadcast(removals.where(reduce(and_, ends)).select(*KEY[:length]).distinct()), KEY[:length], "left_anti")
+    return kept.select(*counters.columns)
+
+
+def finished_sessions(counters: DataFrame, as_of, quiet: str) -> DataFrame:
+    """Totals of the sessions in which no counter has changed for ``quiet`` up to ``as_of``."""
+    until = F.unix_millis(F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {quiet}"))
+    totals = counters.groupBy("game_id", "session_id").agg(
+        F.count(F.lit(1)).alias("n_players"), F.sum("total_events").alias("total_events"), F.max("last_seen_ms").alias("last_seen_ms"))
+    return totals.where(F.col("last_seen_ms") <= until)
 
 
 def silence_by_batch(events: DataFrame, last_batch_second) -> DataFrame:

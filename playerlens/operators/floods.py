@@ -8,6 +8,8 @@ are spread over many tasks and each bucket still sees all it needs.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from playerlens.config import DEFAULTS
@@ -71,3 +73,25 @@ def with_removed(blocks: DataFrame, events: DataFrame) -> DataFrame:
                .groupBy("b.player_id", "b.block_start").agg(F.count(F.lit(1)).alias("n_removed")))
     found = blocks.join(removed, ["player_id", "block_start"], "left")
     return found.withColumn("n_removed", F.coalesce("n_removed", F.lit(0).cast("bigint"))).select(*blocks.columns, "n_removed")
+
+
+def compare_rules(events: DataFrame, allowed: DataFrame, lengths: list[int], thresholds: list[int]) -> DataFrame:
+    """What each pair of window length (seconds) and threshold would catch.
+
+    Events are counted once, in windows that divide all lengths; the longer
+    windows add those counts up."""
+    step = gcd(*lengths) * 1000
+    start = lambda ms, length: ms - F.pmod(ms, F.lit(length))
+    counted = events.groupBy("player_id", start(F.col("ts_ms"), step).alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    wider = F.explode(F.array(*[F.struct(F.lit(s).alias("window_seconds"), start(F.col("at"), s * 1000).alias("at")) for s in lengths]))
+    windows = (counted.select("player_id", "n", wider.alias("w"))
+               .groupBy("player_id", "w").agg(F.sum("n").alias("n")).where(F.col("n") >= min(thresholds)))
+    reached = F.explode(F.filter(F.array(*[F.lit(t) for t in thresholds]), lambda t: t <= F.col("n")))
+    players = (windows.select("player_id", "w.window_seconds", "n", reached.alias("threshold"))
+               .groupBy("window_seconds", "threshold", "player_id").agg(F.count(F.lit(1)).alias("n_hits"), F.sum("n").alias("n_events")))
+    exempt = sized_broadcast(allowed.select("player_id").distinct().withColumn("exempt", F.lit(1)))
+    found = players.join(exempt, "player_id", "left").groupBy("window_seconds", "threshold").agg(
+        F.sum("n_hits").alias("n_hits"), F.sum("n_events").alias("n_events"),
+        F.count(F.lit(1)).alias("n_players"), F.count("exempt").alias("n_exempt"))
+    rules = events.sparkSession.createDataFrame([(s, t) for s in lengths for t in thresholds], "window_seconds int, threshold int")
+    return rules.join(found, ["window_seconds", "threshold"], "left").fillna(0)

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from playerlens.config import ATTACK_MONSTER, ATTACK_PLAYER, BUY_ITEM, CHAT, DEFAULTS, IDLE
 from playerlens.functions.text import trim_white
 from playerlens.functions.time import day_of_ms, timestamp_of_ms
-from playerlens.operators import audit, behavior, coplayers, floods, moderation, records
+from playerlens.operators import audit, behavior, coplayers, floods, moderation, phrases, records
 from playerlens.operators.joins import sized_broadcast
-from playerlens.plans.jobs import Run
+from playerlens.plans.jobs import FLOOD_BLOCK_JOB_SQL, Run
+from playerlens.plans.reports import LOAD_ALLOWLIST_SQL
 from playerlens.session import use_utc
 from playerlens.sources import tables
 from playerlens.sources.lists import load_allowlist, load_blocklist
@@ -243,3 +244,46 @@ def frequent_coplayers(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     run = Run(spark, base, "frequent_coplayers")
     seen = run.save(run.events.select(*coplayers.SESSION, "player_id").distinct(), "seen")
     return coplayers.frequent_coplayers(seen, k)
+
+
+BLOCKED_TEXT_MATCHES_SQL = f"""
+with blocked as ({FLOOD_BLOCK_JOB_SQL}),
+chat as (
+  select player_id, msg_index, ts_ms, trim(regexp_replace(lower(mes_content), '[ \\t\\r\\n]+', ' ', 'g')) as text
+  from game_events where action_type = 4 and mes_content is not null),
+phrases as (select distinct text as phrase from chat where length(text) >= 16 and player_id in (select player_id from blocked))
+select player_id, phrase, count(distinct msg_index) as n_messages, min(ts_ms) as first_ts_ms
+from chat join phrases on contains(text, phrase) where player_id not in (select player_id from blocked) group by all"""
+
+
+def blocked_text_matches(spark: SparkSession, base: str, least_chars: int = 16) -> DataFrame:
+    """Players whose chat repeats a text of a blocked player, perhaps the same advertiser under a new account."""
+    run = Run(spark, base, "blocked_text_matches")
+    text = F.trim(F.regexp_replace(F.lower("mes_content"), "[ \t\r\n]+", " ")).alias("text")
+    chat = moderation.chat_events(run.events).select("player_id", "msg_index", "ts_ms", text)
+    blocked = sized_broadcast(run.blocklist.select("player_id"))
+    written = chat.join(blocked, "player_id", "left_semi").where(F.char_length("text") >= least_chars)
+    others = chat.join(blocked, "player_id", "left_anti")
+    matches = phrases.phrase_matches(others.select("text"), written.select(F.col("text").alias("phrase")))
+    return (others.join(matches, "text").groupBy("player_id", "phrase")
+            .agg(F.count_distinct("msg_index").alias("n_messages"), F.min("ts_ms").alias("first_ts_ms")))
+
+
+FLOOD_RULE_COMPARISON_SQL = f"""
+with lengths as (select unnest([1, 3, 10, 60])::integer as window_seconds),
+rules as (select * from lengths, (select unnest([5, 9, 20, 50, 100])::integer as threshold)),
+allowed as ({LOAD_ALLOWLIST_SQL}),
+windows as (
+  select window_seconds, player_id, ts_ms // (window_seconds * 1000) as w, count(*) as n
+  from game_events, lengths group by all)
+select r.window_seconds, r.threshold, count(w.n) as n_hits, coalesce(sum(w.n), 0) as n_events,
+       count(distinct w.player_id) as n_players, count(distinct a.player_id) as n_exempt
+from rules r left join windows w on w.window_seconds = r.window_seconds and w.n >= r.threshold
+left join allowed a on a.player_id = w.player_id group by all"""
+
+
+def flood_rule_comparison(spark: SparkSession, base: str, seconds: tuple[int, ...] = (1, 3, 10, 60),
+                          thresholds: tuple[int, ...] = (5, 9, 20, 50, 100)) -> DataFrame:
+    """Whom flood rules of other window lengths and thresholds would catch, before the live rule changes."""
+    use_utc(spark)
+    return floods.compare_rules(tables.game_events(spark, base), load_allowlist(tables.allowlist(spark, base)), list(seconds), list(thresholds))

@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playerlens.config import DEFAULTS, Settings
 from playerlens.functions.time import day_of_ms, timestamp_of_ms
-from playerlens.operators import audit, counters, logs, metrics, moderation
+from playerlens.operators import audit, counters, logs, metrics, moderation, phrases
 from playerlens.operators.joins import sized_broadcast
 from playerlens.schema import WIRE_FIELDS
 from playerlens.session import prepare, shared_root
 from playerlens.sources import sinks, tables
-from playerlens.sources.lists import load_allowlist, load_blocklist, vocabulary_pattern
+from playerlens.sources.lists import load_allowlist, load_blocklist, load_vocabulary, vocabulary_pattern
 from playerlens.sources.versions import VersionedTable
 from playerlens.sources.raw import accepted_events, distinct_records, parse_values, rejected_records
 
@@ -96,8 +96,10 @@ class Run:
 
     @property
     def masked_chat(self) -> DataFrame:
-        pattern = vocabulary_pattern(tables.vocabulary(self.spark, self.base))
-        return moderation.mask_chat(moderation.chat_events(self.clean_events), pattern, self.s.mask)
+        words, chat = tables.vocabulary(self.spark, self.base), moderation.chat_events(self.clean_events)
+        if phrases.is_long(words, self.s.pattern_words):
+            return phrases.mask_phrases(chat, load_vocabulary(words).withColumnRenamed("word", "phrase"), self.s.mask)
+        return moderation.mask_chat(chat, vocabulary_pattern(words), self.s.mask)
 
     @cached_property
     def chat(self) -> DataFrame:
@@ -213,7 +215,7 @@ def merge_counters_if_absent(spark: SparkSession, base: str, **kept: str) -> Dat
 
 
 def prune_state(spark: SparkSession, base: str, as_of: str = "2024-05-13 00:00:00",
-                removals: list[tuple] | None = None, **kept: str) -> DataFrame:
+                removals: DataFrame | list[tuple] | None = None, **kept: str) -> DataFrame:
     """Retention: drop expired counters and those under removed key prefixes;
     the kept rows replace the table."""
     run = Run(spark, base, "prune_state", **kept)

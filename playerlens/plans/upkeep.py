@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from playerlens.config import DEFAULTS, Settings
 from playerlens.functions.time import day_of_ms, timestamp_of_ms
-from playerlens.operators import floods, metrics, moderation
+from playerlens.operators import counters, floods, metrics, moderation
 from playerlens.operators.joins import sized_broadcast
+from playerlens.plans import jobs
 from playerlens.session import prepare
 from playerlens.sources import tables
 from playerlens.sources.lists import load_allowlist, load_blocklist
@@ -135,3 +136,55 @@ def weekly_active_players(spark: SparkSession, base: str, state: str | None = No
     """Estimated players per game over the last seven days, for each day."""
     state = prepare(spark, "weekly_active_players", state)
     return active_players(daily_players(spark, tables.game_events(spark, base), state), days)
+
+
+def session_close_job(spark: SparkSession, base: str, state: str | None = None, as_of: str = "2024-05-13 00:00:00",
+                      quiet: str = "24 hours") -> DataFrame:
+    """Close the sessions that have been quiet: file their totals in ``state/session_history`` and take
+    their counters out of ``state/activity_counters``. Returns the sessions closed by this run.
+
+    The history is written first and holds a session once, so a run cut short can be repeated."""
+    state = prepare(spark, "session_close", state)
+    stored = VersionedTable(spark, f"{state}/activity_counters", lambda: jobs.activity_counter_job(spark, base))
+    current = stored.read()
+    closed = save(counters.finished_sessions(current, as_of, quiet), f"{prepare(spark, 'session_close')}/closed")
+    if not closed.isEmpty():
+        session = ["game_id", "session_id"]
+        without = lambda table: table.join(sized_broadcast(closed.select(*session)), session, "left_anti").select(*table.columns)
+        history = VersionedTable(spark, f"{state}/session_history", lambda: closed.limit(0))
+        history.replace(lambda before: without(before).unionByName(closed))
+        stored.replace(lambda _: without(current))
+    return closed
+
+
+def archive_events(spark: SparkSession, arrived: DataFrame, archive: str, day: dt.date) -> None:
+    """Add the events that arrived on ``day`` to the archive, each message once, as first received.
+
+    A day's load is published in one step, once, with a folder for each event
+    day; what earlier loads filed is never written again."""
+    number = (day - EPOCH).days
+    if number in published_batches(spark, archive):
+        return
+    held = _read(spark, archive, "msg_index bigint, batch_id bigint", number).select("msg_index")
+    first = F.min_by(F.struct(*arrived.columns), F.struct("ingest_ts", "ts_ms")).alias("first")
+    new = arrived.join(held, "msg_index", "left_anti").groupBy("msg_index").agg(first).select("first.*")
+    save_batch(new.withColumn("event_day", day_of_ms(F.col("ts_ms"))), archive, number, ["event_day"])
+
+
+def event_archive_job(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Load each day's arrivals into a lasting archive filed by event day, late events included.
+
+    Returns per load and event day how many events were added and how many the archive had already."""
+    archive = f"{prepare(spark, 'event_archive', state)}/events"
+    events = tables.game_events(spark, base)
+    per_day = events.groupBy(F.to_date("ingest_ts").alias("run_day"), day_of_ms(F.col("ts_ms")).alias("event_day"))
+    received = save(per_day.agg(F.count(F.lit(1)).alias("received")), f"{prepare(spark, 'event_archive')}/received")
+    for row in received.select("run_day").where("run_day IS NOT NULL").distinct().orderBy("run_day").collect():
+        start = F.lit(dt.datetime.combine(row.run_day, dt.time(), dt.timezone.utc))
+        on_day = (F.col("ingest_ts") >= start) & (F.col("ingest_ts") < start + F.expr("INTERVAL 1 DAY"))
+        archive_events(spark, events.where(on_day), archive, row.run_day)
+    added = _read(spark, archive, "event_day date, batch_id bigint", 1 << 40)
+    added = added.groupBy(_day("batch_id").alias("run_day"), "event_day").agg(F.count(F.lit(1)).alias("n_added"))
+    n_added = F.coalesce("n_added", F.lit(0))
+    return received.join(added, ["run_day", "event_day"], "left").select(
+        "run_day", "event_day", n_added.alias("n_added"), (F.col("received") - n_added).alias("n_repeated"))

@@ -23,7 +23,7 @@ def save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Dat
     return df.sparkSession.read.parquet(path)
 
 
-def save_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def save_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Publish one micro-batch once.
 
     The batch is written to a hidden folder and then renamed, so a stage that
@@ -34,7 +34,7 @@ def save_batch(df: DataFrame, root: str, batch_id: int) -> None:
     if exists(df.sparkSession, target):
         return
     hidden = f"{root}/_writing-{batch_id}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(hidden)
+    df.write.partitionBy(*partition_by or []).parquet(hidden)
     publish(df.sparkSession, hidden, target)
 
 

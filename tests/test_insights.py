@@ -22,6 +22,8 @@ CASES = {
     "flood_episodes": (insights.flood_episodes, insights.FLOOD_EPISODES_SQL),
     "missing_message_ranges": (insights.missing_message_ranges, insights.MISSING_MESSAGE_RANGES_SQL),
     "frequent_coplayers": (insights.frequent_coplayers, insights.FREQUENT_COPLAYERS_SQL),
+    "blocked_text_matches": (insights.blocked_text_matches, insights.BLOCKED_TEXT_MATCHES_SQL),
+    "flood_rule_comparison": (insights.flood_rule_comparison, insights.FLOOD_RULE_COMPARISON_SQL),
     "error_signatures": (insights.error_signatures, insights.ERROR_SIGNATURES_SQL),
 }
 

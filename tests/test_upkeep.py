@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from playerlens.operators import coplayers, floods, metrics, moderation
+from playerlens.operators import coplayers, counters, floods, metrics, moderation
 from playerlens.plans import insights, jobs, upkeep
 from playerlens.sources import tables
 from playerlens.sources.lists import load_allowlist, load_blocklist
@@ -147,3 +147,47 @@ def test_returned_events_join_the_clean_ones_once(spark, tmp_path):
     first = rows_of(jobs.lift_blocks_job(spark, base, players, state=state))
     assert first and not rows_of(jobs.lift_blocks_job(spark, base, players, state=state))
     assert rows_of(spark.read.parquet(f"{state}/clean_events")) == first
+
+
+def test_removal_table_equals_a_check_of_each_prefix(spark):
+    rng = random.Random(8)
+    rows = [(g, s, p, 1, 1, None) for g in range(6) for s in range(12) for p in range(5)]
+    removed = {(5,), (0, 3), (1, 4, 2), (9, 9)} | {(rng.randrange(5), rng.randrange(12), rng.randrange(5)) for _ in range(90)}
+    stored = spark.createDataFrame(rows, "game_id int, session_id bigint, player_id bigint, total_events bigint, last_seen_ms bigint, expires_at timestamp")
+    table = spark.createDataFrame([r + (None,) * (3 - len(r)) for r in removed], "game_id int, session_id bigint, player_id bigint")
+    expected = [r for r in rows if not any(r[:n] in removed for n in (1, 2, 3))]
+    for removals in (table, list(removed)):
+        assert sorted(tuple(r)[:3] for r in counters.prune_state(stored, "2024-05-13", removals).collect()) == [r[:3] for r in expected]
+
+
+def test_sessions_close_once(spark, tmp_path):
+    base, state = sf_dir("sf0.001"), str(tmp_path)
+    before = jobs.activity_counter_job(spark, base).collect()
+    closed = upkeep.session_close_job(spark, base, state).collect()
+    until = dt.datetime(2024, 5, 12, tzinfo=dt.timezone.utc).timestamp() * 1000
+    sessions = defaultdict(list)
+    for r in before:
+        sessions[r.game_id, r.session_id].append(r)
+    expected = [(*key, len(held), sum(r.total_events for r in held), max(r.last_seen_ms for r in held))
+                for key, held in sessions.items() if all(r.last_seen_ms <= until for r in held)]
+    assert sorted(map(tuple, closed)) == sorted(expected) and closed
+    kept = jobs.VersionedTable(spark, f"{state}/activity_counters", None).read().collect()
+    assert sum(r.total_events for r in kept) + sum(r.total_events for r in closed) == sum(r.total_events for r in before)
+    assert upkeep.session_close_job(spark, base, state).count() == 0
+    assert sorted(jobs.VersionedTable(spark, f"{state}/session_history", None).read().collect()) == sorted(closed)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_archive_holds_each_message_once(spark, tmp_path, dataset):
+    base, state = sf_dir(dataset), str(tmp_path)
+    found = sorted(map(tuple, upkeep.event_archive_job(spark, base, state).collect()))
+    rows = tables.game_events(spark, base).select(
+        "msg_index", "ingest_ts", "ts_ms", F.to_date("ingest_ts"), F.to_date(F.timestamp_millis("ts_ms"))).collect()
+    added, repeated, seen = Counter(), Counter(), set()
+    for index, _, _, run_day, event_day in sorted(rows, key=lambda r: r[:3]):
+        (repeated if index in seen else added)[run_day, event_day] += 1
+        seen.add(index)
+    assert found == sorted((*k, added[k], repeated[k]) for k in added | repeated)
+    archive = spark.read.parquet(f"{state}/events")
+    assert archive.count() == archive.select("msg_index").distinct().count() == len(seen)
+    assert sorted(map(tuple, upkeep.event_archive_job(spark, base, state).collect())) == found
