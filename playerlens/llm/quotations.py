@@ -1,18 +1,22 @@
 """Conversations rebuilt from the quotations in replies.
 
 Mail and forum replies repeat what they answer, marked with ``>``, and quotes
-of quotes with ``>>``. Each message is split into its own lines and the lines
-it quotes, by level. Lines are normalised and hashed, and a quoted line is
-traced to the first message of the thread that wrote it. The message that most
-of the nearest quotes lead to is the one being answered. Following the answers
-gives conversations; their messages keep only their own lines.
-
-Lines are compared without case and with single blanks, so requoting and
-wrapping in blanks don't matter. A line that many messages share is one row of
-the index, whoever quotes it. A quote never leads to its own message or a later
-one. Messages without a traceable quote begin a conversation. Null texts count
-as empty; rows without an id are left out, and rows repeated with the same id
-are one message. Extra columns are ignored.
+of quotes with ``>>``. Each message is split into passages: neighbouring lines
+of one quote level, up to a blank line. Passages are normalised and hashed, and
+a quoted passage is traced to the first message of the thread that wrote it.
+The message that most of the nearest quotes lead to is the one being answered.
+Following the answers gives conversations; their messages keep only their own
+lines.
+
+Passages are compared without case and with single blanks in place of line
+ends, so requoting and wrapping to another width don't matter. As replies often
+quote a part only, the sentences and lines of a passage are hashed too. A
+passage that many messages share is one row of the index, whoever quotes it. A
+quote never leads to its own message or a later one. Messages without a
+traceable quote begin a conversation; of several messages that equally many
+quotes of the nearest level lead to, the latest is answered. Null texts count as
+empty, and a text may be of any length; rows without an id are left out, and
+rows repeated with the same id are one message. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -25,6 +29,10 @@ from playerlens.llm.components import tree_roots
 _MARKS = r"^(\s*>)+\s?"
 
 
+# Between a sentence and the next.
+_SENTENCE_END = r"(?<=[.!?]) |(?<=[。！？]) ?"
+
+
 def _normalised(line: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
 
@@ -41,6 +49,23 @@ def split_quotes(text: Column) -> Column:
     return F.transform(lines, parsed)
 
 
+def passages(lines: Column) -> Column:
+    """The ``level`` and ``lines`` of each passage, from the ``lines`` that :func:`split_quotes` gives."""
+    before = F.concat(F.array(F.lit(None)), F.slice(lines, 1, F.size(lines) - 1))
+    begins = F.zip_with(lines, before, lambda line, last: last.isNull() | (line["level"] != last["level"]) | (F.trim(last["content"]) == ""))
+    starts = F.filter(F.transform(begins, lambda new, i: F.when(new, i + 1)), lambda i: i.isNotNull())
+    ends = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.size(lines) + 1))
+    held = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start, end - start))
+    return F.transform(held, lambda part: F.struct(part[0]["level"].alias("level"), part["content"].alias("lines")))
+
+
+def _hashes(lines: Column) -> Column:
+    """Hashes of a passage, its sentences and its lines."""
+    whole = _normalised(F.array_join(lines, " "))
+    parts = F.concat(F.array(whole), F.split(whole, _SENTENCE_END), F.transform(lines, _normalised))
+    return F.array_distinct(F.transform(F.filter(parts, lambda part: part != ""), lambda part: F.xxhash64(part)))
+
+
 def linked_conversations(
     messages: DataFrame, id_col: str = "message_id", thread_col: str = "thread", role_col: str = "role", text_col: str = "text"
 ) -> DataFrame:
@@ -59,14 +84,13 @@ def linked_conversations(
         .dropDuplicates(["id"]),
         "messages",
     )
-    lines = parsed.select("id", "thread", F.explode("lines").alias("line"))
-    lines = lines.select("id", "thread", "line.level", F.xxhash64(_normalised(F.col("line.content"))).alias("hash"), "line.content")
-    lines = lines.where("trim(content) != ''").drop("content")
+    quoted = parsed.select("id", "thread", F.explode(passages(F.col("lines"))).alias("passage"))
+    hashed = quoted.select("id", "thread", "passage.level", F.explode(_hashes(F.col("passage.lines"))).alias("hash"))
 
-    written = lines.where("level = 0").groupBy("thread", "hash").agg(F.min("id").alias("writer"))
-    traced = lines.where("level > 0").join(written, ["thread", "hash"]).where("writer < id")
+    written = hashed.where("level = 0").groupBy("thread", "hash").agg(F.min("id").alias("writer"))
+    traced = hashed.where("level > 0").join(written, ["thread", "hash"]).where("writer < id")
     votes = traced.groupBy("id", "level", "writer").count()
-    # Nearest level first, then most lines, then the latest message.
+    # Nearest level first, then most passages and parts of them, then the latest message.
     best = F.max_by("writer", F.struct(-F.col("level"), F.col("count"), F.col("writer")))
     replies = stored(votes.groupBy("id").agg(best.alias("reply_to")), "replies")
 

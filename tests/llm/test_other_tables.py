@@ -149,3 +149,39 @@ def test_quotations(spark):
     assert rows[3].text == "Fine with me.\nI have them."
     assert rows[2].chat == "<|bob|>\nTuesday suits me better.\n"
     assert linked_conversations(table.limit(0)).count() == 0
+
+
+def test_quotes_wrapped_to_another_width(spark):
+    """The mails are made up for this test."""
+    first = "The old bridge was closed in spring. Nobody told the\ndrivers of the night bus! Who keeps the list of\nclosed roads?"
+    messages = [
+        (1, "t", "ann", first),
+        (2, "t", "bob", "> The old bridge was closed\n> in spring. Nobody told the drivers\n> of the night bus! Who keeps the\n> list of closed roads?\nI do."),
+        (3, "t", "cat", "> Nobody told\n> the drivers of the night bus!\nThey knew."),
+        (4, "t", "dan", "I do."),
+        (5, "t", "eve", "> I do.\nThank you."),
+        (6, "t", "fay", "> They knew.\n\n> Thank you.\nBoth true."),
+    ]
+    table = spark.createDataFrame(messages, "message_id long, thread string, role string, text string")
+    rows = {r.message_id: r.reply_to for r in linked_conversations(table).collect()}
+    # Of two messages with the same words the first is quoted; of two that are quoted alike the latest is answered.
+    assert rows == {1: None, 2: 1, 3: 1, 4: None, 5: 2, 6: 5}
+
+
+def test_quotes_in_long_threads(spark):
+    """Made-up words, against a search for the quoted sentences in all earlier messages."""
+    rng = random.Random(12)
+    sentence = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(6)) + "."
+    said, messages, expected = {}, [], {}
+    for i in range(1, 120):
+        own = [sentence() for _ in range(3000 if i == 7 else rng.randrange(1, 5))]
+        target = rng.choice(list(said)) if said and rng.random() < 0.8 else None
+        quote = ""
+        if target is not None:
+            words = " ".join(said[target]).split()
+            width = rng.randrange(2, 12)
+            quote = "".join("> " + " ".join(words[k : k + width]) + "\n" for k in range(0, len(words), width))
+        said[i], expected[i] = own, target
+        messages.append((i, "t", "ann", quote + "\n".join(own)))
+    table = spark.createDataFrame(messages, "message_id long, thread string, role string, text string")
+    assert {r.message_id: r.reply_to for r in linked_conversations(table).collect()} == expected
