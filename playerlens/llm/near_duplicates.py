@@ -8,8 +8,9 @@ reach the threshold, so the product is taken in blocks that can:
    follows from the set sizes alone, so documents whose smallest hashes occur
    hardly anywhere else have no partner. This removes most of a corpus.
 2. The others are grouped by their rarest n-grams: two similar sets always
-   share one of them. A passage that many documents quote is not rare, so it
-   doesn't tie its documents together.
+   share one of them. How many documents hold an n-gram is counted exactly, so
+   a passage that some documents quote doesn't tie them together as long as
+   enough of their text is their own, however large the corpus.
 3. Within a group, overlap counts are accumulated block by block, and pairs
    below the overlap that their sizes demand are discarded. Large groups are
    split into blocks of rows, one task for each two blocks.
@@ -44,16 +45,14 @@ WORDS = 5
 PERCENT = 80
 
 ROWS_AT_ONCE = 1000
-# Hashes in a column block of step 1, of which there are enough to keep a cluster
-# busy, and rows and n-grams in a row block of step 3.
+# Hashes in a column block of steps 1 and 2, of which there are enough to keep a
+# cluster busy, and rows and n-grams in a row block of step 3.
 BLOCK_HASHES = 1_000_000
 LEAST_BLOCKS = 64
 BLOCK_ROWS = 512
 BLOCK_NGRAMS = 4_000_000
 # N-grams of the small groups that share a task call.
 CALL_NGRAMS = 1_000_000
-# Slots of the frequency table that orders n-grams from rare to common.
-FREQUENCY_SLOTS = 1 << 20
 
 
 def ngram_sets(texts: list[bytes | None], size: int = WORDS) -> list[np.ndarray]:
@@ -66,6 +65,11 @@ def _spare(n: Column | np.ndarray, percent: int):
     return (n * (100 - percent)) // 100 if isinstance(n, (np.ndarray, int)) else F.floor(n * (100 - percent) / 100)
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Half of each hash: enough within a block, where a false match at worst keeps a document for the next step."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
 def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: set size, digest of the set, and its smallest hashes."""
 
@@ -79,7 +83,7 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                         part["id"],
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                        pa.array([s[: 2 * _spare(len(s), percent) + 1].tobytes() for s in sets], pa.binary()),
+                        pa.array([s[: _spare(len(s), percent) * 3 // 2 + 1].tobytes() for s in sets], pa.binary()),
                     ],
                     names=["id", "n", "digest", "smallest"],
                 )
@@ -108,9 +112,10 @@ def _with_partners(sketches: DataFrame, percent: int) -> DataFrame:
             # In each block the owned hashes come first, so only those need an id.
             order = np.lexsort((count > 1, block))
             present, cuts = np.unique(block[order], return_index=True)
+            short = _short(distinct)
             for b, a, z in zip(present.tolist(), cuts, [*cuts[1:], len(order)]):
                 owned = order[a:z][count[order[a:z]] == 1]
-                rows.append((b, ids[owner[first[owned]]].tobytes(), distinct[order[a:z]].tobytes()))
+                rows.append((b, ids[owner[first[owned]]].tobytes(), short[order[a:z]].tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))],
                 names=["block", "ids", "held"],
@@ -119,38 +124,82 @@ def _with_partners(sketches: DataFrame, percent: int) -> DataFrame:
     def settle(table: pa.Table) -> pa.Table:
         owners, held = table["ids"].to_pylist(), table["held"].to_pylist()
         ids = np.frombuffer(b"".join(owners), np.int64)
-        owned, others = [h[: len(o)] for o, h in zip(owners, held)], [h[len(o) :] for o, h in zip(owners, held)]
-        held = np.frombuffer(b"".join(owned + others), np.uint64)
         if len(table) and table["block"][0].as_py() < 0:
-            return pa.table({"id": ids, "shared": held.astype(np.int64)})
+            return pa.table({"id": ids, "shared": np.frombuffer(b"".join(held), np.int64)})
+        # An id takes twice the bytes of a hash.
+        owned, others = [h[: len(o) // 2] for o, h in zip(owners, held)], [h[len(o) // 2 :] for o, h in zip(owners, held)]
+        held = np.frombuffer(b"".join(owned + others), np.uint32)
         _, where, count = np.unique(held, return_inverse=True, return_counts=True)
         found, shared = np.unique(ids[count[where[: len(ids)]] > 1], return_counts=True)
         return pa.table({"id": found, "shared": shared.astype(np.int64)})
 
     dealt = sketches.select("id", "smallest").mapInArrow(deal, "block long, ids binary, held binary")
     shared = dealt.groupBy("block").applyInArrow(settle, "id long, shared long").groupBy("id").agg(F.sum("shared").alias("shared"))
-    # The smallest similar set has percent/100 of the members and bounds the number shared.
-    least = _spare(F.ceil(F.col("n") * percent / 100), percent) + 1
+    # Of the smallest hashes, a similar set can lack as many as there are to spare, so the half
+    # on top is shared. The smallest similar set has percent/100 of the members and bounds that.
+    least = F.floor(_spare(F.ceil(F.col("n") * percent / 100), percent) / 2) + 1
     return sketches.select("id", "n").join(shared, "id").where(F.col("shared") >= least).select("id")
 
 
-def _groups(sets: DataFrame, percent: int) -> DataFrame:
-    """``id`` and ``group`` of documents tied by their rarest n-grams."""
-    slot = F.pmod(F.col("gram"), F.lit(FREQUENCY_SLOTS)).alias("slot")
-    counted = sets.select(F.explode("grams").alias("gram")).groupBy(slot).count().toArrow()
-    frequency = np.zeros(FREQUENCY_SLOTS, dtype=np.int64)
-    frequency[counted["slot"].to_numpy()] = counted["count"].to_numpy()
-    frequency = sets.sparkSession.sparkContext.broadcast(frequency)
+def _parcels(block: np.ndarray, part: int, **columns: np.ndarray) -> pa.Table:
+    """One row for each block, with the block's share of every column as bytes."""
+    order = np.argsort(block, kind="stable")
+    present, cuts = np.unique(block[order], return_index=True)
+    ends = [*cuts[1:], len(order)]
+    shares = {n: [c[order[a:z]].tobytes() for a, z in zip(cuts, ends)] for n, c in columns.items()}
+    return pa.table(
+        {"block": pa.array(present, pa.int64()), "part": pa.array([part] * len(present), pa.int64())}
+        | {n: pa.array(share, pa.binary()) for n, share in shares.items()}
+    )
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-    @F.pandas_udf("array<long>")
-    def rarest(grams: pd.Series) -> pd.Series:
-        def first(held: np.ndarray) -> np.ndarray:
-            order = np.lexsort((held, frequency.value[held % FREQUENCY_SLOTS]))
-            return held[order[: _spare(len(held), percent) + 1]]
 
-        return grams.map(first)
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``gram`` of each document's rarest n-grams, without those that no other document holds.
 
-    ties = stored(sets.select("id", F.explode(rarest("grams")).alias("gram")), "rarest")
+    N-grams travel in parcels: to the block that counts them, then to the block of their document."""
+    total = sets.agg(F.sum(F.size("grams"))).first()[0] or 0
+    blocks = max(LEAST_BLOCKS, total // BLOCK_HASHES)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = np.asarray(batch["grams"].flatten()).view(np.uint64)
+            sizes = np.asarray(batch["grams"].value_lengths()).astype(np.int32)
+            ids, n = np.repeat(np.asarray(batch["id"]), sizes), np.repeat(sizes, sizes)
+            block = (grams % np.uint64(blocks)).astype(np.int64)
+            yield from _parcels(block, 0, ids=ids, n=n, grams=_short(grams)).to_batches()
+
+    def count(table: pa.Table) -> pa.Table:
+        ids, n, grams = _joined(table["ids"], np.int64), _joined(table["n"], np.int32), _joined(table["grams"], np.uint32)
+        _, where, held = np.unique(grams, return_inverse=True, return_counts=True)
+        held = held[where].astype(np.uint32)
+        shared = held > 1
+        ids, part = ids[shared], table["block"][0].as_py()
+        return _parcels(ids % blocks, part, ids=ids, n=n[shared], grams=grams[shared], held=held[shared])
+
+    def choose(table: pa.Table) -> pa.Table:
+        ids, n, held = _joined(table["ids"], np.int64), _joined(table["n"], np.int32), _joined(table["held"], np.uint32)
+        part = np.repeat(np.asarray(table["part"]), [len(g) // 4 for g in table["grams"].to_pylist()])
+        grams = (part << 32) | _joined(table["grams"], np.uint32).astype(np.int64)
+        order = np.lexsort((grams, held, ids))
+        ids, n, grams = ids[order], n[order].astype(np.int64), grams[order]
+        _, start, shared = np.unique(ids, return_index=True, return_counts=True)
+        place = np.arange(len(ids)) - np.repeat(start, shared)
+        # N-grams that only this document holds are the rarest and come first.
+        chosen = place + n - np.repeat(shared, shared) <= _spare(n, percent)
+        return pa.table({"id": ids[chosen], "gram": grams[chosen]})
+
+    parcel = "block long, part long, ids binary, n binary, grams binary"
+    counted = sets.select("id", "grams").mapInArrow(deal, parcel).groupBy("block").applyInArrow(count, parcel + ", held binary")
+    return counted.groupBy("block").applyInArrow(choose, "id long, gram long")
+
+
+def _groups(sets: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``group`` of documents tied by their rarest n-grams."""
+    ties = stored(_rarest(sets, percent), "rarest")
     first = ties.groupBy("gram").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     edges = ties.join(first, "gram").select(F.col("id").alias("a"), F.col("first").alias("b"))
     return connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("group"))
@@ -188,7 +237,8 @@ def links(rows: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _multiplied(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the similar documents of each group."""
-    grouped = sets.join(groups, "id")
+    groups = stored(groups, "groups")
+    grouped = sets.join(sized_broadcast(groups), "id")
     sizes = groups.join(sets.select("id", F.size("grams").alias("n")), "id").groupBy("group")
     sizes = stored(sizes.agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n")), "group_sizes")
     calls = max(LEAST_BLOCKS, (sizes.agg(F.sum("n")).first()[0] or 0) // CALL_NGRAMS)
@@ -242,7 +292,10 @@ def near_duplicates(
                 yield pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
 
     chosen = docs.join(sized_broadcast(partnered), "id", "left_semi")
-    sets = stored(chosen.select("id", grams("text").alias("grams")).dropDuplicates(["id"]), "sets")
+    sets = chosen.select("id", grams("text").alias("grams"))
+    # The sets are large; they are only moved to drop repeated ids if there are any.
+    repeated = not sketches.groupBy("id").count().where("count > 1").isEmpty()
+    sets = stored(sets.dropDuplicates(["id"]) if repeated else sets, "sets")
     linked = connected_components(_multiplied(sets, _groups(sets, percent), percent))
     return members.join(linked, F.col("first") == F.col("node"), "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
