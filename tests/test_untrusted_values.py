@@ -113,3 +113,9 @@ def test_cluster_without_shared_folder_is_an_error(spark, monkeypatch):
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_root(Session())
+
+
+def test_a_filter_on_the_reason_repeats_no_parsing(spark):
+    raw = spark.range(1).selectExpr("CAST(id AS string) AS value")
+    rejected = parse_values(raw).where("reason IS NOT NULL").select("reason")
+    assert rejected._jdf.queryExecution().optimizedPlan().toString().count("from_json(StructField(") == 1
