@@ -1,4 +1,4 @@
-"""Estimates with bounded memory per group: HyperLogLog++ distinct counts,
+"""Estimates with bounded memory per group: HyperLogLog distinct counts,
 Greenwald-Khanna quantiles and heavy hitters.
 
 Each sketch is a partial aggregate, so it merges map-side and a hot game or
@@ -7,6 +7,8 @@ day never ships its raw rows through the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, functions as F
 
 from playerlens.config import DEFAULTS
@@ -17,14 +19,17 @@ from playerlens.operators.windows import with_event_time
 
 def approx_online_players(events: DataFrame, length: str = DEFAULTS.window, rsd: float = 0.015) -> DataFrame:
     """Estimated distinct (session, player) pairs per game and window. The
-    set of (window, game) keys is exact; only the count is estimated. At
-    rsd 0.015 each group's sketch has 8192 registers (about 7 KB) whatever
-    the number of players, and 5% is over four standard errors."""
+    set of (window, game) keys is exact; only the count is estimated. Most
+    groups have few players, and a sketch takes some ten bytes for each until
+    it reaches its full size, 8192 registers at rsd 0.015, where 5% is over
+    four standard errors."""
     ev = with_event_time(events)
     # One 64-bit hash per (session, player) pair feeds the sketch; no strings are built.
     pair = F.xxhash64("session_id", "player_id")
+    registers_log2 = math.ceil(2 * math.log2(1.04 / rsd))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(pair, registers_log2))
     return (ev.groupBy(window_of(F.col("event_time"), length).alias("window"), "game_id")
-            .agg(F.approx_count_distinct(pair, rsd).alias("online_estimate"))
+            .agg(estimate.alias("online_estimate"))
             .select(*window_columns(), "game_id", F.greatest(F.col("online_estimate"), F.lit(1)).alias("online_estimate")))
 
 

@@ -57,7 +57,7 @@ def role_popularity_updates(events: DataFrame, delay: str = LATE_DELAY, length:
 def approx_online_updates(events: DataFrame, delay: str = LATE_DELAY, length: str = DEFAULTS.window,
                           rsd: float = 0.015) -> DataFrame:
     """Update-mode estimate of online players per game and window: state is
-    one HyperLogLog++ sketch per (window, game), however many players, and
+    one HyperLogLog sketch per (window, game), however many players, and
     sketches merge order-independently, so the folded result equals the
     batch estimate."""
     return approx.approx_online_players(with_watermark(events, delay), length, rsd)

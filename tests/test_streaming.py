@@ -365,3 +365,11 @@ def test_update_sink_compaction_keeps_latest_values(spark, folder):
     got = sorted(tuple(r) for r in sinks.read_update_sink(spark, root, ["k"],
                                                             spark.createDataFrame([], schema).schema).collect())
     assert got == [(1, 12), (2, 21), (3, 31)]
+
+
+def test_estimates_of_few_players_take_little_state(spark, folder):
+    _events(spark).write.parquet(f"{folder}/in")
+    updates = queries.approx_online_updates(folder_stream(spark, f"{folder}/in", GAME_EVENTS_SCHEMA))
+    sinks.finish(sinks.start_update_sink(updates, f"{folder}/out", f"{folder}/ck", ["window_start", "game_id"], {"availableNow": True}))
+    state = spark.read.format("statestore").load(f"{folder}/ck")
+    assert state.selectExpr("max(length(to_json(value)))").first()[0] < 1000
