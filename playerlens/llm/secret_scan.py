@@ -25,9 +25,10 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from itertools import accumulate
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from playerlens.llm.common import stored
@@ -45,6 +46,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _OPAQUE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 BROADCAST_SECRETS = 500_000
+# Texts that a task holds as Python strings at a time.
+ROWS_AT_ONCE = 500
 _MIXED = (re.compile("[a-z]"), re.compile("[A-Z]"), re.compile("[0-9]"))
 
 _HIT = T.StructType(
@@ -55,6 +58,7 @@ _HIT = T.StructType(
         T.StructField("value_sha256", T.StringType()),
     ]
 )
+_HITS = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("value_sha256", pa.string())]))
 
 
 def candidates(text: str | None) -> list[tuple[int, int, int, str]]:
@@ -75,9 +79,12 @@ def candidates(text: str | None) -> list[tuple[int, int, int, str]]:
     return [(s, k, e, hashlib.sha256(v.encode()).hexdigest()) for s, k, e, v in sorted(found)]
 
 
-@F.pandas_udf(T.ArrayType(_HIT))
-def _scan(texts: pd.Series) -> pd.Series:
-    return texts.map(candidates)
+@F.arrow_udf(T.ArrayType(_HIT))
+def _scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        parts = (texts.slice(at, ROWS_AT_ONCE).to_pylist() for at in range(0, len(texts), ROWS_AT_ONCE))
+        found = [pa.array([[dict(zip(_HIT.names, hit)) for hit in candidates(t)] for t in part], _HITS) for part in parts]
+        yield pa.concat_arrays(found) if found else pa.array([], _HITS)
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -128,19 +135,25 @@ def secret_findings(
     )
 
 
-@F.pandas_udf(T.StringType())
-def _cut(texts: pd.Series, spans: pd.Series, mask: pd.Series) -> pd.Series:
-    def cut(text, found, sign):
-        if found is None or text is None:
-            return text
-        parts, end = [], 0
-        for s in sorted(found, key=lambda x: (x["start"], -x["end"])):
-            if s["start"] >= end:
-                parts += [text[end : s["start"]], sign]
-            end = max(end, s["end"])
-        return "".join([*parts, text[end:]])
-
-    return pd.Series([cut(*row) for row in zip(texts, spans, mask)], dtype=object)
+def _without(text: str | None, found: list[dict] | None, sign: str) -> str | None:
+    if found is None or text is None:
+        return text
+    parts, end = [], 0
+    for s in sorted(found, key=lambda x: (x["start"], -x["end"])):
+        if s["start"] >= end:
+            parts += [text[end : s["start"]], sign]
+        end = max(end, s["end"])
+    return "".join([*parts, text[end:]])
+
+
+@F.arrow_udf(T.StringType())
+def _cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for columns in batches:
+        done = [pa.array([], pa.string())]
+        for at in range(0, len(columns[0]), ROWS_AT_ONCE):
+            rows = zip(*[c.slice(at, ROWS_AT_ONCE).to_pylist() for c in columns])
+            done.append(pa.array([_without(*row) for row in rows], pa.string()))
+        yield pa.concat_arrays(done)
 
 
 def redact_live_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[secret]", **options) -> DataFrame:
