metrics_refresh_job: skip stored events from before the touched windows

Symptom: each day's refresh read nearly all events stored up to that day three times, so a day's run grew with the history.
Evidence: over 46 MB of events in 10 days the job read 43.8 million rows, 27 times the table. Its bound was on the computed window end, which Parquet can't use.
Fix: bound the stored columns instead: event time by the first touched window, or by the first new block when looking for windows that lose events (only in what arrived on earlier days), and stored changes by window end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 696 -> 652 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.52 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 1508 -> 1402 s, shuffle 5.74 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 23.38 -> 14.89 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 734 -> 674 s, shuffle 0.92 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.51 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -53,25 +53,34 @@ def refresh_metrics(spark: SparkSession, base: str, state: str, day: dt.date, se
     # There are no more windows than fit in the days that the events span.
     touched = save(arrived.where(F.col("ingest_ts") >= start).select("now_time").distinct(), f"{work}/touched")
 
-    def within(windows: DataFrame) -> DataFrame:
-        first = windows.agg(F.min("now_time")).first()[0] or 0  # prunes what is stored in order of time
-        return arrived.where(F.col("now_time") >= first).join(sized_broadcast(windows), "now_time", "left_semi")
+    def bounded(windows: DataFrame) -> tuple[DataFrame, Column]:
+        """``windows`` to join with, and the start of the first one. Compared with a stored
+        column, it lets Parquet skip what lies before that."""
+        first = windows.agg(F.min("now_time")).first()[0] or 0
+        return sized_broadcast(windows), F.unix_millis(F.timestamp_millis(F.lit(first)) - F.expr(f"INTERVAL {settings.window}"))
 
     seed = load_blocklist(tables.blocklist(spark, base))
     known = load_blocklist(seed.unionByName(_read(spark, f"{state}/blocks", BLOCKS, number).select("player_id", "blocked_at")))
-    found = moderation.detect_flooding(within(touched), settings.flood_threshold, settings.window)
+    windows, since = bounded(touched)
+    current = arrived.where(F.col("ts_ms") >= since).join(windows, "now_time", "left_semi")
+    found = moderation.detect_flooding(current, settings.flood_threshold, settings.window)
     found = moderation.new_blocks(moderation.exempt_allowlisted(found, load_allowlist(tables.allowlist(spark, base))))
     found = found.join(known.withColumnRenamed("blocked_at", "replaced_at"), "player_id", "left")
     save_batch(found.where("replaced_at IS NULL OR blocked_at < replaced_at").select("player_id", "blocked_at", "replaced_at"), f"{state}/blocks", number)
 
     blocks = _read(spark, f"{state}/blocks", BLOCKS, number + 1)
+    added = blocks.where(F.col("batch_id") == number)
+    earliest = added.agg(F.unix_millis(F.min("blocked_at"))).first()[0] or 0
     at = timestamp_of_ms("ts_ms")
-    lost = (arrived.join(sized_broadcast(blocks.where(F.col("batch_id") == number)), "player_id")
+    # What arrived on the day itself lies in touched windows.
+    lost = (arrived.where((F.col("ingest_ts") < start) & (F.col("ts_ms") >= earliest)).join(sized_broadcast(added), "player_id")
             .where((at >= F.col("blocked_at")) & (F.col("replaced_at").isNull() | (at < F.col("replaced_at")))))
     again = save(touched.unionByName(lost.select("now_time")).distinct(), f"{work}/again")
     blocked = load_blocklist(seed.unionByName(blocks.select("player_id", "blocked_at")))
-    counted = metrics.metric_rows(moderation.drop_blocked(within(again), blocked), settings.window)
-    before = _read(spark, f"{state}/changes", CHANGES, number).join(sized_broadcast(again), "now_time", "left_semi")
+    windows, since = bounded(again)
+    current = arrived.where(F.col("ts_ms") >= since).join(windows, "now_time", "left_semi")
+    counted = metrics.metric_rows(moderation.drop_blocked(current, blocked), settings.window)
+    before = _read(spark, f"{state}/changes", CHANGES, number).where(F.col("now_time") >= since).join(windows, "now_time", "left_semi")
     before = before.groupBy(*METRIC_KEY).agg(F.sum(F.col("new_number") - F.col("old_number")).alias("old_number"))
     zero = F.lit(0).cast("bigint")
     changes = counted.select(*METRIC_KEY, F.col("online_number").alias("new_number")).join(before, METRIC_KEY, "full").select(

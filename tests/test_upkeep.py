@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -49,6 +50,21 @@ def test_refresh_equals_a_full_count_after_each_day(spark, tmp_path):
     assert table == full
 
 
+def test_refresh_skips_events_from_before_the_touched_windows(spark, tmp_path, monkeypatch):
+    read = []
+    for module, name in ((moderation, "detect_flooding"), (metrics, "metric_rows")):
+        monkeypatch.setattr(module, name, lambda events, *rest, run=getattr(module, name): read.append(events) or run(events, *rest))
+    base, day = sf_dir("sf0.001"), dt.date(2024, 5, 11)
+    upkeep.refresh_metrics(spark, base, str(tmp_path), day)
+    events = tables.game_events(spark, base)
+    oldest = events.where(F.to_date("ingest_ts") == F.lit(day)).agg(F.min("ts_ms")).first()[0]
+    for rows in read:
+        # A bound on the stored column itself, which Parquet can use.
+        [bound] = {int(n) for n in re.findall(r"ts_ms#\d+L >= (\d+)", rows._jdf.queryExecution().optimizedPlan().toString())}
+        assert events.agg(F.min("ts_ms")).first()[0] < bound <= oldest
+    assert len(read) == 2
+
+
 @pytest.mark.parametrize("crowd", [3, 8, 500])
 def test_coplayers_in_crowded_sessions(spark, crowd):
     rng = random.Random(crowd)
