@@ -367,6 +367,16 @@ def test_update_sink_compaction_keeps_latest_values(spark, folder):
     assert got == [(1, 12), (2, 21), (3, 31)]
 
 
+def test_latest_values_are_found_without_sorting(spark):
+    from playerlens.sources.sinks import latest_per_key
+
+    rows = [(1, 5, 50, 0), (1, None, 51, 2), (1, 7, 52, 1), (None, 1, 10, 0), (None, 2, None, 1), (2, 9, 90, 0)]
+    batches = spark.createDataFrame(rows, "k bigint, a bigint, b bigint, batch_id bigint").repartition(3)
+    found = latest_per_key(batches, ["k"])
+    assert set(map(tuple, found.collect())) == {(1, None, 51), (None, 2, None), (2, 9, 90)}
+    assert found.count() == 3 and "Sort" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_estimates_of_few_players_take_little_state(spark, folder):
     _events(spark).write.parquet(f"{folder}/in")
     updates = queries.approx_online_updates(folder_stream(spark, f"{folder}/in", GAME_EVENTS_SCHEMA))
