@@ -65,6 +65,21 @@ def test_refresh_skips_events_from_before_the_touched_windows(spark, tmp_path, m
     assert len(read) == 2
 
 
+def test_refresh_with_odd_event_times(spark, tmp_path):
+    """Clients' clocks may be off by centuries (times made up for the test), and all of a day's may be unusable."""
+    base = str(tmp_path / "tables")
+    for name in ("allowlist", "blocklist", "game_target"):
+        spark.read.parquet(f"{sf_dir('sf0.001')}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    day, rest = F.to_date("ingest_ts"), F.col("msg_index") % 50
+    time = F.when(day == "2024-05-09", 9 * 10**15).when(rest == 0, -5_000_000_000).when(rest == 1, -62_135_596_800_000)
+    events = tables.game_events(spark, sf_dir("sf0.001")).where(day.between("2024-05-09", "2024-05-10"))
+    events.withColumn("ts_ms", F.coalesce(time, F.col("ts_ms"))).write.parquet(f"{base}/game_events.parquet")
+    changes = upkeep.metrics_refresh_job(spark, base).where("new_number != 0")
+    counted = metrics.metric_rows(jobs.Run(spark, base, "full_count").clean_events)
+    assert rows_of(changes, [*upkeep.METRIC_KEY, "new_number"]) == rows_of(counted, [*upkeep.METRIC_KEY, "online_number"])
+    assert {r.run_day for r in changes.collect()} == {dt.date(2024, 5, 10)}
+
+
 @pytest.mark.parametrize("crowd", [3, 8, 500])
 def test_coplayers_in_crowded_sessions(spark, crowd):
     rng = random.Random(crowd)
